@@ -16,9 +16,18 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Leading or trailing Unicode whitespace, as Python's str.strip() removes it.
+EDGE_WHITESPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
+
+
+def strip_text(c) -> Column:
+    """The text without leading and trailing whitespace; null stays null."""
+    return F.regexp_replace(_col(c), EDGE_WHITESPACE, "")
+
+
 def search_text(query) -> Column:
-    """Trimmed, upper-cased query; null when the query is null or blank."""
-    t = F.trim(_col(query))
+    """Stripped, upper-cased query; null when the query is null or blank."""
+    t = strip_text(query)
     return F.when(F.length(t) > 0, F.upper(t))
 
 
