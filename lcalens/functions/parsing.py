@@ -13,13 +13,12 @@ from pyspark.sql import functions as F
 
 from lcalens.schema import NULL_TOKENS
 
-# Leading and trailing ASCII whitespace that parsing ignores.
-_EDGE_SPACE = r"^[ \t\r\n\f\x0B]+|[ \t\r\n\f\x0B]+$"
+# ASCII whitespace that parsing ignores at either end of a cell.
+EDGE_SPACE_CHARS = " \t\r\n\f\x0b"
 
 # Accepted date shapes: yyyy-MM-dd, yyyy-MM-dd HH:mm:ss, M/d/yyyy.
-_ISO_DATE = r"^(\d{4})-(\d{2})-(\d{2})$"
-_ISO_DATETIME = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
-_US_DATE = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
+_ISO_SHAPE = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?$"
+_US_SHAPE = r"^\d{1,2}/\d{1,2}/\d{4}$"
 
 # A plain decimal number: sign, digits with optional point or point and digits, exponent.
 _PLAIN_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
@@ -35,40 +34,51 @@ def null_tokens_to_null(c) -> Column:
     return F.when(~c.isin(NULL_TOKENS), c)
 
 
-def _stripped(c) -> Column:
-    return F.regexp_replace(null_tokens_to_null(c), _EDGE_SPACE, "")
+def stripped_cell(c) -> Column:
+    """Cell text without null tokens and without ASCII whitespace at either end."""
+    return F.btrim(null_tokens_to_null(c), F.lit(EDGE_SPACE_CHARS))
 
 
-def parse_date(c) -> Column:
-    """Parse one date cell into ``timestamp_ntz``.
+def date_from_stripped(s: Column) -> Column:
+    """Parse a stripped cell (see ``stripped_cell``) into ``timestamp_ntz``.
 
-    Accepts exactly the shapes ``yyyy-MM-dd``, ``yyyy-MM-dd HH:mm:ss`` and
-    ``M/d/yyyy`` naming a real calendar date and time; the value is that local
-    date-time, midnight when no time is given. Bare numbers, day-first dates
-    with a day above 12, impossible dates and words all become null.
+    One regular expression checks the shape; the parts are then taken at
+    fixed offsets (ISO shapes) or by splitting on '/' (US shape), and the
+    calendar check is left to ``try_make_timestamp_ntz``.
     """
-    s = _stripped(c)
+    def num(x: Column) -> Column:
+        return x.cast("int")
+
+    has_time = F.length(s) == 19
+    hh = F.when(has_time, num(F.substring(s, 12, 2))).otherwise(F.lit(0))
+    mi = F.when(has_time, num(F.substring(s, 15, 2))).otherwise(F.lit(0))
+    ss = F.when(has_time, num(F.substring(s, 18, 2))).otherwise(F.lit(0))
+    iso = F.when(
+        (hh <= 23) & (mi <= 59) & (ss <= 59),
+        F.try_make_timestamp_ntz(num(F.substring(s, 1, 4)), num(F.substring(s, 6, 2)), num(F.substring(s, 9, 2)), hh, mi, ss),
+    )
+    parts = F.split(s, "/")
+    zero = F.lit(0)
+    us = F.try_make_timestamp_ntz(num(parts[2]), num(parts[0]), num(parts[1]), zero, zero, zero)
+    return F.when(s.rlike(_ISO_SHAPE), iso).when(s.rlike(_US_SHAPE), us).cast("timestamp_ntz")
 
-    def part(pattern: str, idx: int) -> Column:
-        return F.regexp_extract(s, pattern, idx).cast("int")
 
-    def build(y, m, d, hh, mi, ss) -> Column:
-        in_range = (hh <= 23) & (mi <= 59) & (ss <= 59)
-        return F.when(in_range, F.try_make_timestamp_ntz(y, m, d, hh, mi, ss))
+def number_from_stripped(s: Column) -> Column:
+    """Parse a stripped cell into a double; only plain decimal numbers with a finite value."""
+    v = F.when(s.rlike(_PLAIN_NUMBER), s.try_cast("double"))
+    return F.when(~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), v).cast("double")
 
-    zero = F.lit(0)
-    iso = build(part(_ISO_DATE, 1), part(_ISO_DATE, 2), part(_ISO_DATE, 3), zero, zero, zero)
-    iso_time = build(
-        part(_ISO_DATETIME, 1), part(_ISO_DATETIME, 2), part(_ISO_DATETIME, 3),
-        part(_ISO_DATETIME, 4), part(_ISO_DATETIME, 5), part(_ISO_DATETIME, 6),
-    )
-    us = build(part(_US_DATE, 3), part(_US_DATE, 1), part(_US_DATE, 2), zero, zero, zero)
-    return (
-        F.when(s.rlike(_ISO_DATE), iso)
-        .when(s.rlike(_ISO_DATETIME), iso_time)
-        .when(s.rlike(_US_DATE), us)
-        .cast("timestamp_ntz")
-    )
+
+def parse_date(c) -> Column:
+    """Parse one date cell into ``timestamp_ntz``.
+
+    Accepts exactly the shapes ``yyyy-MM-dd``, ``yyyy-MM-dd HH:mm:ss`` and
+    ``M/d/yyyy`` naming a real calendar date and time, ignoring ASCII
+    whitespace at either end; the value is that local date-time, midnight
+    when no time is given. Bare numbers, day-first dates with a day above 12,
+    impossible dates and words all become null.
+    """
+    return date_from_stripped(stripped_cell(c))
 
 
 def parse_number(c) -> Column:
@@ -79,9 +89,7 @@ def parse_number(c) -> Column:
     ranges, ``inf`` and ``NaN`` become null, and so does a value too large for
     a finite double.
     """
-    s = _stripped(c)
-    v = F.when(s.rlike(_PLAIN_NUMBER), s.try_cast("double"))
-    return F.when(~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), v).cast("double")
+    return number_from_stripped(stripped_cell(c))
 
 
 def is_unparseable(raw, parsed) -> Column:

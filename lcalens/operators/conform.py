@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lcalens.functions.parsing import null_tokens_to_null, parse_date, parse_number
+from lcalens.functions.parsing import (
+    date_from_stripped, null_tokens_to_null, number_from_stripped, parse_date, parse_number, stripped_cell,
+)
 from lcalens.runtime import small_side
 from lcalens.schema import DATE_FIELDS, NUMBER_FIELDS, TARGET_FIELDS
 
@@ -20,37 +22,61 @@ def typed_field(name: str, c: Column | None = None) -> Column:
     return null_tokens_to_null(src).alias(name)
 
 
+def typed_fields(df: DataFrame, keep: list[str], fields: list[str]) -> DataFrame:
+    """Project ``keep`` and ``fields`` typed, stripping each parsed cell once.
+
+    Dates and numbers are stripped in a first projection and parsed in a
+    second; the optimizer keeps the two apart because the stripped value is
+    used several times, so every cell is trimmed once.
+    """
+    parsed = [f for f in fields if f in DATE_FIELDS or f in NUMBER_FIELDS]
+    first = df.select(
+        *keep,
+        *[stripped_cell(f).alias(f) if f in parsed else null_tokens_to_null(f).alias(f) for f in fields],
+    )
+
+    def second(f: str) -> Column:
+        if f in DATE_FIELDS:
+            return date_from_stripped(F.col(f)).alias(f)
+        if f in NUMBER_FIELDS:
+            return number_from_stripped(F.col(f)).alias(f)
+        return F.col(f)
+
+    return first.select(*keep, *[second(f) for f in fields])
+
+
 def parsed_dates(raw: DataFrame) -> DataFrame:
     """``row_id`` and the five date fields parsed into ``timestamp_ntz``."""
-    return raw.select("row_id", *[typed_field(f) for f in DATE_FIELDS])
+    return typed_fields(raw, ["row_id"], DATE_FIELDS)
 
 
 def parsed_numbers(raw: DataFrame) -> DataFrame:
     """``row_id`` and the eleven numeric fields parsed into doubles."""
-    return raw.select("row_id", *[typed_field(f) for f in NUMBER_FIELDS])
+    return typed_fields(raw, ["row_id"], NUMBER_FIELDS)
+
 
+def load_order_table(sources: DataFrame) -> DataFrame:
+    """``source_tag`` and ``load_order`` of the load list, marked for broadcast after a size check."""
+    return small_side(sources.select("source_tag", F.col("load_order").cast("int").alias("load_order")))
 
-def with_load_order(raw: DataFrame, sources: DataFrame) -> DataFrame:
+
+def with_load_order(raw: DataFrame, sources: DataFrame, order: DataFrame | None = None) -> DataFrame:
     """Attach each row's file position from the load list.
 
     The load list has one row per quarterly file, so it is broadcast after a
-    row-count check; the raw rows are never shuffled for this join. Rows of a
-    file missing from the list are not part of the load and drop out.
+    row-count check (or ``order`` from ``load_order_table`` is reused); the
+    raw rows are never shuffled for this join. Rows of a file missing from
+    the list are not part of the load and drop out.
     """
-    order = sources.select("source_tag", F.col("load_order").cast("int").alias("load_order"))
-    return raw.join(small_side(order), "source_tag")
+    return raw.join(order if order is not None else load_order_table(sources), "source_tag")
 
 
-def conform_rows(raw: DataFrame, sources: DataFrame) -> DataFrame:
+def conform_rows(raw: DataFrame, sources: DataFrame, order: DataFrame | None = None) -> DataFrame:
     """Every raw row conformed and tagged, duplicates kept.
 
     Columns: ``row_id``, ``source`` (file tag), ``load_order`` and the 38
     filing fields typed: text as written with null tokens made null, dates and
     numbers parsed. Extra fields are dropped.
     """
-    return with_load_order(raw, sources).select(
-        "row_id",
-        F.col("source_tag").alias("source"),
-        "load_order",
-        *[typed_field(f) for f in TARGET_FIELDS],
-    )
+    tagged = with_load_order(raw, sources, order).withColumnRenamed("source_tag", "source")
+    return typed_fields(tagged, ["row_id", "source", "load_order"], TARGET_FIELDS)

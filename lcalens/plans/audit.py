@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lcalens.functions.parsing import is_unparseable, null_tokens_to_null, parse_date, parse_number
+from lcalens.functions.parsing import date_from_stripped, null_tokens_to_null, number_from_stripped, stripped_cell
 from lcalens.operators.conform import conform_rows
 from lcalens.operators.dedup import version_summary
 from lcalens.runtime import scratch_dir
@@ -20,49 +20,75 @@ from lcalens.sources.headers import header_mapping, schema_drift
 from lcalens.sources.tables import read_disclosures, read_sheet_headers, read_sources
 
 
-def _bad_cells() -> Column:
-    cells = [
-        F.struct(F.lit(f).alias("field"), F.col(f).alias("raw_value"),
-                 is_unparseable(f, parse_date(f) if f in DATE_FIELDS else parse_number(f)).alias("bad"))
-        for f in DATE_FIELDS + NUMBER_FIELDS
-    ]
-    return F.filter(F.array(*cells), lambda c: c["bad"])
+def _with_bad_flags(raw: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep`` plus, per date and numeric field, the raw text and a flag for an unparseable value.
+
+    Cells are stripped in one projection and parsed in the next, so each
+    cell is trimmed once. A cell is unparseable when it holds text that is
+    not a null token and still parses to null.
+    """
+    fields = DATE_FIELDS + NUMBER_FIELDS
+    stripped = raw.select(*keep, *fields, *[stripped_cell(f).alias(f"_s_{f}") for f in fields])
+
+    def parsed(f: str) -> Column:
+        s = F.col(f"_s_{f}")
+        return date_from_stripped(s) if f in DATE_FIELDS else number_from_stripped(s)
+
+    return stripped.select(
+        *keep, *fields,
+        *[(F.col(f"_s_{f}").isNotNull() & parsed(f).isNull()).alias(f"_bad_{f}") for f in fields],
+    )
 
 
 def quarantine_of(raw: DataFrame) -> DataFrame:
     """One row per raw date or numeric cell that holds a value but does not parse."""
-    return raw.select("row_id", "source_tag", "case_number", F.explode(_bad_cells()).alias("_c")).select(
+    flagged = _with_bad_flags(raw, ["row_id", "source_tag", "case_number"])
+    cells = F.array(*[
+        F.struct(F.lit(f).alias("field"), F.col(f).alias("raw_value"), F.col(f"_bad_{f}").alias("bad"))
+        for f in DATE_FIELDS + NUMBER_FIELDS
+    ])
+    return flagged.select("row_id", "source_tag", "case_number",
+                          F.explode(F.filter(cells, lambda c: c["bad"])).alias("_c")).select(
         "row_id", "source_tag", "case_number", F.col("_c.field").alias("field"), F.col("_c.raw_value").alias("raw_value")
     )
 
 
-def load_audit_of(raw: DataFrame, sources: DataFrame) -> DataFrame:
-    """Per file of the load list: rows, keys, repeated rows, unparseable values and winners.
+def file_counts_of(raw: DataFrame) -> DataFrame:
+    """Per file present in ``raw``: rows, null and distinct keys, repeated rows, unparseable values.
 
     ``repeated_rows`` counts rows equal to an earlier row of the same file in
-    every field (nulls equal); ``won`` counts the file's rows that represent
-    their case after deduplication over all files.
+    every field (nulls equal).
     """
     key = null_tokens_to_null("case_number")
-    any_bad_date = F.greatest(*[is_unparseable(f, parse_date(f)).cast("int") for f in DATE_FIELDS]) == 1
-    per_file = raw.groupBy("source_tag").agg(
+    flagged = _with_bad_flags(raw, ["source_tag", "case_number"])
+    any_bad_date = F.greatest(*[F.col(f"_bad_{f}").cast("int") for f in DATE_FIELDS]) == 1
+    per_file = flagged.groupBy("source_tag").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(key.isNull(), F.lit(1))).alias("null_keys"),
         F.count_distinct(key).alias("distinct_keys"),
         F.count(F.when(any_bad_date, F.lit(1))).alias("bad_dates"),
-        F.count(F.when(is_unparseable("wage_rate_of_pay_from", parse_number("wage_rate_of_pay_from")), F.lit(1))).alias("bad_wages"),
+        F.count(F.when(F.col("_bad_wage_rate_of_pay_from"), F.lit(1))).alias("bad_wages"),
     )
     repeats = (
         raw.groupBy("source_tag", *TARGET_FIELDS, *EXTRA_RAW_FIELDS).agg(F.count(F.lit(1)).alias("_n"))
         .groupBy("source_tag").agg(F.sum(F.col("_n") - 1).alias("repeated_rows"))
     )
+    return per_file.join(repeats, "source_tag", "left")
+
+
+def load_audit_of(raw: DataFrame, sources: DataFrame) -> DataFrame:
+    """Per file of the load list: the counts of ``file_counts_of`` and ``won``.
+
+    ``won`` counts the file's rows that represent their case after
+    deduplication over all files; files without rows get zeros.
+    """
     won = (
         version_summary(conform_rows(raw.select("row_id", "source_tag", *TARGET_FIELDS), sources))
         .groupBy("source_tag").agg(F.count(F.lit(1)).alias("won"))
     )
     files = sources.select("source_tag", F.col("load_order").cast("int").alias("load_order"))
     counts = ["rows", "null_keys", "distinct_keys", "repeated_rows", "bad_dates", "bad_wages", "won"]
-    out = files.join(per_file, "source_tag", "left").join(repeats, "source_tag", "left").join(won, "source_tag", "left")
+    out = files.join(file_counts_of(raw), "source_tag", "left").join(won, "source_tag", "left")
     return out.select(
         "source_tag", "load_order", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts]
     )
