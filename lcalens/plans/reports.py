@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lcalens.functions import calendar as cal
 from lcalens.operators.rank import fill_buckets, top_k, top_k_per_group
+from lcalens.operators.stats import grouped_medians
 from lcalens.plans.ingest import enriched_filings
 
 TOP_K = 25
@@ -42,12 +43,21 @@ def with_year_modes(e: DataFrame) -> DataFrame:
     )
 
 
-def _kpi_aggs():
-    return [
+def kpis_by(rows: DataFrame, group_cols: list[str]) -> DataFrame:
+    """Filings, distinct normalized employers and exact median wage per group.
+
+    Counts and the distinct count are one aggregate with map-side combine;
+    the median comes from per-value counts (``grouped_medians``), so neither
+    keeps a whole group in one buffer.
+    """
+    base = rows.groupBy(*group_cols).agg(
         F.count(F.lit(1)).alias("filings"),
         F.count_distinct("employer_name_norm").alias("employers"),
-        F.median("wage_annual_from").alias("median_wage"),
-    ]
+    )
+    med = grouped_medians(rows, group_cols, "wage_annual_from", "median_wage").drop("values")
+    return base.join(med, group_cols, "left").select(
+        *group_cols, "filings", "employers", "median_wage", _whole("median_wage")
+    )
 
 
 def _whole(c: str):
@@ -56,10 +66,8 @@ def _whole(c: str):
 
 def year_kpis_of(e: DataFrame) -> DataFrame:
     """Filings, distinct normalized employers and exact median wage per (mode, year)."""
-    return (
-        with_year_modes(e).groupBy("mode", "year").agg(*_kpi_aggs())
-        .select("mode", "year", "filings", "employers", "median_wage", _whole("median_wage"))
-    )
+    return kpis_by(with_year_modes(e.select("received_year", "fiscal_year", "employer_name_norm", "wage_annual_from")),
+                   ["mode", "year"])
 
 
 def available_years_of(e: DataFrame) -> DataFrame:
@@ -90,11 +98,12 @@ def available_states_of(e: DataFrame) -> DataFrame:
 
 def default_report_kpis_of(e: DataFrame) -> DataFrame:
     """Headline figures of the latest calendar year with data, no other filter."""
-    cal_rows = e.where(F.col("received_year").isNotNull())
-    per_year = cal_rows.groupBy(F.col("received_year").alias("year")).agg(*_kpi_aggs())
+    cal_rows = e.where(F.col("received_year").isNotNull()).select(
+        F.col("received_year").alias("year"), "employer_name_norm", "wage_annual_from")
+    per_year = kpis_by(cal_rows, ["year"])
     latest = per_year.withColumn("_max", F.max("year").over(Window.partitionBy())).where(F.col("year") == F.col("_max"))
     return latest.select(
-        F.col("year").cast("int"), "filings", "employers", "median_wage", _whole("median_wage")
+        F.col("year").cast("int"), "filings", "employers", "median_wage", "median_wage_whole"
     )
 
 
@@ -150,13 +159,14 @@ def occupation_year_rankings_of(e: DataFrame, k: int = TOP_K) -> DataFrame:
 
 
 def _median_by(e: DataFrame, key: str, drop_null_key: bool) -> DataFrame:
-    rows = e.where(F.col("fiscal_year").isNotNull())
+    rows = e.where(F.col("fiscal_year").isNotNull()).select("fiscal_year", key, "wage_annual_from")
     if drop_null_key:
         rows = rows.where(F.col(key).isNotNull())
-    return rows.groupBy("fiscal_year", key).agg(
-        F.count(F.lit(1)).alias("filings"),
-        F.count("wage_annual_from").alias("wages"),
-        F.median("wage_annual_from").alias("median_wage"),
+    g = ["fiscal_year", key]
+    filings = rows.groupBy(*g).agg(F.count(F.lit(1)).alias("filings"))
+    med = grouped_medians(rows, g, "wage_annual_from", "median_wage")
+    return filings.join(med, g, "left").select(
+        *g, "filings", F.coalesce(F.col("values"), F.lit(0)).alias("wages"), "median_wage"
     )
 
 

@@ -21,7 +21,7 @@ from lcalens.operators.dedup import recency
 from lcalens.operators.enrich import selection_labels
 from lcalens.operators.rank import fill_buckets, top_k_per_group
 from lcalens.plans.ingest import enriched_filings
-from lcalens.plans.reports import TOP_K, with_year_modes
+from lcalens.plans.reports import TOP_K, kpis_by, with_year_modes
 from lcalens.runtime import scratch_dir, small_side
 from lcalens.schema import EXPORT_COLUMNS, PREVIEW_COLUMNS
 from lcalens.sources.clean_store import CSV_OPTIONS
@@ -114,18 +114,13 @@ def rejected_of(requests: DataFrame) -> DataFrame:
 
 def kpis_of(selection: DataFrame, resolved: DataFrame) -> DataFrame:
     """Filings, distinct normalized employers and exact median wage per valid request."""
-    agg = selection.groupBy("request_id").agg(
-        F.count(F.lit(1)).alias("filings"),
-        F.count_distinct("employer_name_norm").alias("employers"),
-        F.median("wage_annual_from").alias("median_wage"),
-    )
+    agg = kpis_by(selection.select("request_id", "employer_name_norm", "wage_annual_from"), ["request_id"])
     valid = resolved.where(F.col("valid")).select("request_id", "mode", "year")
     return valid.join(agg, "request_id", "left").select(
         "request_id", "mode", "year",
         F.coalesce(F.col("filings"), F.lit(0)).cast("long").alias("filings"),
         F.coalesce(F.col("employers"), F.lit(0)).cast("long").alias("employers"),
-        "median_wage",
-        F.col("median_wage").cast("long").alias("median_wage_whole"),
+        "median_wage", "median_wage_whole",
     )
 
 

@@ -33,6 +33,7 @@ from lcalens.functions.wages import annualize_wage
 from lcalens.operators.conform import conform_rows, load_order_table
 from lcalens.operators.dedup import latest_versions
 from lcalens.operators.enrich import to_clean
+from lcalens.operators.stats import median_from_counts
 from lcalens.plans.audit import file_counts_of, quarantine_of
 from lcalens.schema import PRIMARY_DATE_ORDER, TARGET_FIELDS
 
@@ -240,36 +241,6 @@ def _deltas(changed: DataFrame) -> DataFrame:
     return out
 
 
-def median_from_counts(counts: DataFrame, group_cols: list[str], value_col: str) -> DataFrame:
-    """Exact median per group from (group, value, n) counts, interpolating as Spark's ``median``.
-
-    Only distinct values per group are sorted, and their running counts locate
-    the two middle positions.
-    """
-    w = Window.partitionBy(*group_cols).orderBy(value_col).rowsBetween(Window.unboundedPreceding, 0)
-    total = Window.partitionBy(*group_cols)
-    ranked = counts.select(
-        *group_cols, value_col, "n",
-        F.sum("n").over(w).alias("_cum"),
-        F.sum("n").over(total).alias("_total"),
-    ).withColumn("_prev", F.col("_cum") - F.col("n"))
-    pos = (F.col("_total") - 1) / 2.0
-    lo_idx, hi_idx = F.floor(pos), F.ceil(pos)
-
-    def covers(idx):
-        return (F.col("_prev") <= idx) & (idx < F.col("_cum"))
-
-    picked = ranked.groupBy(*group_cols).agg(
-        F.first("_total").alias("_total"),
-        F.max(F.when(covers(lo_idx), F.col(value_col))).alias("_lo"),
-        F.max(F.when(covers(hi_idx), F.col(value_col))).alias("_hi"),
-    )
-    p = (F.col("_total") - 1) / 2.0
-    lower, upper = F.floor(p), F.ceil(p)
-    median = F.when(lower == upper, F.col("_lo")).otherwise((upper - p) * F.col("_lo") + (p - lower) * F.col("_hi"))
-    return picked.select(*group_cols, median.cast("double").alias("median"))
-
-
 def start_file_stream(raw_stream: DataFrame, store: CaseStore, checkpoint: str,
                       available_now: bool = True) -> StreamingQuery:
     """Start the stream that merges every micro-batch of raw rows into ``store``."""
