@@ -30,7 +30,7 @@ def annual_factor(unit, fix_biweekly: bool = False) -> Column:
 def annualize_wage(rate, unit, fix_biweekly: bool = False) -> Column:
     """Rate times the multiplier of its unit; null for a null rate or an unknown unit.
 
-    By default 'week' is tested before 'bi', so 'Bi-Weekly' is multiplied by 52
-    as the original report did; ``fix_biweekly=True`` gives 26.
+    By default 'week' is tested before 'bi', so 'Bi-Weekly' is multiplied by 52,
+    which keeps published figures comparable; ``fix_biweekly=True`` gives 26.
     """
     return (_col(rate).cast("double") * annual_factor(unit, fix_biweekly)).cast("double")

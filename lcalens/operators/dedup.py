@@ -2,9 +2,9 @@
 
 A case is refiled in later quarterly files, so one ``case_number`` has several
 raw rows. Recency of a row is its decision date, else its received date. By
-default the winner is an undated row if the case has one (an undated row
-sorted last in the original batch job and the last row was kept), else the
-most recent; ties go to the later file in the load list, then the later row.
+default the winner is an undated row if the case has one (undated rows sort
+after dated ones and the last row in that order represents the case), else
+the most recent; ties go to the later file in the load list, then the later row.
 Rows without a case number form one group. The strict variant lets dated rows
 win and drops rows without a case number.
 

@@ -149,7 +149,7 @@ def normalized_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def annual_wage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Annual wage from the pay unit, as originally computed and with the bi-weekly fix."""
+    """Annual wage from the pay unit, by the standard rules and with the bi-weekly correction."""
     c = clean_filings_frame(spark, tables_dir)
     return c.select(
         "case_number",
