@@ -2,58 +2,84 @@
 
 Spark's ``median`` keeps every distinct value of a group in one in-memory
 buffer on the final task. Here values are first counted per (group, value)
-with map-side combine, so the shuffle carries one row per distinct value
-per map task however many rows share it; the distinct values of a group are
-then sorted by a window that spills to disk, and running counts locate the
-middle positions.
+with map-side combine, so the shuffle carries one row per distinct value per
+map task however many rows share it. The count table is then read once: a
+window partitioned by group (sorted by value, spillable) gives running
+counts and totals in the same pass, and an aggregate on the already
+partitioned rows picks the values at the middle positions. The result uses
+the same interpolation as Spark's ``median``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def median_from_counts(counts: DataFrame, group_cols: list[str], value_col: str) -> DataFrame:
-    """Exact median per group from (group, value, n) counts, interpolating as Spark's ``median``.
+def _interpolated(total: Column, lo_value: Column, hi_value: Column) -> Column:
+    p = (total - 1) / 2.0
+    lower, upper = F.floor(p), F.ceil(p)
+    return F.when(total <= 0, F.lit(None)).when(lower == upper, lo_value).otherwise(
+        (upper - p) * lo_value + (p - lower) * hi_value
+    ).cast("double")
+
 
-    Only distinct values per group are sorted, and their running counts locate
-    the two middle positions.
+def median_pass(counts: DataFrame, group_cols: list[str], value_col: str, counted: Column,
+                extra: dict[str, Column] | None = None) -> DataFrame:
+    """Exact median per group from a count table, in one window pass.
+
+    ``counts`` has ``group_cols``, ``value_col`` and ``n``; ``counted`` marks
+    the rows whose value takes part in the median. ``extra`` maps output names
+    to window aggregates over the whole group (for example totals of other
+    rows of the same table), evaluated in the same pass. Returns the group
+    columns, ``values`` (rows counted), ``median`` and the extra columns.
     """
-    w = Window.partitionBy(*group_cols).orderBy(value_col).rowsBetween(Window.unboundedPreceding, 0)
-    total = Window.partitionBy(*group_cols)
+    extra = extra or {}
+    whole = Window.partitionBy(*group_cols)
+    running = Window.partitionBy(*group_cols).orderBy(F.col(value_col).asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, 0)
+    weight = F.when(counted, F.col("n")).otherwise(F.lit(0))
     ranked = counts.select(
-        *group_cols, value_col, "n",
-        F.sum("n").over(w).alias("_cum"),
-        F.sum("n").over(total).alias("_total"),
-    ).withColumn("_prev", F.col("_cum") - F.col("n"))
-    pos = (F.col("_total") - 1) / 2.0
-    lo_idx, hi_idx = F.floor(pos), F.ceil(pos)
+        *group_cols, value_col, counted.alias("_counted"), weight.alias("_w"),
+        F.sum(weight).over(running).alias("_cum"),
+        F.sum(weight).over(whole).alias("_values"),
+        *[agg.over(whole).alias(name) for name, agg in extra.items()],
+    )
+    pos = (F.col("_values") - 1) / 2.0
 
-    def covers(idx):
-        return (F.col("_prev") <= idx) & (idx < F.col("_cum"))
+    def at(idx: Column) -> Column:
+        hit = F.col("_counted") & (F.col("_cum") - F.col("_w") <= idx) & (idx < F.col("_cum"))
+        return F.max(F.when(hit, F.col(value_col)))
 
     picked = ranked.groupBy(*group_cols).agg(
-        F.first("_total").alias("_total"),
-        F.max(F.when(covers(lo_idx), F.col(value_col))).alias("_lo"),
-        F.max(F.when(covers(hi_idx), F.col(value_col))).alias("_hi"),
+        F.max("_values").cast("long").alias("values"),
+        at(F.floor(pos)).alias("_lo"),
+        at(F.ceil(pos)).alias("_hi"),
+        *[F.max(name).alias(name) for name in extra],
     )
-    p = (F.col("_total") - 1) / 2.0
-    lower, upper = F.floor(p), F.ceil(p)
-    median = F.when(lower == upper, F.col("_lo")).otherwise((upper - p) * F.col("_lo") + (p - lower) * F.col("_hi"))
-    return picked.select(*group_cols, median.cast("double").alias("median"))
+    return picked.select(
+        *group_cols, "values", _interpolated(F.col("values"), F.col("_lo"), F.col("_hi")).alias("median"), *extra
+    )
+
+
+def median_from_counts(counts: DataFrame, group_cols: list[str], value_col: str) -> DataFrame:
+    """Exact median per group from (group, value, n) counts of non-null values."""
+    out = median_pass(counts, group_cols, value_col, F.col(value_col).isNotNull())
+    return out.select(*group_cols, "median")
+
 
+def value_counts(df: DataFrame, group_cols: list[str], value_col: str) -> DataFrame:
+    """Rows per (group, value), nulls included, combined map-side."""
+    return df.groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("n"))
 
 
 def grouped_medians(df: DataFrame, group_cols: list[str], value_col: str, median_name: str = "median") -> DataFrame:
-    """Per group: ``values`` (non-null count) and the exact median of ``value_col``.
+    """Per group: ``rows``, ``values`` (non-null count) and the exact median of ``value_col``.
 
-    Groups whose values are all null are not returned.
+    The input is read once, into the per-value count table.
     """
-    counts = (
-        df.where(F.col(value_col).isNotNull())
-        .groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("n"))
-    )
-    med = median_from_counts(counts, group_cols, value_col).withColumnRenamed("median", median_name)
-    totals = counts.groupBy(*group_cols).agg(F.sum("n").cast("long").alias("values"))
-    return totals.join(med, group_cols)
+    counts = value_counts(df, group_cols, value_col)
+    out = median_pass(counts, group_cols, value_col, F.col(value_col).isNotNull(),
+                      {"rows": F.sum("n")})
+    return out.select(*group_cols, F.col("rows").cast("long").alias("rows"), "values",
+                      F.col("median").alias(median_name))

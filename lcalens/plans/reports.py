@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lcalens.functions import calendar as cal
 from lcalens.operators.rank import fill_buckets, top_k, top_k_per_group
-from lcalens.operators.stats import grouped_medians
+from lcalens.operators.stats import grouped_medians, median_pass
 from lcalens.plans.ingest import enriched_filings
 
 TOP_K = 25
@@ -46,17 +46,26 @@ def with_year_modes(e: DataFrame) -> DataFrame:
 def kpis_by(rows: DataFrame, group_cols: list[str]) -> DataFrame:
     """Filings, distinct normalized employers and exact median wage per group.
 
-    Counts and the distinct count are one aggregate with map-side combine;
-    the median comes from per-value counts (``grouped_medians``), so neither
-    keeps a whole group in one buffer.
+    One aggregate over grouping sets reads the rows once and yields both the
+    per-(group, employer) counts and the per-(group, wage) counts, each
+    combined map-side. Filings and distinct employers come from the first,
+    the median from the second (a sorted running count over distinct wages),
+    so no group is ever held whole in one buffer.
     """
-    base = rows.groupBy(*group_cols).agg(
-        F.count(F.lit(1)).alias("filings"),
-        F.count_distinct("employer_name_norm").alias("employers"),
+    emp, wage = "employer_name_norm", "wage_annual_from"
+    counts = (
+        rows.select(*group_cols, emp, wage)
+        .groupingSets([[*group_cols, emp], [*group_cols, wage]], *group_cols, emp, wage)
+        .agg(F.count(F.lit(1)).alias("n"), F.grouping(wage).alias("_by_employer"))
+    )
+    by_employer = F.col("_by_employer") == 1
+    out = median_pass(
+        counts, group_cols, wage, (F.col("_by_employer") == 0) & F.col(wage).isNotNull(),
+        {"filings": F.sum(F.when(by_employer, F.col("n"))), "employers": F.count(F.when(by_employer, F.lit(1)))},
     )
-    med = grouped_medians(rows, group_cols, "wage_annual_from", "median_wage").drop("values")
-    return base.join(med, group_cols, "left").select(
-        *group_cols, "filings", "employers", "median_wage", _whole("median_wage")
+    return out.select(
+        *group_cols, F.col("filings").cast("long").alias("filings"), F.col("employers").cast("long").alias("employers"),
+        F.col("median").alias("median_wage"), F.col("median").cast("long").alias("median_wage_whole"),
     )
 
 
@@ -163,11 +172,8 @@ def _median_by(e: DataFrame, key: str, drop_null_key: bool) -> DataFrame:
     if drop_null_key:
         rows = rows.where(F.col(key).isNotNull())
     g = ["fiscal_year", key]
-    filings = rows.groupBy(*g).agg(F.count(F.lit(1)).alias("filings"))
     med = grouped_medians(rows, g, "wage_annual_from", "median_wage")
-    return filings.join(med, g, "left").select(
-        *g, "filings", F.coalesce(F.col("values"), F.lit(0)).alias("wages"), "median_wage"
-    )
+    return med.select(*g, F.col("rows").alias("filings"), F.col("values").alias("wages"), "median_wage")
 
 
 def employer_median_wage_of(e: DataFrame) -> DataFrame:
@@ -191,8 +197,7 @@ def fiscal_quarter_counts_by_year_of(e: DataFrame) -> DataFrame:
         "fiscal_year", cal.fiscal_quarter("primary_date").alias("fiscal_quarter")
     )
     counts = rows.groupBy("fiscal_year", "fiscal_quarter").agg(F.count(F.lit(1)).alias("filings"))
-    years = counts.select("fiscal_year").distinct()
-    return fill_buckets(years, counts, ["fiscal_year"], "filings", "fiscal_quarter", F.sequence(F.lit(1), F.lit(4)))
+    return fill_buckets(counts, ["fiscal_year"], "fiscal_quarter", "filings", F.sequence(F.lit(1), F.lit(4)))
 
 
 def employers_by_state_of(e: DataFrame) -> DataFrame:
@@ -219,24 +224,35 @@ def employer_name_variants_of(e: DataFrame) -> DataFrame:
 
 
 def employer_concentration_of(e: DataFrame, k: int = TOP_K) -> DataFrame:
-    """Share of each fiscal year's filings held by the largest and the top-k raw employer names."""
+    """Share of each fiscal year's filings held by the largest and the top-k raw employer names.
+
+    Counts per (year, name) are read once by one window pass per year that
+    yields the year's total, its named-employer count and the ranks.
+    """
     per_name = (
         e.where(F.col("fiscal_year").isNotNull())
         .groupBy("fiscal_year", "employer_name").agg(F.count(F.lit(1)).alias("n"))
     )
-    totals = per_name.groupBy("fiscal_year").agg(
-        F.sum("n").cast("long").alias("filings"), F.count("employer_name").alias("named_employers")
+    year = Window.partitionBy("fiscal_year")
+    order = Window.partitionBy("fiscal_year").orderBy(
+        F.col("employer_name").isNull().asc(), F.col("n").desc(), F.col("employer_name").asc())
+    named = F.col("employer_name").isNotNull()
+    ranked = per_name.select(
+        "fiscal_year", "n", named.alias("_named"),
+        F.sum("n").over(year).alias("_filings"),
+        F.count("employer_name").over(year).alias("_named_employers"),
+        F.row_number().over(order).alias("_rank"),
     )
-    named = per_name.where(F.col("employer_name").isNotNull())
-    w = Window.partitionBy("fiscal_year").orderBy(F.col("n").desc(), F.col("employer_name").asc())
-    ranked = named.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    tops = ranked.groupBy("fiscal_year").agg(
-        F.sum(F.when(F.col("rank") == 1, F.col("n"))).alias("top1"), F.sum("n").alias("topk")
+    per_year = ranked.groupBy("fiscal_year").agg(
+        F.max("_filings").cast("long").alias("filings"),
+        F.coalesce(F.sum(F.when(F.col("_named") & (F.col("_rank") == 1), F.col("n"))), F.lit(0)).alias("_top1"),
+        F.coalesce(F.sum(F.when(F.col("_named") & (F.col("_rank") <= k), F.col("n"))), F.lit(0)).alias("_topk"),
+        F.max("_named_employers").cast("long").alias("named_employers"),
     )
-    return totals.join(tops, "fiscal_year", "left").select(
+    return per_year.select(
         "fiscal_year", "filings",
-        (F.coalesce(F.col("top1"), F.lit(0)) / F.col("filings")).alias("top1_share"),
-        (F.coalesce(F.col("topk"), F.lit(0)) / F.col("filings")).alias("top25_share"),
+        (F.col("_top1") / F.col("filings")).alias("top1_share"),
+        (F.col("_topk") / F.col("filings")).alias("top25_share"),
         "named_employers",
     )
 
@@ -292,31 +308,37 @@ def fiscal_year_bounds_of(e: DataFrame) -> DataFrame:
 def wage_histogram_of(e: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Annual wages per fiscal year in equal-width bins between the year's min and max.
 
-    The per-year bounds are one row per fiscal year, joined back to the wages
-    after a size check; the bin grid is generated per year, so every bin
-    appears with 0 when empty.
+    Wages are counted per (year, distinct value) once; a window per year
+    gives the bounds, each distinct value is binned, and the bins of a year
+    are gathered into a map (at most ``bins`` entries) so every bin appears,
+    with 0 when empty.
     """
-    from lcalens.runtime import small_side
-
     wages = e.where(F.col("fiscal_year").isNotNull() & F.col("wage_annual_from").isNotNull()).select(
         "fiscal_year", F.col("wage_annual_from").alias("v")
     )
-    bounds = wages.groupBy("fiscal_year").agg(F.min("v").alias("lo0"), F.max("v").alias("hi0")).withColumn(
-        "w", (F.col("hi0") - F.col("lo0")) / F.lit(float(bins))
-    )
+    per_value = wages.groupBy("fiscal_year", "v").agg(F.count(F.lit(1)).alias("n"))
+    year = Window.partitionBy("fiscal_year")
+    with_bounds = per_value.select(
+        "fiscal_year", "v", "n", F.min("v").over(year).alias("lo0"), F.max("v").over(year).alias("hi0")
+    ).withColumn("w", (F.col("hi0") - F.col("lo0")) / F.lit(float(bins)))
     raw_bin = F.floor((F.col("v") - F.col("lo0")) / F.col("w")).cast("int") + 1
-    binned = wages.join(small_side(bounds), "fiscal_year").select(
-        "fiscal_year",
+    binned = with_bounds.select(
+        "fiscal_year", "lo0", "w", "n",
         F.when(F.col("w") == 0, F.lit(1)).otherwise(F.least(raw_bin, F.lit(bins))).alias("bin"),
     )
-    counts = binned.groupBy("fiscal_year", "bin").agg(F.count(F.lit(1)).alias("filings"))
-    grid = fill_buckets(bounds.select("fiscal_year"), counts, ["fiscal_year"], "filings", "bin",
-                        F.sequence(F.lit(1), F.lit(bins)))
-    return grid.join(bounds, "fiscal_year").select(
+    per_bin = binned.groupBy("fiscal_year", "bin").agg(
+        F.sum("n").cast("long").alias("filings"), F.max("lo0").alias("lo0"), F.max("w").alias("w")
+    )
+    per_year = per_bin.groupBy("fiscal_year").agg(
+        F.max("lo0").alias("lo0"), F.max("w").alias("w"),
+        F.map_from_entries(F.collect_list(F.struct("bin", "filings"))).alias("_m"),
+    )
+    grid = per_year.select("fiscal_year", "lo0", "w", "_m", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
+    return grid.select(
         "fiscal_year", "bin",
         (F.col("lo0") + (F.col("bin") - 1) * F.col("w")).alias("lo"),
         (F.col("lo0") + F.col("bin") * F.col("w")).alias("hi"),
-        "filings",
+        F.coalesce(F.element_at(F.col("_m"), F.col("bin")), F.lit(0)).cast("long").alias("filings"),
     )
 
 

@@ -22,7 +22,7 @@ from lcalens.operators.enrich import selection_labels
 from lcalens.operators.rank import fill_buckets, top_k_per_group
 from lcalens.plans.ingest import enriched_filings
 from lcalens.plans.reports import TOP_K, kpis_by, with_year_modes
-from lcalens.runtime import scratch_dir, small_side
+from lcalens.runtime import checkpoint_root, scratch_dir, small_side
 from lcalens.schema import EXPORT_COLUMNS, PREVIEW_COLUMNS
 from lcalens.sources.clean_store import CSV_OPTIONS
 from lcalens.sources.tables import read_requests
@@ -156,7 +156,7 @@ def fiscal_quarters_of(selection: DataFrame, resolved: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("filings"))
     )
     keys = resolved.where(F.col("valid") & (F.col("mode") == "fiscal")).select("request_id")
-    return fill_buckets(keys, counts, ["request_id"], "filings", "fiscal_quarter", F.sequence(F.lit(1), F.lit(4)))
+    return fill_buckets(counts, ["request_id"], "fiscal_quarter", "filings", F.sequence(F.lit(1), F.lit(4)), keys=keys)
 
 
 def _stored_order() -> list[Column]:
@@ -251,7 +251,11 @@ def soc_prefix_matches_of(requests: DataFrame, e: DataFrame) -> DataFrame:
 # ---- Jobs over a folder of input tables ---------------------------------------
 
 def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    e = enriched_filings(spark, tables_dir)
+    # The default year of a request depends on the whole table and the
+    # selection reads it again, so the enriched table is written once to the
+    # shared checkpoint folder and both read it there.
+    checkpoint_root(spark)
+    e = enriched_filings(spark, tables_dir).checkpoint(eager=True)
     requests = read_requests(spark, tables_dir)
     return requests, e, resolve_requests(requests, e)
 
