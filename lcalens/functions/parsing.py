@@ -16,8 +16,9 @@ from lcalens.schema import NULL_TOKENS
 # ASCII whitespace that parsing ignores at either end of a cell.
 EDGE_SPACE_CHARS = " \t\r\n\f\x0b"
 
-# Accepted date shapes: yyyy-MM-dd, yyyy-MM-dd HH:mm:ss, M/d/yyyy.
-_ISO_SHAPE = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?$"
+# Accepted date shapes: yyyy-MM-dd, yyyy-MM-dd HH:mm:ss (hours 00-23, minutes and seconds 00-59), M/d/yyyy.
+_ISO_DATE_SHAPE = r"^\d{4}-\d{2}-\d{2}$"
+_ISO_TIME_SHAPE = r"^\d{4}-\d{2}-\d{2} ([01]\d|2[0-3]):[0-5]\d:[0-5]\d$"
 _US_SHAPE = r"^\d{1,2}/\d{1,2}/\d{4}$"
 
 # A plain decimal number: sign, digits with optional point or point and digits, exponent.
@@ -42,31 +43,24 @@ def stripped_cell(c) -> Column:
 def date_from_stripped(s: Column) -> Column:
     """Parse a stripped cell (see ``stripped_cell``) into ``timestamp_ntz``.
 
-    One regular expression checks the shape; the parts are then taken at
-    fixed offsets (ISO shapes) or by splitting on '/' (US shape), and the
-    calendar check is left to ``try_make_timestamp_ntz``.
+    A regular expression checks the exact shape (and the time ranges); the
+    calendar check and the value come from zone-free built-in parsers with a
+    fixed pattern, which keeps the generated code per cell small.
     """
-    def num(x: Column) -> Column:
-        return x.cast("int")
-
-    has_time = F.length(s) == 19
-    hh = F.when(has_time, num(F.substring(s, 12, 2))).otherwise(F.lit(0))
-    mi = F.when(has_time, num(F.substring(s, 15, 2))).otherwise(F.lit(0))
-    ss = F.when(has_time, num(F.substring(s, 18, 2))).otherwise(F.lit(0))
-    iso = F.when(
-        (hh <= 23) & (mi <= 59) & (ss <= 59),
-        F.try_make_timestamp_ntz(num(F.substring(s, 1, 4)), num(F.substring(s, 6, 2)), num(F.substring(s, 9, 2)), hh, mi, ss),
+    ntz = "timestamp_ntz"
+    day_of_time_shape = F.try_to_date(F.substring(s, 1, 10), "yyyy-MM-dd")
+    return (
+        F.when(s.rlike(_ISO_DATE_SHAPE), F.try_to_date(s, "yyyy-MM-dd").cast(ntz))
+        .when(s.rlike(_ISO_TIME_SHAPE) & day_of_time_shape.isNotNull(), F.to_timestamp_ntz(s, F.lit("yyyy-MM-dd HH:mm:ss")))
+        .when(s.rlike(_US_SHAPE), F.try_to_date(s, "M/d/yyyy").cast(ntz))
+        .cast(ntz)
     )
-    parts = F.split(s, "/")
-    zero = F.lit(0)
-    us = F.try_make_timestamp_ntz(num(parts[2]), num(parts[0]), num(parts[1]), zero, zero, zero)
-    return F.when(s.rlike(_ISO_SHAPE), iso).when(s.rlike(_US_SHAPE), us).cast("timestamp_ntz")
 
 
 def number_from_stripped(s: Column) -> Column:
     """Parse a stripped cell into a double; only plain decimal numbers with a finite value."""
     v = F.when(s.rlike(_PLAIN_NUMBER), s.try_cast("double"))
-    return F.when(~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), v).cast("double")
+    return F.when(F.abs(v) < F.lit(float("inf")), v)
 
 
 def parse_date(c) -> Column:
