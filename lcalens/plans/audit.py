@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lcalens.functions.parsing import date_from_stripped, null_tokens_to_null, number_from_stripped, stripped_cell
 from lcalens.operators.conform import conform_rows
 from lcalens.operators.dedup import version_summary
-from lcalens.runtime import scratch_dir
+from lcalens.runtime import scratch_dir, small_side
 from lcalens.schema import DATE_FIELDS, EXTRA_RAW_FIELDS, NUMBER_FIELDS, TARGET_FIELDS
 from lcalens.sources.headers import header_mapping, schema_drift
 from lcalens.sources.tables import read_disclosures, read_sheet_headers, read_sources
@@ -53,6 +53,28 @@ def quarantine_of(raw: DataFrame) -> DataFrame:
     )
 
 
+def repeated_rows_of(raw: DataFrame) -> DataFrame:
+    """Per file, rows equal to an earlier row of the same file in every field (nulls equal).
+
+    Rows are first counted per (file, 64-bit hash of all fields), which
+    shuffles a hash and a count per row instead of the row's text. Only rows
+    whose hash occurs more than once are candidates; they are matched back
+    (broadcast after a size check, else a shuffle join on the hash) and
+    grouped on their full text, so hash collisions never count as repeats.
+    """
+    fields = [*TARGET_FIELDS, *EXTRA_RAW_FIELDS]
+    hashed = raw.select("source_tag", *fields, F.xxhash64("source_tag", *fields).alias("_h"))
+    candidates = (
+        hashed.groupBy("source_tag", "_h").agg(F.count(F.lit(1)).alias("_c"))
+        .where(F.col("_c") > 1).select("source_tag", "_h")
+    )
+    matched = hashed.join(small_side(candidates), ["source_tag", "_h"])
+    return (
+        matched.groupBy("source_tag", "_h", *fields).agg(F.count(F.lit(1)).alias("_n"))
+        .groupBy("source_tag").agg(F.sum(F.col("_n") - 1).alias("repeated_rows"))
+    )
+
+
 def file_counts_of(raw: DataFrame) -> DataFrame:
     """Per file present in ``raw``: rows, null and distinct keys, repeated rows, unparseable values.
 
@@ -69,10 +91,7 @@ def file_counts_of(raw: DataFrame) -> DataFrame:
         F.count(F.when(any_bad_date, F.lit(1))).alias("bad_dates"),
         F.count(F.when(F.col("_bad_wage_rate_of_pay_from"), F.lit(1))).alias("bad_wages"),
     )
-    repeats = (
-        raw.groupBy("source_tag", *TARGET_FIELDS, *EXTRA_RAW_FIELDS).agg(F.count(F.lit(1)).alias("_n"))
-        .groupBy("source_tag").agg(F.sum(F.col("_n") - 1).alias("repeated_rows"))
-    )
+    repeats = repeated_rows_of(raw)
     return per_file.join(repeats, "source_tag", "left")
 
 
