@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lcalens.functions import calendar as cal
+from lcalens.functions.wages import annualize_wage
 from lcalens.operators.rank import fill_buckets, top_k, top_k_per_group
-from lcalens.operators.stats import grouped_medians, median_pass
+from lcalens.operators.stats import grouped_medians, median_pass, value_counts
 from lcalens.plans.ingest import enriched_filings
 
 TOP_K = 25
@@ -392,6 +393,38 @@ def approx_top_employers_of(e: DataFrame, share: float = HEAVY_HITTER_SHARE) ->
     )
 
 
+def case_status_by_year_of(e: DataFrame) -> DataFrame:
+    """Filings per fiscal year and case status (as stored), with the share of the year's filings."""
+    counts = (
+        e.where(F.col("fiscal_year").isNotNull())
+        .groupBy("fiscal_year", "case_status").agg(F.count(F.lit(1)).alias("filings"))
+    )
+    return counts.withColumn("share", F.col("filings") / F.sum("filings").over(Window.partitionBy("fiscal_year")))
+
+
+def prevailing_wage_ratio_of(e: DataFrame) -> DataFrame:
+    """Offered against prevailing wage per fiscal year and wage level.
+
+    Both wages are annualized by their own pay unit with the standard rules.
+    Only filings where both are positive count: ``filings``, the exact
+    ``median_ratio`` of offered to prevailing, and ``at_or_above_share``,
+    the share offering at least the prevailing wage.
+    """
+    prevailing = annualize_wage("prevailing_wage", "pw_unit_of_pay")
+    rows = (
+        e.where(F.col("fiscal_year").isNotNull())
+        .select("fiscal_year", "pw_wage_level", F.col("wage_annual_from").alias("offered"), prevailing.alias("prevailing"))
+        .where((F.col("offered") > 0) & (F.col("prevailing") > 0))
+        .select("fiscal_year", "pw_wage_level", (F.col("offered") / F.col("prevailing")).alias("ratio"))
+    )
+    g = ["fiscal_year", "pw_wage_level"]
+    counts = value_counts(rows, g, "ratio")
+    out = median_pass(counts, g, "ratio", F.lit(True),
+                      {"above": F.sum(F.when(F.col("ratio") >= 1, F.col("n")).otherwise(F.lit(0)))})
+    return out.select(*g, F.col("values").alias("filings"), F.col("median").alias("median_ratio"),
+                      (F.col("above") / F.col("values")).alias("at_or_above_share"))
+
+
 # ---- Jobs over a folder of input tables ---------------------------------------
 
 def year_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -527,3 +560,13 @@ def approx_distinct_employers_by_year(spark: SparkSession, tables_dir: str) -> D
 def approx_top_employers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Employers holding at least 1% of a fiscal year's filings."""
     return approx_top_employers_of(enriched_filings(spark, tables_dir))
+
+
+def case_status_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Case status mix per fiscal year."""
+    return case_status_by_year_of(enriched_filings(spark, tables_dir))
+
+
+def prevailing_wage_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offered against prevailing wage per fiscal year and wage level."""
+    return prevailing_wage_ratio_of(enriched_filings(spark, tables_dir))

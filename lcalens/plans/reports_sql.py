@@ -7,7 +7,7 @@ reports have no statement here; their tests check the error bounds instead.
 
 from __future__ import annotations
 
-from lcalens.plans.ingest_sql import FILINGS_CTES
+from lcalens.plans.ingest_sql import FILINGS_CTES, wage_sql
 
 _BASE = FILINGS_CTES.rstrip() + """,
 ym AS (
@@ -164,3 +164,17 @@ SELECT b.fiscal_year, CAST(g.bin AS INTEGER) AS bin, b.lo0 + (g.bin - 1) * b.wid
   coalesce(c.filings, 0) AS filings
 FROM b CROSS JOIN (SELECT range AS bin FROM range(1, 21)) g
 LEFT JOIN counts c ON c.fiscal_year = b.fiscal_year AND c.bin = g.bin"""
+
+CASE_STATUS_BY_YEAR_SQL = _BASE + """
+SELECT fiscal_year, case_status, filings, filings / sum(filings) OVER (PARTITION BY fiscal_year) AS share
+FROM (SELECT fiscal_year, case_status, count(*) AS filings FROM e WHERE fiscal_year IS NOT NULL GROUP BY ALL)"""
+
+PREVAILING_WAGE_RATIO_SQL = _BASE + f""",
+r AS (
+  SELECT fiscal_year, pw_wage_level, wage_annual_from / p AS ratio FROM (
+    SELECT *, {wage_sql('prevailing_wage', 'pw_unit_of_pay')} AS p FROM e WHERE fiscal_year IS NOT NULL)
+  WHERE wage_annual_from > 0 AND p > 0
+)
+SELECT fiscal_year, pw_wage_level, count(*) AS filings, median(ratio) AS median_ratio,
+  avg(CASE WHEN ratio >= 1 THEN 1.0 ELSE 0.0 END) AS at_or_above_share
+FROM r GROUP BY fiscal_year, pw_wage_level"""
