@@ -23,6 +23,7 @@ on the order files arrive in and equals the batch ingest.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -37,8 +38,6 @@ from lcalens.operators.stats import median_from_counts
 from lcalens.plans.audit import file_counts_of, quarantine_of
 from lcalens.schema import PRIMARY_DATE_ORDER, TARGET_FIELDS
 
-# Kinds of the count table kept current beside the store.
-_COUNT_KINDS = ("trend", "year_filings", "year_employers", "year_wages")
 
 
 _COMMIT_SCHEMA = "batch_id long, sources array<string>, incoming long, inserted long, replaced long, cases long"
@@ -66,8 +65,9 @@ class CaseStore:
         """One row per committed batch: tags, incoming rows, inserted and replaced cases, store rows."""
         try:
             return self.spark.read.parquet(self._path("commits"))
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+        except AnalysisException as err:
+            # No batch has committed yet.
+            if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
                 return self.spark.createDataFrame([], _COMMIT_SCHEMA)
             raise
 
