@@ -80,3 +80,25 @@ def conform_rows(raw: DataFrame, sources: DataFrame, order: DataFrame | None = N
     """
     tagged = with_load_order(raw, sources, order).withColumnRenamed("source_tag", "source")
     return typed_fields(tagged, ["row_id", "source", "load_order"], TARGET_FIELDS)
+
+
+# Fields the version ranking reads; every other field can stay text until a row has won.
+RANKING_FIELDS = ["case_number", "decision_date", "received_date"]
+
+
+def conform_for_ranking(raw: DataFrame, sources: DataFrame, order: DataFrame | None = None) -> DataFrame:
+    """Tagged rows with the ranking fields typed and every other filing field still as text.
+
+    Parsing the remaining fields after deduplication (``conform_rest``) skips
+    the rows that lose and keeps the stage before the shuffle small.
+    """
+    tagged = with_load_order(raw, sources, order).withColumnRenamed("source_tag", "source")
+    rest = [f for f in TARGET_FIELDS if f not in RANKING_FIELDS]
+    return typed_fields(tagged, ["row_id", "source", "load_order", *rest], RANKING_FIELDS)
+
+
+def conform_rest(rows: DataFrame) -> DataFrame:
+    """Type the filing fields that ``conform_for_ranking`` left as text."""
+    rest = [f for f in TARGET_FIELDS if f not in RANKING_FIELDS]
+    keep = [c for c in rows.columns if c not in rest]
+    return typed_fields(rows, keep, rest)

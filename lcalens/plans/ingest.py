@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from lcalens.functions import calendar as cal
 from lcalens.functions.text import location_label, norm_text
 from lcalens.functions.wages import annualize_wage
-from lcalens.operators.conform import conform_rows, parsed_dates, parsed_numbers
+from lcalens.operators.conform import conform_for_ranking, conform_rest, conform_rows, parsed_dates, parsed_numbers
 from lcalens.operators.dedup import latest_versions, recency, revision_history, superseded, version_summary
 from lcalens.operators.enrich import enrich, to_clean
 from lcalens.operators.ordering import number_rows
@@ -37,8 +37,13 @@ def typed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_filings_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 45-column clean table (one row per case), computed without writing it."""
-    return to_clean(latest_versions(typed_rows(spark, tables_dir)))
+    """The 45-column clean table (one row per case), computed without writing it.
+
+    Only the ranking fields are parsed before the deduplication shuffle; the
+    other fields are parsed on the winning rows after it.
+    """
+    ranked = conform_for_ranking(read_disclosures(spark, tables_dir), read_sources(spark, tables_dir))
+    return to_clean(conform_rest(latest_versions(ranked)))
 
 
 def enriched_filings(spark: SparkSession, tables_dir: str) -> DataFrame:
