@@ -51,6 +51,8 @@ class CaseStore:
         self.root = root.rstrip("/")
         self.sources = sources
         self._order = None
+        # Last batch committed by this process; after a restart it is read back from storage.
+        self._committed: int | None = None
 
     # ---- layout ----------------------------------------------------------------
 
@@ -153,7 +155,10 @@ class CaseStore:
         quarantine_of(raw).write.mode("overwrite").parquet(self._path("quarantine", batch_id))
 
         # 2. merge with the previous winners
-        prev_id = self.last_batch(before=batch_id)
+        if self._committed is not None and self._committed < batch_id:
+            prev_id = self._committed
+        else:
+            prev_id = self.last_batch(before=batch_id)
         incoming = conform_rows(raw.select("row_id", "source_tag", *TARGET_FIELDS), self.sources, self._order)
         prev = self._read("state", prev_id) if prev_id is not None else spark.createDataFrame([], incoming.schema)
         merged_obs = Observation(f"merged_{batch_id}")
@@ -182,6 +187,7 @@ class CaseStore:
         record = (int(batch_id), list(a["sources"] or []), int(a["incoming"]), int(c["inserted"]),
                   int(c["replaced"]), int(m["cases"]))
         spark.createDataFrame([record], _COMMIT_SCHEMA).write.mode("overwrite").parquet(self._path("commits", batch_id))
+        self._committed = batch_id
 
 
 def _enriched_keys(state: DataFrame, prefix: str) -> DataFrame:
