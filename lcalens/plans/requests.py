@@ -277,36 +277,43 @@ def rejected_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def request_top_employers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top 25 raw employer names among each valid request's selected filings."""
     sel, _ = _selection(spark, tables_dir)
     return top_employers_of(sel)
 
 
 def request_top_employers_normalized(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top 25 normalized employer names among each valid request's selected filings."""
     sel, _ = _selection(spark, tables_dir)
     return top_employers_normalized_of(sel)
 
 
 def request_top_job_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top 25 normalized job titles among each valid request's selected filings."""
     sel, _ = _selection(spark, tables_dir)
     return top_job_titles_of(sel)
 
 
 def request_top_occupations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top 25 (occupation code, normalized title) pairs among each valid request's selected filings."""
     sel, _ = _selection(spark, tables_dir)
     return top_occupations_of(sel)
 
 
 def request_filings_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Selected filings per worksite state for each valid request."""
     sel, _ = _selection(spark, tables_dir)
     return filings_by_state_of(sel)
 
 
 def request_fiscal_quarters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Selected filings per fiscal quarter, four rows per valid fiscal-year request."""
     sel, resolved = _selection(spark, tables_dir)
     return fiscal_quarters_of(sel, resolved)
 
 
 def request_preview_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First 50 selected filings of each valid request in stored order, with readable labels."""
     sel, _ = _selection(spark, tables_dir)
     return preview_rows_of(sel)
 
