@@ -30,3 +30,21 @@ def test_rankings_use_partial_group_limit(spark, sf001):
 def test_request_selection_broadcasts_requests(spark, sf001):
     text = plan_of(requests.request_selection(spark, sf001))
     assert "BroadcastHashJoin" in text or "BroadcastExchange" in text
+
+
+def raw_scans(df) -> int:
+    import contextlib
+    import io
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain("formatted")
+    return buf.getvalue().count("lca_disclosures.parquet]")
+
+
+def test_reports_read_the_raw_table_once(spark, sf0001):
+    jobs = [reports.year_kpis, reports.wage_histogram, reports.employer_concentration,
+            reports.fiscal_quarter_counts_by_year, reports.state_median_wage, reports.default_report_kpis,
+            reports.prevailing_wage_ratio, ingest.clean_filings_frame]
+    for job in jobs:
+        assert raw_scans(job(spark, sf0001)) == 1, job.__name__
