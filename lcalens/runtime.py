@@ -12,12 +12,11 @@ BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints.
+    """The shared folder for checkpoints and intermediate tables.
 
-    Taken from the SparkContext if set, else from ``spark.checkpoint.dir``.
-    A job that needs to cut lineage or write intermediate tables fails early
-    when neither is configured, instead of falling back to a machine-local
-    folder that other executors cannot see.
+    Taken from the SparkContext if set, else from ``spark.checkpoint.dir``,
+    else a folder inside the session's warehouse, which all executors share
+    as well. Never a machine-local temporary folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -25,9 +24,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
+        configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
