@@ -66,7 +66,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         "bucket int, hash array<long>, more array<int>, owner array<int>, pos array<int>, rank array<long>, tag array<int>",
     )
     winners = (
-        candidates.groupBy("bucket").applyInArrow(_first_windows, "rank long, tag int, pos array<int>")
+        candidates.groupBy("bucket").applyInArrow(_first_windows, "rank long, tag int, pos int")
         .groupBy("rank").agg(F.collect_list(F.struct("tag", "pos")).alias("first_windows"))
     )
     kept = texts.join(hits, "rank", "left").join(winners, "rank", "left").mapInArrow(
@@ -210,9 +210,7 @@ def _first_windows(table: pa.Table) -> pa.Table:
     owner = np.concatenate(flat["owner"]) + np.repeat(np.cumsum(documents) - documents, windows)
     rank, tag = np.concatenate(flat["rank"]), np.concatenate(flat["tag"])
     keep = _first_of_equal(h, more, rank[owner], tag[owner], pos)
-    keep = keep[np.argsort(owner[keep], kind="stable")]
-    owners, first = np.unique(owner[keep], return_index=True)
-    return pa.table({"rank": rank[owners], "tag": tag[owners], "pos": _lists(pos[keep], np.append(first, len(keep)))})
+    return pa.table({"rank": rank[owner[keep]], "tag": tag[owner[keep]], "pos": pos[keep]})
 
 
 def _kept_batches(batches: Iterator[pa.RecordBatch], block: int, window: int):
@@ -229,9 +227,8 @@ def _kept_batches(batches: Iterator[pa.RecordBatch], block: int, window: int):
                 if not first[row]:  # a copy of an earlier text: every window starts earlier
                     repeated[begin: max(begin, end - window + 1)] = True
                 elif (lists := batch.column("first_windows")[row]).is_valid:
-                    for entry in lists:
-                        if entry["tag"].as_py() == tags[row]:
-                            repeated[begin + entry["pos"].values.to_numpy()] = False
+                    own = lists.values.field("tag").to_numpy() == tags[row]
+                    repeated[begin + lists.values.field("pos").to_numpy()[own]] = False
             at = np.flatnonzero(repeated)
             removed[at] += 1
             removed[: len(removed)] -= np.bincount(at + window, minlength=len(removed))[: len(removed)].astype(np.int32)
