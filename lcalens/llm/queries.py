@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lcalens.llm.decontamination import contaminated_documents
+from lcalens.llm.html_templates import extract_main_text
 from lcalens.llm.jaccard_join import similar_documents
+from lcalens.llm.language import fit_language_model, is_held_out, labelled_sample, predict_languages
 from lcalens.llm.mixing import mix_sources
 from lcalens.llm.repetition import judge_repetition
+from lcalens.llm.secrets import find_secrets
 from lcalens.llm.sharding import shard_by_size
 from lcalens.llm.substring_dedup import remove_repeats
+from lcalens.llm.toxicity import fit_toxicity_chain, labelled_word_sets, predict_toxicity
 from lcalens.runtime import table_path
 
 
@@ -62,3 +66,41 @@ def shingle_components(spark: SparkSession, base: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, base: str) -> DataFrame:
     """Documents that hold a passage of a benchmark item, with the item and how much of the passage matches."""
     return contaminated_documents(read_documents(spark, base), spark.read.parquet(table_path(base, "benchmark")))
+
+
+def credential_spans(spark: SparkSession, base: str) -> DataFrame:
+    """Credentials in each document: counts and places of the known patterns, and places of all finds."""
+    def places(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    known = F.filter("secrets", lambda s: s["kind"] != "guess")
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return find_secrets(read_documents(spark, base)).select(
+        "doc_id", count("assign"), count("access"), count("hex"), F.sha2(places(known), 256).alias("base_sha256"),
+        places(F.col("secrets")).alias("spans"),
+    )
+
+
+def page_texts(spark: SparkSession, base: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = spark.read.parquet(table_path(base, "pages"))
+    return extract_main_text(pages).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_languages(spark: SparkSession, base: str) -> DataFrame:
+    """The language of each document, by a model that learns from two thirds of the labelled ones."""
+    docs = read_documents(spark, base)
+    sample = labelled_sample(docs.filter(~is_held_out("doc_id")), "text", "lang", per_label=100)
+    model = fit_language_model([t for t, _ in sample], [label for _, label in sample]) if sample else None
+    rows = docs.select("doc_id", is_held_out("doc_id").alias("held_out"), "text")
+    return predict_languages(rows, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def toxic_documents(spark: SparkSession, base: str) -> DataFrame:
+    """How likely each document is of good quality, and toxic, by models that learn from the labelled documents."""
+    docs, categories = read_documents(spark, base), ["quality", "toxic"]
+    labels = spark.read.parquet(table_path(base, "labels"))
+    chain = fit_toxicity_chain(labelled_word_sets(docs, labels, categories, "doc_id", "text", most_rows=8000), categories)
+    return predict_toxicity(docs.select("doc_id", "text"), chain).select(
+        "doc_id", F.col("is_toxic").alias("toxic"), "toxic_probability", "quality_probability"
+    )
