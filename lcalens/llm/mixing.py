@@ -68,13 +68,14 @@ def mix_sources(
     sizes = {r[0]: r[1] for r in rows.groupBy(source_col).agg(F.sum("size")).collect()}
     targets = source_targets(sizes, weights, share, most)
     names = sorted(sizes, key=lambda s: (s is None, s or ""))
+    # One row per source, all of which the driver holds: small enough for every task.
     plan = docs.sparkSession.createDataFrame(
         [(i, s, sizes[s], float(targets[s])) for i, s in enumerate(names)],
         "_source_no int, _source string, source_size long, target double",
     )
     draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), id_col, text_col), 11) + 0.5) / float(1 << 53)
     rows = (
-        rows.join(plan, F.col(source_col).eqNullSafe(F.col("_source"))).drop("_source")
+        rows.join(F.broadcast(plan), F.col(source_col).eqNullSafe(F.col("_source"))).drop("_source")
         .withColumn("_key", -F.log(draw) / text_quality(F.col(text_col)))
         .withColumn("_range", F.floor((1 - F.exp(-F.col("_key"))) * RANGES).cast("int"))
     )
