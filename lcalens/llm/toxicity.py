@@ -32,18 +32,30 @@ class ToxicityChain:
 
 
 def _word_sets(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """(first row, word counts, row, hash) with each row's distinct words and word stems.
+    """(first row, word counts, row, hash) with each row's distinct words, and the stems that several of its words share.
 
-    Case and punctuation don't count. A stem is a word's first ``STEM_BYTES`` bytes.
+    Case and punctuation don't count. A stem is a word's first ``STEM_BYTES``
+    bytes; two words that share one and three that do are separate features.
     """
     for words in word_chunks(column, LETTER_BYTES):
+        row, h, _ = _distinct(words.rows(), words.hashes(fold_case=True))
         stems = replace(words, ends=np.minimum(words.starts + STEM_BYTES, words.ends))
-        h = np.concatenate([words.hashes(fold_case=True), mix(stems.hashes(fold_case=True), 13)])
-        row = np.tile(words.rows(), 2)
+        stem_row, stem, times = _distinct(words.rows(), stems.hashes(fold_case=True))
+        rows, found = [row], [h]
+        for least in (2, 3):
+            rows.append(stem_row[times >= least])
+            found.append(mix(stem[times >= least], 10 + least))
+        row, h = np.concatenate(rows), np.concatenate(found)
         order = np.lexsort((h, row))
-        h, row = h[order], row[order]
-        new = np.append(True, (h[1:] != h[:-1]) | (row[1:] != row[:-1])) if len(h) else np.zeros(0, bool)
-        yield words.first_row, words.counts, row[new], h[new]
+        yield words.first_row, words.counts, row[order], h[order]
+
+
+def _distinct(row: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct (row, hash) pairs with how often each occurs."""
+    order = np.lexsort((h, row))
+    h, row = h[order], row[order]
+    first = np.flatnonzero(np.append(True, (h[1:] != h[:-1]) | (row[1:] != row[:-1]))) if len(h) else np.zeros(0, int)
+    return row[first], h[first], np.diff(np.append(first, len(h)))
 
 
 def labelled_word_sets(docs: DataFrame, labels: DataFrame, categories: list[str], id_col: str, text_col: str, most_rows: int) -> list:
