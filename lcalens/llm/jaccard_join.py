@@ -8,7 +8,9 @@ other parts gives a signature. Similar sets therefore share a signature.
 Sets with a common signature are each compared with one hub of that signature.
 Those that a hub does not link are compared among themselves by their few
 differences from the hub, in blocks of bounded size. No pair is stored unless
-it joins two groups, and no candidate is dropped, so components are exact.
+it joins two groups, and no candidate is dropped, so no link is lost. Shingles
+are compared by 32-bit hashes: two different ones that agree by chance, less
+than one in a million, could only matter to a pair exactly at the limit.
 """
 
 from __future__ import annotations
@@ -27,7 +29,11 @@ from lcalens.llm.words import mix, shingles, word_chunks
 
 LAST = (1 << 63) - 1
 # Parts in a group, and how many of them may differ when the group still gives a signature.
-PARTS, DIFFERING = 2, 1
+PARTS, DIFFERING = 4, 1
+# Fewest shingles behind a signature; passages that many documents share would match on less.
+LEAST_SHINGLES = 2
+# Groups beyond those that differences can spoil, as a share of these.
+SPARE_GROUPS = 1 / 16
 # Shingle differences held at once when the members of one hub are compared.
 BLOCK_ELEMENTS = 1 << 19
 
@@ -56,7 +62,7 @@ def similar_documents(
     stars = written(
         rows.select("text").mapInArrow(
             lambda b: _signature_batches(b, width, percent, buckets),
-            "bucket int, signature array<long>, node array<long>, length array<int>",
+            "bucket int, signature array<int>, more array<short>, node array<long>, length array<int>",
         ).groupBy("bucket").applyInArrow(_stars, "member long, hub long").distinct(),
         "candidates",
     )
@@ -77,13 +83,13 @@ def _links(rows: DataFrame, sets: DataFrame, stars: DataFrame, width: int, perce
     """Links (a, b) between sets that join every component."""
     needed = stars.select(F.explode(F.array("member", "hub")).alias("node")).distinct().join(sets, "node")
     needed = needed.groupBy("rank").agg(F.collect_list("node").alias("nodes"))
-    members = rows.join(needed, "rank").mapInArrow(lambda b: _set_batches(b, width), "node long, shingles array<long>")
+    members = rows.join(needed, "rank").mapInArrow(lambda b: _set_batches(b, width), "node long, size int, shingles array<int>")
     members = members.dropDuplicates(["node"])
     compared = written(
-        stars.join(members.select(F.col("node").alias("member"), F.col("shingles").alias("own")), "member")
-        .join(members.select(F.col("node").alias("hub"), F.col("shingles").alias("center")), "hub")
+        stars.join(members.select(F.col("node").alias("member"), "size", F.col("shingles").alias("own")), "member")
+        .join(members.select(F.col("node").alias("hub"), F.col("size").alias("hub_size"), F.col("shingles").alias("center")), "hub")
         .mapInArrow(
-            lambda b: _compare_batches(b, percent), "hub long, member long, linked boolean, size int, differences array<long>"
+            lambda b: _compare_batches(b, percent), "hub long, member long, linked boolean, size int, differences array<int>"
         ),
         "compared",
     )
@@ -143,7 +149,7 @@ def signatures(size: np.ndarray, at: np.ndarray, h: np.ndarray, percent: int) ->
         if not len(sets):
             continue
         broken = differing[sets] // (DIFFERING + 1)
-        groups = broken + 2 + broken // 16
+        groups = broken + 2 + (broken * SPARE_GROUPS).astype(np.int64)
         inside = chosen[at]
         own = (np.cumsum(chosen) - 1)[at[inside]]
         element = h[inside]
@@ -153,7 +159,7 @@ def signatures(size: np.ndarray, at: np.ndarray, h: np.ndarray, percent: int) ->
         cell = (base[own] + group.astype(np.int64)) * PARTS + ((spread & np.uint64(0xFFFF)) % np.uint64(PARTS)).astype(np.int64)
         content = np.zeros(groups.sum() * PARTS, np.uint64)
         np.add.at(content, cell, mix(element, 7))
-        filled = np.bincount(cell, minlength=len(content)).reshape(-1, PARTS) > 0
+        filled = np.bincount(cell, minlength=len(content)).reshape(-1, PARTS)
         content = content.reshape(-1, PARTS)
         owner = np.repeat(np.arange(len(sets)), groups)
         label = (np.arange(len(owner)) - base[owner]).astype(np.uint64) + (top[sets][owner].astype(np.uint64) << np.uint64(24))
@@ -161,13 +167,16 @@ def signatures(size: np.ndarray, at: np.ndarray, h: np.ndarray, percent: int) ->
         some_empty = np.zeros(len(owner), bool)
         for j, kept in enumerate(combinations(range(PARTS), PARTS - DIFFERING)):
             kept = list(kept)
-            full = filled[:, kept].any(axis=1)
+            full = filled[:, kept].sum(axis=1) >= LEAST_SHINGLES
             some_empty |= ~full
             owners.append(sets[owner[full]])
             values.append(mix(content[:, kept].sum(axis=1)[full] + mix(label[full], 8 + j), 9))
         np.add.at(empty_groups, owner, some_empty)
         short = np.zeros(len(size), bool)
-        short[sets] = groups - broken <= empty_groups
+        # No similar partner differs in more than this, which is less than the band allows for all but its largest sets.
+        own_size = size[sets]
+        own_differing = (100 - percent) * (own_size + np.minimum(own_size * 100 // percent, top[sets])) // (100 + percent)
+        short[sets] = groups - own_differing // (DIFFERING + 1) <= empty_groups
         if short.any():
             own, element = at[short[at]], mix(h[short[at]], 10)
             order = np.lexsort((element, own))
@@ -210,10 +219,12 @@ def _signature_batches(batches: Iterator[pa.RecordBatch], width: int, percent: i
         for b in np.flatnonzero(np.diff(bounds)):
             part = slice(bounds[b], bounds[b + 1])
             names, length = np.unique(node[part], return_counts=True)
-            lists = [signature[part].view(np.int64), names, length.astype(np.int32)]
+            # With the bucket, 48 bits of a signature tell apart all that meet in it.
+            low, more = (signature[part] >> np.uint64(32)).astype(np.uint32), (signature[part] >> np.uint64(16)).astype(np.uint16)
+            lists = [low.view(np.int32), more.view(np.int16), names, length.astype(np.int32)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([b], pa.int32()), *[_lists(x, np.array([0, len(x)])) for x in lists]],
-                ["bucket", "signature", "node", "length"],
+                ["bucket", "signature", "more", "node", "length"],
             )
 
 
@@ -223,7 +234,7 @@ def _flat(table: pa.Table, column: str) -> np.ndarray:
 
 def _stars(table: pa.Table) -> pa.Table:
     """For each signature of several sets: its hub, the set met most often, with every other set."""
-    signature = _flat(table, "signature")
+    signature = _flat(table, "signature").astype(np.int64) << 16 | _flat(table, "more").view(np.uint16)
     node = np.repeat(_flat(table, "node"), _flat(table, "length"))
     order = np.lexsort((node, signature))
     signature, node = signature[order], node[order]
@@ -250,8 +261,10 @@ def _set_batches(batches: Iterator[pa.RecordBatch], width: int):
             bounds = np.append(0, np.cumsum(size))
             for row, name, a, b in zip(rows.tolist(), node.tolist(), bounds[:-1], bounds[1:]):
                 if name in wanted[words.first_row + row].as_py():
+                    short = np.unique((h[a:b] >> np.uint64(32)).astype(np.uint32)).view(np.int32)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([name]), _lists(h[a:b].view(np.int64), np.array([0, b - a]))], ["node", "shingles"]
+                        [pa.array([name]), pa.array([b - a], pa.int32()), _lists(short, np.array([0, len(short)]))],
+                        ["node", "size", "shingles"],
                     )
 
 
@@ -262,17 +275,16 @@ def _similar(size_a, size_b, differing, percent: int):
 
 def _compare_batches(batches: Iterator[pa.RecordBatch], percent: int):
     for batch in batches:
-        linked, sizes, differences = [], [], []
-        for own, center in zip(batch.column("own"), batch.column("center")):
-            a, b = own.values.to_numpy(), center.values.to_numpy()
-            d = np.setxor1d(a, b, assume_unique=True)
-            linked.append(bool(_similar(len(a), len(b), len(d), percent)))
-            sizes.append(len(a))
-            differences.append(d)
+        differences = [
+            np.setxor1d(own.values.to_numpy(), center.values.to_numpy(), assume_unique=True)
+            for own, center in zip(batch.column("own"), batch.column("center"))
+        ]
+        size, hub_size = (batch.column(c).to_numpy().astype(np.int64) for c in ("size", "hub_size"))
+        linked = _similar(size, hub_size, np.array([len(d) for d in differences], np.int64), percent)
         bounds = np.append(0, np.cumsum([len(d) for d in differences]))
-        flat = np.concatenate(differences) if differences else np.zeros(0, np.int64)
+        flat = np.concatenate(differences) if differences else np.zeros(0, np.int32)
         yield pa.RecordBatch.from_arrays(
-            [batch.column("hub"), batch.column("member"), pa.array(linked, pa.bool_()), pa.array(sizes, pa.int32()), _lists(flat, bounds)],
+            [batch.column("hub"), batch.column("member"), pa.array(linked, pa.bool_()), batch.column("size"), _lists(flat, bounds)],
             ["hub", "member", "linked", "size", "differences"],
         )
 
