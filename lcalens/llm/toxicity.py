@@ -58,7 +58,7 @@ def _distinct(row: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     return row[first], h[first], np.diff(np.append(first, len(h)))
 
 
-def labelled_word_sets(docs: DataFrame, labels: DataFrame, categories: list[str], id_col: str, text_col: str, most_rows: int) -> list:
+def labelled_word_sets(docs: DataFrame, labels: DataFrame, categories: list[str], id_col: str, text_col: str, most_rows: int) -> pa.Table:
     """Word hashes and labels of at most ``most_rows`` labelled documents, the same on every run."""
     known = labels.groupBy(id_col).agg(*[F.max(c).alias(c) for c in categories]).dropna()
     sample = known.orderBy(F.xxhash64(F.lit(3), id_col), id_col).limit(most_rows)
@@ -74,7 +74,7 @@ def labelled_word_sets(docs: DataFrame, labels: DataFrame, categories: list[str]
                 )
 
     schema = rows.select(id_col, *categories).schema.add("words", ArrayType(LongType()))
-    return rows.mapInArrow(sets, schema).orderBy(id_col).collect()
+    return rows.mapInArrow(sets, schema).orderBy(id_col).toArrow()
 
 
 def _fit(row: np.ndarray, column: np.ndarray, value: np.ndarray, truth: np.ndarray, width: int, penalty: float = 1.0) -> np.ndarray:
@@ -113,11 +113,12 @@ def choose_vocabulary(row: np.ndarray, h: np.ndarray, truths: np.ndarray, size:
     return np.sort(words[np.argsort(-best, kind="stable")[:size]])
 
 
-def fit_toxicity_chain(rows: list, categories: list[str], vocabulary_size: int = 300) -> ToxicityChain:
+def fit_toxicity_chain(rows: pa.Table, categories: list[str], vocabulary_size: int = 300) -> ToxicityChain:
     """Fit the chain on rows with ``words`` (hashes) and a 0/1 value per category, in the order given."""
-    truths = np.array([[r[c] > 0 for c in categories] for r in rows], float).reshape(len(rows), len(categories))
-    row = np.repeat(np.arange(len(rows)), [len(r["words"]) for r in rows])
-    h = np.array([w for r in rows for w in r["words"]], np.int64).view(np.uint64)
+    truths = np.stack([rows.column(c).to_numpy() > 0 for c in categories], axis=1).astype(float)
+    words = rows.column("words").combine_chunks()
+    row = np.repeat(np.arange(len(rows)), words.value_lengths().to_numpy(zero_copy_only=False))
+    h = words.flatten().to_numpy().view(np.uint64)
     fold = (mix(np.arange(len(rows), dtype=np.uint64), 12) % np.uint64(FOLDS)).astype(int)
     vocabulary = choose_vocabulary(row, h, truths, vocabulary_size) if len(rows) else np.zeros(0, np.uint64)
     column = np.searchsorted(vocabulary, h)
