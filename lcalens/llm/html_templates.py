@@ -43,6 +43,8 @@ CHROME_LABELS = frozenset(
 )
 # Fewest pages and tokens of a class that can belong to a template.
 LEAST_PAGES, LEAST_TOKENS = 4, 3
+# Parts into which the pages of each host are dealt.
+HOST_PARTS = 32
 
 
 def _is_chrome(tag: str, attributes: str, in_main: bool) -> bool:
@@ -171,14 +173,20 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
     Pages without a valid address count as those of one nameless host.
     """
     host = F.coalesce(F.lower(F.regexp_extract(url_col, r"^[^:/?#]+://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
-    rows = pages.select(id_col, url_col, html_col, host.alias("_host"))
-    templates = host_templates(pages, url_col, html_col).withColumnRenamed("host", "_template_host")
+    # A host may hold a large share of all pages; each gets its template once for every part of its pages.
+    part = F.pmod(F.xxhash64(id_col, url_col), F.lit(HOST_PARTS))
+    rows = pages.select(id_col, url_col, html_col, host.alias("_host"), part.alias("_part"))
+    templates = host_templates(pages, url_col, html_col).select(
+        F.col("host").alias("_template_host"), "template",
+        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(HOST_PARTS - 1).cast("long"))).alias("_template_part"),
+    )
 
     def extract(batches: Iterator[pa.RecordBatch]):
         for batch in batches:
             texts = [main_text(p.as_py(), t.as_py() or []) for p, t in zip(batch.column(2), batch.column(3))]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], [id_col, url_col, "text"])
 
-    joined = rows.join(templates, F.col("_host") == F.col("_template_host"), "left")
+    same = (F.col("_host") == F.col("_template_host")) & (F.col("_part") == F.col("_template_part"))
+    joined = rows.join(templates, same, "left")
     schema = pages.select(id_col, url_col).schema.add("text", "string")
     return joined.select(id_col, url_col, html_col, "template").mapInArrow(extract, schema)

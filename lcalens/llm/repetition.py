@@ -121,6 +121,8 @@ def _per_row(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 def _duplicate_lines(words: Words) -> np.ndarray:
     """Lines with a word that equal an earlier line of their row."""
+    if not len(words.data):
+        return np.zeros(len(words.counts), np.int64)
     breaks = np.flatnonzero(words.data == 10)
     starts = np.unique(np.concatenate([words.offsets[:-1], breaks + 1]))
     starts = starts[starts < len(words.data)]
