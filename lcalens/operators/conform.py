@@ -66,9 +66,9 @@ def with_load_order(raw: DataFrame, sources: DataFrame, order: DataFrame | None
     The load list has one row per quarterly file, so it is broadcast after a
     row-count check (or ``order`` from ``load_order_table`` is reused); the
     raw rows are never shuffled for this join. Rows of a file missing from
-    the list are not part of the load and drop out.
+    the list stay, with a null position, which loses ties to listed files.
     """
-    return raw.join(order if order is not None else load_order_table(sources), "source_tag")
+    return raw.join(order if order is not None else load_order_table(sources), "source_tag", "left")
 
 
 def conform_rows(raw: DataFrame, sources: DataFrame, order: DataFrame | None = None) -> DataFrame:

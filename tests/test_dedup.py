@@ -6,7 +6,9 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from lcalens.operators.conform import conform_rows
 from lcalens.operators.dedup import latest_versions, superseded, version_summary
+from lcalens.sources.tables import read_disclosures, read_sources
 
 SCHEMA = "row_id long, source string, load_order int, case_number string, decision_date timestamp_ntz, received_date timestamp_ntz"
 
@@ -75,3 +77,10 @@ def test_winner_matches_brute_force_under_any_partitioning(spark, rows, parts):
     assert got2 == got
     again = latest_versions(latest_versions(df).withColumn("row_id", F.col("row_id")))
     assert {r.case_number: r.row_id for r in again.collect()} == got
+
+
+def test_rows_of_unlisted_files_stay(spark, sf0001):
+    raw, sources = read_disclosures(spark, sf0001), read_sources(spark, sf0001)
+    listed = sources.filter("source_tag <> 'FY2024_Q1'")
+    assert raw.filter("source_tag = 'FY2024_Q1'").count() > 0
+    assert conform_rows(raw, listed).count() == raw.count()
