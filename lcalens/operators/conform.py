@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from lcalens.functions.parsing import (
     date_from_stripped, null_tokens_to_null, number_from_stripped, parse_date, parse_number, stripped_cell,
 )
-from lcalens.runtime import small_side
 from lcalens.schema import DATE_FIELDS, NUMBER_FIELDS, TARGET_FIELDS
 
 
@@ -56,17 +55,17 @@ def parsed_numbers(raw: DataFrame) -> DataFrame:
 
 
 def load_order_table(sources: DataFrame) -> DataFrame:
-    """``source_tag`` and ``load_order`` of the load list, marked for broadcast after a size check."""
-    return small_side(sources.select("source_tag", F.col("load_order").cast("int").alias("load_order")))
+    """``source_tag`` and ``load_order`` of the load list."""
+    return sources.select("source_tag", F.col("load_order").cast("int").alias("load_order"))
 
 
 def with_load_order(raw: DataFrame, sources: DataFrame, order: DataFrame | None = None) -> DataFrame:
     """Attach each row's file position from the load list.
 
-    The load list has one row per quarterly file, so it is broadcast after a
-    row-count check (or ``order`` from ``load_order_table`` is reused); the
-    raw rows are never shuffled for this join. Rows of a file missing from
-    the list stay, with a null position, which loses ties to listed files.
+    The load list has one row per quarterly file, so Spark sends it to every
+    task as long as its files are small, and the raw rows are not shuffled.
+    ``order`` from ``load_order_table`` may be reused. Rows of a file missing
+    from the list stay, with a null position, which loses ties to listed files.
     """
     return raw.join(order if order is not None else load_order_table(sources), "source_tag", "left")
 
@@ -92,7 +91,12 @@ def conform_for_ranking(raw: DataFrame, sources: DataFrame, order: DataFrame | N
     Parsing the remaining fields after deduplication (``conform_rest``) skips
     the rows that lose and keeps the stage before the shuffle small.
     """
-    tagged = with_load_order(raw, sources, order).withColumnRenamed("source_tag", "source")
+    return type_ranking_fields(with_load_order(raw, sources, order))
+
+
+def type_ranking_fields(rows: DataFrame) -> DataFrame:
+    """``conform_for_ranking`` for rows that carry their ``load_order`` already."""
+    tagged = rows.withColumnRenamed("source_tag", "source")
     rest = [f for f in TARGET_FIELDS if f not in RANKING_FIELDS]
     return typed_fields(tagged, ["row_id", "source", "load_order", *rest], RANKING_FIELDS)
 

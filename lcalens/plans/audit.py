@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lcalens.functions.parsing import date_from_stripped, null_tokens_to_null, number_from_stripped, stripped_cell
 from lcalens.operators.conform import conform_rows
 from lcalens.operators.dedup import version_summary
-from lcalens.runtime import scratch_dir, small_side
+from lcalens.runtime import scratch_dir, stored
 from lcalens.schema import DATE_FIELDS, EXTRA_RAW_FIELDS, NUMBER_FIELDS, TARGET_FIELDS
 from lcalens.sources.headers import header_mapping, schema_drift
 from lcalens.sources.tables import read_disclosures, read_sheet_headers, read_sources
@@ -58,9 +58,9 @@ def repeated_rows_of(raw: DataFrame) -> DataFrame:
 
     Rows are first counted per (file, 64-bit hash of all fields), which
     shuffles a hash and a count per row instead of the row's text. Only rows
-    whose hash occurs more than once are candidates; they are matched back
-    (broadcast after a size check, else a shuffle join on the hash) and
-    grouped on their full text, so hash collisions never count as repeats.
+    whose hash occurs more than once are candidates; they are written, so that
+    Spark knows their size when it plans the join, matched back and grouped on
+    their full text, so hash collisions never count as repeats.
     """
     fields = [*TARGET_FIELDS, *EXTRA_RAW_FIELDS]
     hashed = raw.select("source_tag", *fields, F.xxhash64("source_tag", *fields).alias("_h"))
@@ -68,7 +68,7 @@ def repeated_rows_of(raw: DataFrame) -> DataFrame:
         hashed.groupBy("source_tag", "_h").agg(F.count(F.lit(1)).alias("_c"))
         .where(F.col("_c") > 1).select("source_tag", "_h")
     )
-    matched = hashed.join(small_side(candidates), ["source_tag", "_h"])
+    matched = hashed.join(stored(candidates, "repeated-hashes"), ["source_tag", "_h"])
     return (
         matched.groupBy("source_tag", "_h", *fields).agg(F.count(F.lit(1)).alias("_n"))
         .groupBy("source_tag").agg(F.sum(F.col("_n") - 1).alias("repeated_rows"))

@@ -10,6 +10,7 @@ DataFrame-level building blocks they compose.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -18,15 +19,21 @@ from pyspark.sql import functions as F
 from lcalens.functions import calendar as cal
 from lcalens.functions.text import location_label, norm_text
 from lcalens.functions.wages import annualize_wage
-from lcalens.operators.conform import conform_for_ranking, conform_rest, conform_rows, parsed_dates, parsed_numbers
+from lcalens.operators.conform import (
+    conform_for_ranking, conform_rest, conform_rows, parsed_dates, parsed_numbers, type_ranking_fields,
+)
 from lcalens.operators.dedup import latest_versions, recency, revision_history, superseded, version_summary
 from lcalens.operators.enrich import enrich, to_clean
 from lcalens.operators.ordering import number_rows
-from lcalens.runtime import scratch_dir
+from lcalens.runtime import scratch_dir, table_path
+from lcalens.schema import TARGET_FIELDS
 from lcalens.sources.clean_store import (
     load_filings, read_clean_parquet, write_clean_csv, write_clean_parquet,
 )
 from lcalens.sources.tables import read_disclosures, read_sources
+from lcalens.sources.workbooks import decode_workbooks
+
+log = logging.getLogger(__name__)
 
 
 # ---- DataFrame building blocks ------------------------------------------------
@@ -46,6 +53,18 @@ def clean_filings_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     return to_clean(conform_rest(latest_versions(ranked)))
 
 
+def clean_workbook_filings(workbooks: DataFrame) -> DataFrame:
+    """The clean table from workbooks: ``workbook_id``, ``source_tag`` and ``content``.
+
+    Of versions that are equally recent, that of the higher ``workbook_id``
+    wins, then the one further down its sheet. Workbooks are dealt over the
+    tasks first, as few fit into one.
+    """
+    files = workbooks.select(F.col("workbook_id").alias("load_order"), "source_tag", "content").repartition("load_order")
+    rows = decode_workbooks(files, TARGET_FIELDS).withColumnRenamed("sheet_row", "row_id")
+    return to_clean(conform_rest(latest_versions(type_ranking_fields(rows))))
+
+
 def enriched_filings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The clean table with normalized names and annual wage, the input of every report."""
     return enrich(clean_filings_frame(spark, tables_dir))
@@ -59,7 +78,12 @@ class EtlResult:
 
 
 def run_etl(spark: SparkSession, tables_dir: str, out_dir: str) -> EtlResult:
-    """Run the whole ingest over the files of the load list and store the result twice.
+    """Run the whole ingest over the files of the load list and store the result twice."""
+    return store_clean(clean_filings_frame(spark, tables_dir), out_dir)
+
+
+def store_clean(clean: DataFrame, out_dir: str) -> EtlResult:
+    """Overwrite both copies of the clean table, and report its row count in the log and a table beside them.
 
     The Parquet copy is written first, partitioned by fiscal year, while an
     observation counts the rows after deduplication; the CSV copy is then
@@ -68,9 +92,11 @@ def run_etl(spark: SparkSession, tables_dir: str, out_dir: str) -> EtlResult:
     out = out_dir.rstrip("/")
     parquet_path, csv_path = f"{out}/lca_merged_clean.parquet", f"{out}/lca_merged_clean.csv"
     obs = Observation("clean_rows")
-    clean = clean_filings_frame(spark, tables_dir).observe(obs, F.count(F.lit(1)).alias("rows"))
-    write_clean_parquet(clean, parquet_path)
+    write_clean_parquet(clean.observe(obs, F.count(F.lit(1)).alias("rows")), parquet_path)
     rows = int(obs.get["rows"])
+    log.info("%d filings after deduplication in %s", rows, out)
+    spark = clean.sparkSession
+    spark.range(1).select(F.lit(rows).cast("long").alias("rows")).write.mode("overwrite").json(f"{out}/row_count")
     write_clean_csv(read_clean_parquet(spark, parquet_path), csv_path)
     return EtlResult(parquet_path, csv_path, rows)
 
@@ -121,6 +147,13 @@ def lca_clean_filings(spark: SparkSession, tables_dir: str, out_dir: str | None
     return read_clean_parquet(spark, result.parquet_path)
 
 
+def workbook_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the ingest over a table of published workbooks, store both copies, and return the stored clean table."""
+    workbooks = spark.read.parquet(table_path(tables_dir, "workbook_files"))
+    result = store_clean(clean_workbook_filings(workbooks), out_dir or scratch_dir(spark, "workbook-ingest"))
+    return read_clean_parquet(spark, result.parquet_path)
+
+
 def filing_calendar_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Primary date, calendar and fiscal years, month key, fiscal quarter and labels."""
     c = clean_filings_frame(spark, tables_dir)

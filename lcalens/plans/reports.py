@@ -425,6 +425,29 @@ def prevailing_wage_ratio_of(e: DataFrame) -> DataFrame:
                       (F.col("above") / F.col("values")).alias("at_or_above_share"))
 
 
+def employer_year_over_year_of(e: DataFrame) -> DataFrame:
+    """Each employer's filings and median wage per fiscal year beside those of the year before."""
+    figures = employer_median_wage_of(e).select("fiscal_year", "employer_name_norm", "filings", "median_wage")
+    years = Window.partitionBy("employer_name_norm").orderBy("fiscal_year")
+    follows = F.lag("fiscal_year").over(years) == F.col("fiscal_year") - 1
+    previous = figures.select(
+        "*", F.when(follows, F.lag("filings").over(years)).alias("prev_filings"),
+        F.when(follows, F.lag("median_wage").over(years)).alias("prev_median_wage"),
+    )
+    return previous.select(
+        "*", (F.col("filings") - F.col("prev_filings")).alias("filings_change"),
+        F.when(F.col("prev_median_wage") != 0, F.col("median_wage") / F.col("prev_median_wage")).alias("median_wage_ratio"),
+    )
+
+
+def worksite_county_breakdown_of(e: DataFrame) -> DataFrame:
+    """Filings and exact median wage per fiscal year, worksite state and county, all three known."""
+    place = ["fiscal_year", "worksite_state", "worksite_county"]
+    return grouped_medians(e.dropna(subset=place), place, "wage_annual_from", "median_wage").select(
+        *place, F.col("rows").alias("filings"), F.col("values").alias("wages"), "median_wage"
+    )
+
+
 # ---- Jobs over a folder of input tables ---------------------------------------
 
 def year_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -570,3 +593,13 @@ def case_status_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 def prevailing_wage_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Offered against prevailing wage per fiscal year and wage level."""
     return prevailing_wage_ratio_of(enriched_filings(spark, tables_dir))
+
+
+def employer_year_over_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sponsor trend: each employer's filings and median wage against the fiscal year before."""
+    return employer_year_over_year_of(enriched_filings(spark, tables_dir))
+
+
+def worksite_county_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Filings and median wage per worksite county and fiscal year."""
+    return worksite_county_breakdown_of(enriched_filings(spark, tables_dir))

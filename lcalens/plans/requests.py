@@ -3,7 +3,7 @@
 A request names a year mode and year plus optional state, employer search,
 job search, job picks, occupation-code prefix and occupation picks. Every
 request is resolved against the enriched filing table in one join: filings
-are emitted once per year mode, the size-checked request table is broadcast,
+are emitted once per year mode, Spark broadcasts the small request table,
 and the join matches on (mode, year) with the other filters as the join
 condition, so the filing table is scanned once for all requests and never
 shuffled for the selection. Per-request rankings, breakdowns and previews are
@@ -22,7 +22,7 @@ from lcalens.operators.enrich import selection_labels
 from lcalens.operators.rank import fill_buckets, top_k_per_group
 from lcalens.plans.ingest import enriched_filings
 from lcalens.plans.reports import TOP_K, kpis_by, with_year_modes
-from lcalens.runtime import checkpoint_root, scratch_dir, small_side
+from lcalens.runtime import scratch_dir, stored
 from lcalens.schema import EXPORT_COLUMNS, PREVIEW_COLUMNS
 from lcalens.sources.clean_store import CSV_OPTIONS
 from lcalens.sources.tables import read_requests
@@ -90,9 +90,9 @@ def _filters(r: DataFrame, rows: DataFrame) -> Column:
 
 def select_filings(resolved: DataFrame, e: DataFrame) -> DataFrame:
     """The enriched rows each valid request selects, with ``request_id`` and ``mode`` in front."""
-    reqs = small_side(resolved.where(F.col("valid")).select(
+    reqs = resolved.where(F.col("valid")).select(
         "request_id", "mode", "year", "state", "emp_q", "job_q", "job_picks", "prefix", "soc_picks"
-    )).alias("r")
+    ).alias("r")
     rows = with_year_modes(e).alias("f")
     joined = rows.join(reqs, _filters(reqs, rows))
     return joined.select(F.col("r.request_id").alias("request_id"), F.col("r.mode").alias("mode"),
@@ -212,9 +212,8 @@ def pattern_matches_of(requests: DataFrame, e: DataFrame, query_col: str, name_c
     """Distinct values of ``name_col`` that each request's search finds, with their filings.
 
     Values are counted first (one row per distinct value), then tested
-    against every search of the size-checked request table: each
-    (value, search) pair is one regular-expression test, which no join key
-    can avoid.
+    against every distinct search, however many requests repeat it. Each
+    (value, search) pair is one test, which no join key can avoid.
     """
     q = search_text(query_col)
     searches = requests.select("request_id", q.alias("q")).where(F.col("q").isNotNull())
@@ -222,7 +221,8 @@ def pattern_matches_of(requests: DataFrame, e: DataFrame, query_col: str, name_c
         searches = searches.where(pattern_is_valid("q"))
     names = e.groupBy(name_col).agg(F.count(F.lit(1)).alias("filings"))
     test = literal_found(F.col(name_col), F.col("q")) if literal else pattern_found(F.col(name_col), F.col("q"))
-    return names.join(small_side(searches), test).select("request_id", name_col, "filings")
+    found = names.join(searches.select("q").distinct(), test)
+    return found.join(searches, "q").select("request_id", name_col, "filings")
 
 
 def soc_prefix_matches_of(requests: DataFrame, e: DataFrame) -> DataFrame:
@@ -252,12 +252,11 @@ def soc_prefix_matches_of(requests: DataFrame, e: DataFrame) -> DataFrame:
 
 def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     # The default year of a request depends on the whole table and the
-    # selection reads it again, so the enriched table is written once to the
-    # shared checkpoint folder and both read it there.
-    checkpoint_root(spark)
-    e = enriched_filings(spark, tables_dir).checkpoint(eager=True)
+    # selection reads it again, so the enriched table is written once and each
+    # report reads the columns it needs.
+    e = stored(enriched_filings(spark, tables_dir), "filings")
     requests = read_requests(spark, tables_dir)
-    return requests, e, resolve_requests(requests, e)
+    return requests, e, stored(resolve_requests(requests, e), "requests")
 
 
 def _selection(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -1,14 +1,10 @@
-"""Session-level helpers: shared scratch folders and size-checked broadcasts."""
+"""Session-level helpers: shared scratch folders and intermediate tables."""
 
 from __future__ import annotations
 
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest number of rows a dimension may have to be broadcast to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -35,15 +31,15 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return f"{root}/lcalens-{name}-{uuid.uuid4().hex[:12]}"
 
 
-def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` computed once, written as Parquet to the shared checkpoint folder and read back.
 
-    The row count is checked with a job first, so only a side of proven size
-    is shipped to every task; a larger side is left to a shuffle join, where
-    adaptive execution splits skewed partitions.
+    Later jobs read only the columns and rows they need, and Spark plans their
+    joins by the real size of the files instead of an estimate.
     """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+    path = scratch_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def table_path(base: str, name: str) -> str:

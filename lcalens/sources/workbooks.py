@@ -1,12 +1,11 @@
 """Quarterly disclosure workbooks (XLSX) decoded in parallel on the executors.
 
-Spark has no spreadsheet source, so files are listed with the ``binaryFile``
-source and each file's first sheet is decoded inside ``mapInPandas``: the
-archive is opened with ``zipfile`` and the sheet is parsed as a stream of XML
+Spark has no spreadsheet source, so files are read as binary values and each
+file's first sheet is decoded inside ``mapInPandas``: the archive is opened with ``zipfile`` and the sheet is parsed as a stream of XML
 events, emitting rows in bounded chunks. A workbook cannot be split, so
 parallelism comes from the number of files. Every cell is emitted as text
-(numbers as stored, date-styled serials as ISO dates), together with the
-file name and the sheet row number; header cells are normalized (outer
+(numbers in plain decimal form, dates in ISO form), together with the columns
+that name the file and the sheet row number; header cells are normalized (outer
 whitespace stripped, upper-cased) and matched to the wanted column names.
 """
 
@@ -19,11 +18,14 @@ import re
 import sys
 import zipfile
 from collections.abc import Iterator
+from decimal import Decimal
+from itertools import islice
 from xml.etree import ElementTree as ET
 
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Decoding runs in Python workers; shipping this module's functions by value
@@ -39,6 +41,8 @@ _M = "{%s}" % _NS["m"]
 # Built-in number formats that display dates or times.
 _DATE_FORMAT_IDS = set(range(14, 23)) | {45, 46, 47}
 _CHUNK_ROWS = 20_000
+# No sheet has more rows than this.
+MOST_SHEET_ROWS = 1 << 20
 
 
 def _col_index(ref: str) -> int:
@@ -53,8 +57,8 @@ def _col_index(ref: str) -> int:
 
 
 def _text_of(el) -> str:
-    """Concatenated text of every ``<t>`` below an element (plain or rich-text runs)."""
-    return "".join(t.text or "" for t in el.iter(f"{_M}t"))
+    """Text of a string element: plain or in formatted runs, without phonetic readings."""
+    return "".join(t.text or "" for path in ("m:t", "m:r/m:t") for t in el.findall(path, _NS))
 
 
 def _first_sheet_path(zf: zipfile.ZipFile) -> str:
@@ -104,8 +108,17 @@ def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
 
 def _serial_to_text(value: str, date1904: bool) -> str:
     serial = float(value)
-    base = dt.datetime(1904, 1, 1) if date1904 else dt.datetime(1899, 12, 30)
-    stamp = base + dt.timedelta(days=serial)
+    # The 1900 system counts a 29 February 1900 that never was, as day 60.
+    base = dt.datetime(1904, 1, 1) if date1904 else dt.datetime(1899, 12, 31 if 1 <= serial < 60 else 30)
+    return _stamp_text(base + dt.timedelta(days=serial))
+
+
+def _number_text(value: str) -> str:
+    """Plain decimal form: no exponent and no trailing zeros."""
+    return format(Decimal(repr(float(value))).normalize(), "f")
+
+
+def _stamp_text(stamp: dt.datetime) -> str:
     stamp = stamp.replace(microsecond=0) + dt.timedelta(seconds=round(stamp.microsecond / 1e6))
     return stamp.strftime("%Y-%m-%d") if stamp.time() == dt.time(0) else stamp.strftime("%Y-%m-%d %H:%M:%S")
 
@@ -124,12 +137,14 @@ def _cell_text(c, shared: list[str], date_styles: set[int], date1904: bool) -> s
         return "TRUE" if v.text == "1" else "FALSE"
     if kind in ("str", "e"):
         return v.text
-    if int(c.get("s", "0")) in date_styles:
-        try:
+    try:
+        if kind == "d":
+            return _stamp_text(dt.datetime.fromisoformat(v.text).replace(tzinfo=None))
+        if int(c.get("s", "0")) in date_styles:
             return _serial_to_text(v.text, date1904)
-        except ValueError:
-            return v.text
-    return v.text
+        return _number_text(v.text)
+    except (ValueError, OverflowError):
+        return v.text
 
 
 def decode_sheet(content: bytes) -> Iterator[tuple[int, dict[int, str]]]:
@@ -160,65 +175,55 @@ def normalize_header_text(text: str | None) -> str:
     return (text or "").strip().upper()
 
 
-def workbook_schema(columns: list[str]) -> T.StructType:
-    return T.StructType(
-        [T.StructField("file_name", T.StringType(), False), T.StructField("sheet_row", T.LongType(), False)]
-        + [T.StructField(c, T.StringType(), True) for c in columns]
-    )
+def _column_chunks(content: bytes, columns: list[str]) -> Iterator[dict[str, list]]:
+    """The rows below the header, a bounded number at a time, as one list per wanted column."""
+    rows = decode_sheet(content)
+    _, header = next(rows, (0, {}))
+    at: dict[str, int] = {}
+    for position, text in sorted(header.items()):
+        at.setdefault(normalize_header_text(text).lower(), position)
+    while block := list(islice(rows, _CHUNK_ROWS)):
+        yield {"sheet_row": [n for n, _ in block]} | {c: [cells.get(at.get(c)) for _, cells in block] for c in columns}
 
 
-def _decoder(columns: list[str]):
-    wanted = {c.upper(): c for c in columns}
+def decode_workbooks(files: DataFrame, columns: list[str]) -> DataFrame:
+    """Text rows of the first sheet of each workbook in ``files``.
+
+    ``files`` has the archive in ``content``; its other columns are kept.
+    Added are ``sheet_row`` and one text column per wanted name (lower-case).
+    A column whose header a file lacks is null for that file, and when two
+    headers of a file normalize to the same name the first wins.
+    """
+    kept = [f for f in files.schema.fields if f.name != "content"]
+    schema = T.StructType([*kept, T.StructField("sheet_row", T.LongType()), *[T.StructField(c, T.StringType()) for c in columns]])
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for path, content in zip(batch["path"], batch["content"]):
-                name = posixpath.basename(path)
-                rows = decode_sheet(content)
-                header_row = next(rows, None)
-                if header_row is None:
-                    continue
-                mapping = {}
-                for idx, text in header_row[1].items():
-                    target = wanted.get(normalize_header_text(text))
-                    if target is not None and target not in mapping.values():
-                        mapping[idx] = target
-                chunk = []
-                for row_no, cells in rows:
-                    rec = {c: None for c in columns}
-                    for idx, target in mapping.items():
-                        rec[target] = cells.get(idx)
-                    rec["file_name"], rec["sheet_row"] = name, row_no
-                    chunk.append(rec)
-                    if len(chunk) >= _CHUNK_ROWS:
-                        yield pd.DataFrame(chunk, columns=["file_name", "sheet_row", *columns])
-                        chunk = []
-                if chunk:
-                    yield pd.DataFrame(chunk, columns=["file_name", "sheet_row", *columns])
-
-    return decode
+            for file in batch.to_dict("records"):
+                for chunk in _column_chunks(file["content"], columns):
+                    yield pd.DataFrame({f.name: [file[f.name]] * len(chunk["sheet_row"]) for f in kept} | chunk)
 
+    return files.mapInPandas(decode, schema)
 
-def read_workbooks(spark: SparkSession, location: str, columns: list[str], glob: str = "*.xlsx") -> DataFrame:
-    """Decode the first sheet of every workbook under ``location`` into text rows.
 
-    Returns ``file_name``, ``sheet_row`` and one text column per wanted name
-    (lower-case); a column whose header a file lacks is null for that file,
-    and when two headers of a file normalize to the same name the first wins.
-    """
+def read_workbooks(spark: SparkSession, location: str, columns: list[str], glob: str = "*.xlsx") -> DataFrame:
+    """``file_name``, ``sheet_row`` and the wanted columns of every workbook under ``location``."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(location)
-    return files.select("path", "content").mapInPandas(_decoder(columns), workbook_schema(columns))
+    return decode_workbooks(files.select(F.substring_index("path", "/", -1).alias("file_name"), "content"), columns)
 
 
 def tag_workbook_rows(decoded: DataFrame, sources: DataFrame) -> DataFrame:
-    """Decoded rows shaped like raw disclosure rows: file tag from the load list, sheet row as ``row_id``.
+    """Decoded rows shaped like raw disclosure rows, with a ``row_id`` of their own over all files.
 
-    The sheet row increases with the row's position in its file, which is all
-    the version ranking needs after the file's load order.
+    The file tag comes from the load list; rows of a file that the list lacks
+    keep the file name as their tag. Within a file, ``row_id`` grows with the
+    sheet row, which is what the version ranking needs after the load order.
     """
-    from pyspark.sql import functions as F
-
-    from lcalens.runtime import small_side
-
-    names = small_side(sources.select("file_name", "source_tag"))
-    return decoded.join(names, "file_name").withColumn("row_id", F.col("sheet_row")).drop("file_name", "sheet_row")
+    names = sources.select("file_name", F.col("source_tag").alias("_tag"), F.col("load_order").cast("long").alias("_order"))
+    # Files outside the list are numbered below zero, by a hash of their name.
+    number = F.coalesce("_order", -F.shiftrightunsigned(F.xxhash64("file_name"), 22) - 1)
+    return decoded.join(names, "file_name", "left").select(
+        (number * (MOST_SHEET_ROWS + 1) + F.col("sheet_row")).alias("row_id"),
+        F.coalesce("_tag", "file_name").alias("source_tag"),
+        *[c for c in decoded.columns if c not in ("file_name", "sheet_row")],
+    )
