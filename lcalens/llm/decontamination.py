@@ -15,8 +15,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Places, from a seed's first word, that a mask compares.
-MASKS = ((0, 1, 3, 4, 6, 7), (0, 2, 3, 5, 6, 8))
+# Places, from a seed's first word, that a mask compares. Whichever quarter of the words of a passage
+# of ``LEAST_WORDS`` to 20 words is replaced, one of these masks fits between the replaced ones.
+MASKS = ((0, 1, 2, 3, 4), (0, 1, 2, 4, 5), (0, 2, 3, 4, 5), (0, 1, 2, 6, 7), (0, 1, 3, 7, 8))
+# Shorter items can't be told from chance.
+LEAST_WORDS = 9
 # Longs in the bit table: 1 MB.
 TABLE_LONGS = 1 << 17
 
@@ -27,13 +30,17 @@ def text_words(text: Column) -> Column:
 
 
 def _seeds(words: DataFrame) -> DataFrame:
-    """``words`` rows with every position (``pos``) and seed hash (``seed``), one row per mask."""
-    span = max(max(m) for m in MASKS) + 1
+    """``words`` rows with every position (``pos``) and seed hash (``seed``), one row per mask that fits there."""
+    span = min(max(m) for m in MASKS) + 1
     starts = F.when(F.size("words") >= span, F.sequence(F.lit(0), F.size("words") - span))
     # The outer form keeps the optimizer from testing the list of starts before, which would split every text twice.
     placed = words.withColumn("pos", F.explode_outer(starts)).filter("pos is not null")
-    seeds = [F.xxhash64(F.lit(i), *[F.get("words", F.col("pos") + o) for o in mask]) for i, mask in enumerate(MASKS)]
-    return placed.select(*[c for c in placed.columns if c != "words"], F.explode(F.array(*seeds)).alias("seed"))
+    seeds = [
+        F.when(F.col("pos") + max(mask) < F.size("words"), F.xxhash64(F.lit(i), *[F.get("words", F.col("pos") + o) for o in mask]))
+        for i, mask in enumerate(MASKS)
+    ]
+    seeded = placed.select(*[c for c in placed.columns if c != "words"], F.explode(F.array(*seeds)).alias("seed"))
+    return seeded.filter("seed is not null")
 
 
 def _bit_table(seeds: DataFrame) -> DataFrame:
@@ -62,11 +69,13 @@ def contaminated_documents(
     it is shorter, of which at least the share ``least`` stands in the document
     in the same places; ``matching`` is the highest such share. Case and
     punctuation are ignored. Items of fewer than nine words are too short to
-    tell from chance and match nothing, as do null and empty texts.
+    tell from chance and match nothing, as do null and empty texts. With the
+    default ``window`` and ``least``, no such passage is missed.
     """
     texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).withColumn("key", F.xxhash64("doc", "text"))
     items = benchmark.select(F.col(item_col).alias("item"), text_words(F.col(item_text_col)).alias("item_words"))
-    item_seeds = _seeds(items.select("item", F.size("item_words").alias("length"), F.col("item_words").alias("words")))
+    long_enough = items.filter(F.size("item_words") >= LEAST_WORDS)
+    item_seeds = _seeds(long_enough.select("item", F.size("item_words").alias("length"), F.col("item_words").alias("words")))
 
     positions = _seeds(texts.select("key", text_words(F.col("text")).alias("words")))
     hits = positions.filter(F.get(_bit_table(item_seeds).scalar(), _slot("seed").cast("int")).bitwiseAND(_bit("seed")) != 0)
