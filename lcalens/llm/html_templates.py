@@ -2,7 +2,7 @@
 
 Equivalence-class template deduction. Markup tags and text pieces of all pages
 of a host are tokens. Tokens that occur equally often on every page have the
-same occurrence vector and form a class; large classes on many pages, in the
+same occurrence vector and form a class; large classes on most pages, in the
 order in which they stand on the page, make up the host's template, the
 classes of repeated parts nested in those around them. What a page holds
 between its template tokens are the slots. Slots of the article are its text;
@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import html
 import re
-from collections import defaultdict
 from collections.abc import Iterator
 from urllib.parse import urlsplit
 
@@ -25,6 +24,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lcalens.llm.tables import written
+
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I
@@ -41,8 +42,10 @@ CHROME_LABELS = frozenset(
     "nav navbar navigation newsletter notice notices popup promo promoted related search share sharing sidebar social "
     "sponsor sponsored subscribe toolbar widget".split()
 )
-# Fewest pages and tokens of a class that can belong to a template.
-LEAST_PAGES, LEAST_TOKENS = 4, 3
+# Fewest pages and tokens of a class that can belong to a template, and the least share of the host's pages.
+LEAST_PAGES, LEAST_TOKENS, LEAST_SHARE = 4, 3, 0.5
+# Stands for a token that every page has once.
+EVERY_PAGE = 0
 # Parts into which the pages of each host are dealt.
 HOST_PARTS = 32
 
@@ -102,40 +105,50 @@ def page_host(url: str | None) -> str:
         return ""
 
 
-def _count_batches(batches: Iterator[pa.RecordBatch]):
-    """Per host and token: pages, occurrence vector, and the sum of its first places on them."""
+def _page_rows(batches: Iterator[pa.RecordBatch]):
+    """Per page: host, a hash of its text, one of the page itself, and how often and where first each token occurs."""
+    token = pa.struct([("token", pa.int64()), ("times", pa.int64()), ("place", pa.int64())])
     for batch in batches:
-        counts: dict[tuple[str, int], list[int]] = defaultdict(lambda: [0, 0, 0])
+        rows = []
         for url, page in zip(batch.column(0), batch.column(1)):
             url, page = url.as_py(), page.as_py() or ""
-            host, own = page_host(url), xxhash.xxh64_intdigest(f"{url} {page}")
-            seen: dict[int, list[int]] = {}
+            # The page itself counts as a token too, which tells how many pages the host has.
+            seen: dict[int, list[int]] = {EVERY_PAGE: [1, 0]}
             for place, (tag, text, *_) in enumerate(page_tokens(page)):
                 if tag or not text.isspace():
                     seen.setdefault(_token_hash(tag, text), [0, place])[0] += 1
-            for token, (times, place) in seen.items():
-                entry = counts[host, token]
-                entry[0] += 1
-                entry[1] += xxhash.xxh32_intdigest(f"{own} {times}")
-                entry[2] += place
-        rows = [(host, token, *entry) for (host, token), entry in counts.items()]
-        columns = list(zip(*rows)) if rows else [[]] * 5
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(columns[0], pa.string()), *[pa.array(c, pa.int64()) for c in columns[1:]]],
-            ["host", "token", "pages", "vector", "place"],
-        )
+            tokens = [{"token": t, "times": times, "place": place} for t, (times, place) in seen.items()]
+            own = xxhash.xxh64_intdigest(f"{url} {page}") - (1 << 63)
+            rows.append((page_host(url), xxhash.xxh64_intdigest(main_text(page, [])) - (1 << 63), own, tokens))
+        columns = list(zip(*rows)) if rows else [[]] * 4
+        kinds = (pa.string(), pa.int64(), pa.int64(), pa.list_(token))
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["host", "text", "own", "tokens"])
 
 
 def host_templates(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """``host`` and ``template``: the tokens of its valid classes in page order."""
-    tokens = (
-        pages.select(url_col, html_col).mapInArrow(_count_batches, "host string, token long, pages long, vector long, place long")
-        .groupBy("host", "token").agg(F.sum("pages").alias("pages"), F.sum("vector").alias("vector"), F.sum("place").alias("place"))
-        .filter(F.col("pages") >= LEAST_PAGES)
+    """``host`` and ``template``: the tokens of its valid classes in page order.
+
+    Pages of a host with the same main text count as one, so an article that
+    stands under many addresses doesn't pass for a part of the template.
+    """
+    schema = "host string, text long, own long, tokens array<struct<token: long, times: long, place: long>>"
+    distinct = pages.select(url_col, html_col).mapInArrow(_page_rows, schema).groupBy("host", "text").agg(F.min_by("tokens", "own").alias("tokens"))
+    # 32 bits of each hash, so that sums don't overflow.
+    vector = F.xxhash64("text", "t.times").bitwiseAND(F.lit((1 << 32) - 1))
+    tokens = written(
+        distinct.select("host", "text", F.explode("tokens").alias("t"))
+        .groupBy("host", F.col("t.token").alias("token"))
+        .agg(F.count("*").alias("pages"), F.sum(vector).alias("vector"), F.sum("t.place").alias("place"))
+        .filter(F.col("pages") >= LEAST_PAGES),
+        "page-tokens",
+    )
+    hosts = tokens.filter(F.col("token") == EVERY_PAGE).select("host", F.col("pages").alias("host_pages"))
+    classes = (
+        tokens.filter(F.col("token") != EVERY_PAGE).join(hosts, "host").filter(F.col("pages") >= LEAST_SHARE * F.col("host_pages"))
+        .groupBy("host", "pages", "vector")
+        .agg(F.collect_list(F.struct((F.col("place") / F.col("pages")).alias("place"), "token")).alias("tokens"))
+        .filter(F.size("tokens") >= LEAST_TOKENS)
     )
-    classes = tokens.groupBy("host", "pages", "vector").agg(
-        F.collect_list(F.struct((F.col("place") / F.col("pages")).alias("place"), "token")).alias("tokens")
-    ).filter(F.size("tokens") >= LEAST_TOKENS)
     ordered = F.sort_array(F.flatten(F.collect_list("tokens")))
     return classes.groupBy("host").agg(F.transform(ordered, lambda t: t["token"]).alias("template"))
 
