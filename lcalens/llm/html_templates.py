@@ -89,7 +89,8 @@ def page_tokens(page: str | None) -> Iterator[tuple[str, str, bool, bool, bool]]
         if tag not in VOID and not m[4].endswith("/"):
             open_elements.append((tag, chrome, main))
             chrome = chrome or _is_chrome(tag, m[4], main)
-            main = main or tag in MAIN
+            # An article in a sidebar or the like is a teaser for another page.
+            main = main or tag in MAIN and not chrome
 
 
 def _token_hash(tag: str, text: str) -> int:
@@ -114,12 +115,13 @@ def _page_rows(batches: Iterator[pa.RecordBatch]):
             url, page = url.as_py(), page.as_py() or ""
             # The page itself counts as a token too, which tells how many pages the host has.
             seen: dict[int, list[int]] = {EVERY_PAGE: [1, 0]}
-            for place, (tag, text, *_) in enumerate(page_tokens(page)):
+            tokens = list(page_tokens(page))
+            for place, (tag, text, *_) in enumerate(tokens):
                 if tag or not text.isspace():
                     seen.setdefault(_token_hash(tag, text), [0, place])[0] += 1
-            tokens = [{"token": t, "times": times, "place": place} for t, (times, place) in seen.items()]
+            counts = [{"token": t, "times": times, "place": place} for t, (times, place) in seen.items()]
             own = xxhash.xxh64_intdigest(f"{url} {page}") - (1 << 63)
-            rows.append((page_host(url), xxhash.xxh64_intdigest(main_text(page, [])) - (1 << 63), own, tokens))
+            rows.append((page_host(url), xxhash.xxh64_intdigest(_main_text(tokens, set())) - (1 << 63), own, counts))
         columns = list(zip(*rows)) if rows else [[]] * 4
         kinds = (pa.string(), pa.int64(), pa.int64(), pa.list_(token))
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["host", "text", "own", "tokens"])
@@ -153,31 +155,45 @@ def host_templates(pages: DataFrame, url_col: str = "url", html_col: str = "html
     return classes.groupBy("host").agg(F.transform(ordered, lambda t: t["token"]).alias("template"))
 
 
-def main_text(page: str | None, template: list[int]) -> str:
-    """The article's blocks, one per line.
+def _blocks(tokens: list[tuple[str, str, bool, bool, bool]], template: set[int], in_main: bool) -> str:
+    """Blocks of text in the slots of the template, inside of articles or outside, one per line.
 
-    On a page without an article element, all text outside of menus, adverts
-    and the like counts, but for text that belongs to the template.
+    A block counts as part of the template only if all its pieces do, since a
+    sentence may hold a linked word that all pages have.
     """
-    tokens = list(page_tokens(page))
-    has_main = any(main for *_, main in tokens)
-    fixed = set() if has_main else set(template)
     blocks: list[str] = []
+    own: list[bool] = []
     block_open = False
     for tag, text, block, chrome, main in tokens:
         block_open &= not block
-        if chrome or main != has_main:
+        if chrome or main != in_main:
             continue
         if tag:
             if tag.split()[0].rstrip("/") == "br" and block_open:
                 blocks[-1] += " "
-        elif _token_hash("", text) not in fixed:
-            if not block_open:
-                blocks.append("")
-                block_open = True
-            blocks[-1] += text
+            continue
+        if not block_open:
+            blocks.append("")
+            own.append(False)
+            block_open = True
+        blocks[-1] += text
+        own[-1] = own[-1] or not text.isspace() and (not template or _token_hash("", text) not in template)
     # White space goes after character references are decoded, since they may stand for some.
-    return "\n".join(filter(None, (" ".join(html.unescape(b).split()) for b in blocks)))
+    return "\n".join(filter(None, (" ".join(html.unescape(b).split()) for b, o in zip(blocks, own) if o)))
+
+
+def _main_text(tokens: list[tuple[str, str, bool, bool, bool]], template: set[int]) -> str:
+    return _blocks(tokens, template, True) or _blocks(tokens, template, False)
+
+
+def main_text(page: str | None, template: list[int]) -> str:
+    """The article's blocks, one per line.
+
+    Text that belongs to the template never counts. Of the other text, that in
+    article elements does or, if they hold none, all that is outside of menus,
+    adverts and the like.
+    """
+    return _main_text(list(page_tokens(page)), set(template))
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
