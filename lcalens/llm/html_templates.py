@@ -34,14 +34,20 @@ LABEL = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"'
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo br cite code del em font i img ins kbd mark q s samp small span strong sub sup time tt u var wbr".split())
 # Elements that never hold article text, whatever their labels.
-CHROME = frozenset("nav footer aside form button select dialog iframe svg head menu".split())
+CHROME = frozenset("nav footer aside button select label legend dialog iframe svg head menu".split())
 MAIN = frozenset(("article", "main"))
-# Parts of class, id and role names that mark what is no article text.
+# Class, id and role names that mark what is no article text, unless it holds the page's article.
 CHROME_LABELS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer header menu "
     "nav navbar navigation newsletter notice notices popup promo promoted related search share sharing sidebar social "
-    "sponsor sponsored subscribe toolbar widget".split()
+    "sponsor sponsored subscribe toolbar widget contentinfo complementary "
+    "ad-banner ad-container comment-list comments-area cookie-banner cookie-consent cookie-notice main-menu main-nav nav-menu related-posts "
+    "search-form share-buttons sharing-buttons site-footer site-header site-nav social-links widget-area".split()
 )
+# How firmly an element is no article text: by its label, or by its tag.
+BY_LABEL, BY_TAG = 1, 2
+# Where text stands: in an article, in one that a label marks as no article text, or in none.
+ARTICLE, LABELLED_ARTICLE, NO_ARTICLE = 2, 1, 0
 # Fewest pages and tokens of a class that can belong to a template, and the least share of the host's pages.
 LEAST_PAGES, LEAST_TOKENS, LEAST_SHARE = 4, 3, 0.5
 # Stands for a token that every page has once.
@@ -50,22 +56,27 @@ EVERY_PAGE = 0
 HOST_PARTS = 32
 
 
-def _is_chrome(tag: str, attributes: str, in_main: bool) -> bool:
-    if tag in CHROME or tag == "header" and not in_main:
-        return True
-    labels = " ".join(next(filter(None, m), "") for m in LABEL.findall(attributes)).lower()
-    return tag not in MAIN and tag != "body" and not CHROME_LABELS.isdisjoint(re.split(r"[^a-z]+", labels))
+def _chrome(tag: str, attributes: str, in_main: int) -> int:
+    if tag in CHROME:
+        return BY_TAG
+    # A form around the whole page is common; one in an article is for comments and the like.
+    if tag == "header" and not in_main or tag == "form" and in_main:
+        return BY_LABEL
+    if tag == "body" or tag == "header":
+        return 0
+    names = " ".join(next(filter(None, m), "") for m in LABEL.findall(attributes)).lower().replace("_", "-").split()
+    return 0 if CHROME_LABELS.isdisjoint(names) else BY_LABEL
 
 
-def page_tokens(page: str | None) -> Iterator[tuple[str, str, bool, bool, bool]]:
-    """(tag or "", text, starts a new block, inside chrome, inside an article) of each token in page order.
+def page_tokens(page: str | None) -> Iterator[tuple[str, str, bool, int, int]]:
+    """(tag or "", text, starts a new block, kind of chrome or 0, kind of article or 0) of each token in page order.
 
     Tokens are opening tags, with an empty text, and the pieces of text
     between markup. Elements left open end with the element around them.
     """
     page = page or ""
-    open_elements: list[tuple[str, bool, bool]] = []
-    chrome = main = False
+    open_elements: list[tuple[str, int, int]] = []
+    chrome, main = 0, NO_ARTICLE
     block, at = True, 0
     for m in [*MARKUP.finditer(page), None]:
         text = page[at: m.start() if m else len(page)]
@@ -88,9 +99,13 @@ def page_tokens(page: str | None) -> Iterator[tuple[str, str, bool, bool, bool]]
         yield tag + m[4], "", block, chrome, main
         if tag not in VOID and not m[4].endswith("/"):
             open_elements.append((tag, chrome, main))
-            chrome = chrome or _is_chrome(tag, m[4], main)
-            # An article in a sidebar or the like is a teaser for another page.
-            main = main or tag in MAIN and not chrome
+            if tag not in MAIN:
+                chrome = max(chrome, _chrome(tag, m[4], main))
+            elif not chrome:
+                main = main or ARTICLE
+            elif chrome == BY_LABEL and main != LABELLED_ARTICLE:
+                # The label may be wrong. In elements such as asides, an article is a teaser for another page.
+                chrome, main = 0, LABELLED_ARTICLE
 
 
 def _token_hash(tag: str, text: str) -> int:
@@ -155,8 +170,8 @@ def host_templates(pages: DataFrame, url_col: str = "url", html_col: str = "html
     return classes.groupBy("host").agg(F.transform(ordered, lambda t: t["token"]).alias("template"))
 
 
-def _blocks(tokens: list[tuple[str, str, bool, bool, bool]], template: set[int], in_main: bool) -> str:
-    """Blocks of text in the slots of the template, inside of articles or outside, one per line.
+def _blocks(tokens: list[tuple[str, str, bool, int, int]], template: set[int], kind: int) -> str:
+    """Blocks of text in the slots of the template that stand in one kind of article, or in none, one per line.
 
     A block counts as part of the template only if all its pieces do, since a
     sentence may hold a linked word that all pages have.
@@ -166,7 +181,7 @@ def _blocks(tokens: list[tuple[str, str, bool, bool, bool]], template: set[int],
     block_open = False
     for tag, text, block, chrome, main in tokens:
         block_open &= not block
-        if chrome or main != in_main:
+        if chrome or main != kind:
             continue
         if tag:
             if tag.split()[0].rstrip("/") == "br" and block_open:
@@ -182,8 +197,11 @@ def _blocks(tokens: list[tuple[str, str, bool, bool, bool]], template: set[int],
     return "\n".join(filter(None, (" ".join(html.unescape(b).split()) for b, o in zip(blocks, own) if o)))
 
 
-def _main_text(tokens: list[tuple[str, str, bool, bool, bool]], template: set[int]) -> str:
-    return _blocks(tokens, template, True) or _blocks(tokens, template, False)
+def _main_text(tokens: list[tuple[str, str, bool, int, int]], template: set[int]) -> str:
+    # The longer text is the page's where an article is labelled as something else.
+    return _blocks(tokens, template, ARTICLE) or max(
+        _blocks(tokens, template, NO_ARTICLE), _blocks(tokens, template, LABELLED_ARTICLE), key=len
+    )
 
 
 def main_text(page: str | None, template: list[int]) -> str:
