@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lcalens.llm.words import _VALUES as BYTE_VALUES
@@ -126,12 +126,13 @@ def fit_language_model(texts: list[str], labels: list[str], rounds: int = 25, ra
 
 
 def labelled_sample(docs: DataFrame, text_col: str, label_col: str, per_label: int, longest: int = 20_000) -> list[tuple[str, str]]:
-    """(text, label) of about ``per_label`` documents for each label, the same on every run.
+    """(text, label) of about ``per_label`` different texts for each label, the same on every run.
 
     Only texts of 1 to ``longest`` characters are drawn, which bounds what the driver holds.
     """
     rows = docs.filter(F.col(label_col).isNotNull() & F.length(text_col).between(1, longest))
-    sizes = rows.groupBy(label_col).count().collect()
+    # Copies of a text are drawn together, so they count once.
+    sizes = rows.select(label_col, F.xxhash64(text_col)).distinct().groupBy(label_col).count().collect()
     draw = F.pmod(F.xxhash64(F.lit(5), text_col), F.lit(1_000_000))
     wanted = [(F.col(label_col) == label) & (draw < int(1_000_000 * per_label / n) + 1) for label, n in sizes]
     if not wanted:
@@ -139,7 +140,10 @@ def labelled_sample(docs: DataFrame, text_col: str, label_col: str, per_label: i
     chosen = wanted[0]
     for w in wanted[1:]:
         chosen = chosen | w
-    return sorted(map(tuple, rows.filter(chosen).select(text_col, label_col).limit(2 * per_label * len(wanted)).collect()))
+    drawn = rows.filter(chosen).select(F.col(text_col).alias("text"), F.col(label_col).alias("label")).distinct()
+    rank = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("text"), "text"))
+    bounded = drawn.withColumn("rank", rank).filter(F.col("rank") <= 2 * per_label)
+    return sorted(map(tuple, bounded.select("text", "label").collect()))
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel | None, text_col: str = "text") -> DataFrame:
