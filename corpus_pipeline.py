@@ -30,14 +30,21 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Documents without an id stay; rows that repeat an id and text count as one document.
     """
-    groups = similar_documents(docs).filter("doc_id != component_id").select("doc_id").distinct()
-    return docs.select(*COLUMNS).join(groups, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
+    # An id may stand for several texts, of which only some have near copies.
+    keyed = docs.select(*COLUMNS, F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text")).alias("key"))
+    groups = similar_documents(keyed, id_col="key").filter("key is not null").select("key", "component_id").distinct()
+    members = groups.join(keyed.select("key", "doc_id").distinct(), "key")
+    first = members.groupBy("component_id").agg(F.min(F.struct("doc_id", "key"))["key"].alias("first"))
+    dropped = members.join(first, "component_id").filter("key != first").select("key")
+    return keyed.join(dropped, "key", "left_anti").select(*COLUMNS).dropDuplicates(["doc_id", "text"])
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no passage of a benchmark item."""
-    found = contaminated_documents(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
-    return docs.select(*COLUMNS).join(found.select("doc_id").distinct(), "doc_id", "left_anti")
+    # A struct is never null itself, so documents without an id are matched too.
+    keyed = docs.select(*COLUMNS, F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key"))
+    found = contaminated_documents(keyed, spark.read.parquet(table_path(sf_dir, "benchmark")), id_col="key")
+    return keyed.join(found.select("key").distinct(), "key", "left_anti").select(*COLUMNS)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
