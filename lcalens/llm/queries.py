@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,13 +11,17 @@ from lcalens.llm.decontamination import contaminated_documents
 from lcalens.llm.html_templates import extract_main_text
 from lcalens.llm.jaccard_join import similar_documents
 from lcalens.llm.language import fit_language_model, is_held_out, labelled_sample, predict_languages
+from lcalens.llm.merkle import fold, path_digest, prove_rows, row_digest
 from lcalens.llm.mixing import mix_sources
 from lcalens.llm.repetition import judge_repetition
 from lcalens.llm.secrets import find_secrets
 from lcalens.llm.sharding import shard_by_size
 from lcalens.llm.substring_dedup import remove_repeats
+from lcalens.llm.tables import written
+from lcalens.llm.token_counts import count_tokens, one_space, read_vocabulary
 from lcalens.llm.toxicity import fit_toxicity_chain, labelled_word_sets, predict_toxicity
-from lcalens.runtime import table_path
+from lcalens.llm.whitening import comparable_vectors, finite_vectors, fit_whitening, whiten, whitening_error
+from lcalens.runtime import scratch_dir, table_path
 
 
 def read_documents(spark: SparkSession, base: str) -> DataFrame:
@@ -104,3 +110,57 @@ def toxic_documents(spark: SparkSession, base: str) -> DataFrame:
     return predict_toxicity(docs.select("doc_id", "text"), chain).select(
         "doc_id", F.col("is_toxic").alias("toxic"), "toxic_probability", "quality_probability"
     )
+
+
+def whitened_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """Up to 32 uncorrelated components of every embedding, one row each, with what they explain and how exact they are."""
+    fixed = F.transform("embedding", lambda c: F.floor(c.cast("double") * 64) + 1_000_000)
+    embeddings = spark.read.parquet(table_path(base, "embeddings")).filter(finite_vectors("embedding"))
+    # A few bits per entry once written, and read in every pass.
+    vectors, _ = comparable_vectors(written(embeddings.select("vec_id", fixed.alias("vector")), "vectors"), "vector")
+    fit = fit_whitening(vectors, "vector", most=32)
+    n, sums = F.lit(fit.rows).cast("long"), F.array(*[F.lit(s).cast("long") for s in fit.sums]).cast("array<long>")
+    apart = F.zip_with("vector", sums, lambda x, s: n * x - s)
+    deviation = F.aggregate(apart, F.lit(0).cast("long"), lambda total, a: total + a * a)
+    explained = F.array(*[F.lit(float(v / fit.total_variance)) for v in fit.variances]).cast("array<double>")
+    rows = whiten(vectors.select("vec_id", "vector", deviation.alias("deviation")), "vector", fit)
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), n.alias("n"), "deviation", "whitened",
+        F.get(explained, F.col("at")).alias("explained"), F.lit(whitening_error(vectors, "vector", fit)).alias("identity_error"),
+    )
+
+
+def document_proofs(spark: SparkSession, base: str) -> DataFrame:
+    """The digest, manifest roots and proof of every document, and whether the document still agrees with them.
+
+    Half of the documents, chosen by id, are checked as if their line breaks had been lost.
+    """
+    def leaf(text):
+        return row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    docs = read_documents(spark, base).select(
+        "doc_id", "source", leaf(F.col("text")).alias("leaf"),
+        F.when(altered & F.contains("text", F.lit("\n")), leaf(F.replace("text", F.lit("\n"), F.lit("")))).alias("altered_leaf"),
+    )
+    proven = prove_rows(docs, "leaf", group="source", order="doc_id")
+    return proven.select(
+        "doc_id", "leaf", "subroot", "root", path_digest(F.col("path")).alias("proof_sha256"),
+        fold(F.coalesce("altered_leaf", "leaf"), F.col("path")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def token_counts(spark: SparkSession, base: str, vocabulary_file: str | None = None, cache_dir: str | None = None) -> DataFrame:
+    """The number of tokens of every document, and whether they exceed a context of 2048.
+
+    ``vocabulary_file`` must be of a tokenizer that drops white space; by
+    default it is ``word_bpe_49k.json`` in the folder ``$TOKENIZER_DIR``. Give
+    a ``cache_dir`` to use the counts of earlier runs again; by default the
+    cache starts empty in a new folder.
+    """
+    vocabulary = read_vocabulary(vocabulary_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    docs = read_documents(spark, base).select("doc_id", size.alias("n_bytes"), "text")
+    return count_tokens(docs, vocabulary, cache_dir or scratch_dir(spark, "token-cache"), normalise=one_space).select(
+        "doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 2048).alias("over_limit")
+    )
