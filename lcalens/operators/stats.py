@@ -1,85 +1,81 @@
-"""Exact medians that scale with skewed groups.
-
-Spark's ``median`` keeps every distinct value of a group in one in-memory
-buffer on the final task. Here values are first counted per (group, value)
-with map-side combine, so the shuffle carries one row per distinct value per
-map task however many rows share it. The count table is then read once: a
-window partitioned by group (sorted by value, spillable) gives running
-counts and totals in the same pass, and an aggregate on the already
-partitioned rows picks the values at the middle positions. The result uses
-the same interpolation as Spark's ``median``.
+"""Exact medians of groups of any size.
+
+Spark's ``median`` keeps every distinct value of a group in memory on one task.
+Here the values of a group are counted in narrow ranges first, which takes a
+few thousand counts however many values there are. The running total of these
+counts tells which range holds the middle; only the values in that range are
+then put in order. The result uses the same interpolation as ``median``.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def _interpolated(total: Column, lo_value: Column, hi_value: Column) -> Column:
-    p = (total - 1) / 2.0
-    lower, upper = F.floor(p), F.ceil(p)
-    return F.when(total <= 0, F.lit(None)).when(lower == upper, lo_value).otherwise(
-        (upper - p) * lo_value + (p - lower) * hi_value
-    ).cast("double")
+# Ranges per unit of the logarithm: each spans about 0.2% of its values.
+RANGES_PER_E = 512
 
 
-def median_pass(counts: DataFrame, group_cols: list[str], value_col: str, counted: Column,
-                extra: dict[str, Column] | None = None) -> DataFrame:
-    """Exact median per group from a count table, in one window pass.
-
-    ``counts`` has ``group_cols``, ``value_col`` and ``n``; ``counted`` marks
-    the rows whose value takes part in the median. ``extra`` maps output names
-    to window aggregates over the whole group (for example totals of other
-    rows of the same table), evaluated in the same pass. Returns the group
-    columns, ``values`` (rows counted), ``median`` and the extra columns.
-    """
-    extra = extra or {}
-    whole = Window.partitionBy(*group_cols)
-    running = Window.partitionBy(*group_cols).orderBy(F.col(value_col).asc_nulls_first()).rowsBetween(
-        Window.unboundedPreceding, 0)
-    weight = F.when(counted, F.col("n")).otherwise(F.lit(0))
-    ranked = counts.select(
-        *group_cols, value_col, counted.alias("_counted"), weight.alias("_w"),
-        F.sum(weight).over(running).alias("_cum"),
-        F.sum(weight).over(whole).alias("_values"),
-        *[agg.over(whole).alias(name) for name, agg in extra.items()],
-    )
-    pos = (F.col("_values") - 1) / 2.0
-
-    def at(idx: Column) -> Column:
-        hit = F.col("_counted") & (F.col("_cum") - F.col("_w") <= idx) & (idx < F.col("_cum"))
-        return F.max(F.when(hit, F.col(value_col)))
-
-    picked = ranked.groupBy(*group_cols).agg(
-        F.max("_values").cast("long").alias("values"),
-        at(F.floor(pos)).alias("_lo"),
-        at(F.ceil(pos)).alias("_hi"),
-        *[F.max(name).alias(name) for name in extra],
-    )
-    return picked.select(
-        *group_cols, "values", _interpolated(F.col("values"), F.col("_lo"), F.col("_hi")).alias("median"), *extra
-    )
+def value_range(value: Column) -> Column:
+    """Number of the range that holds a value; it never falls as values grow. Null for null."""
+    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * RANGES_PER_E)
 
 
-def median_from_counts(counts: DataFrame, group_cols: list[str], value_col: str) -> DataFrame:
-    """Exact median per group from (group, value, n) counts of non-null values."""
-    out = median_pass(counts, group_cols, value_col, F.col(value_col).isNotNull())
-    return out.select(*group_cols, "median")
+def join_groups(left: DataFrame, right: DataFrame, group_cols: list[str], how: str = "inner") -> DataFrame:
+    """Join on the group columns, in which nulls count as equal; ``right`` adds its other columns."""
+    renamed = right.withColumnsRenamed({c: f"_r_{c}" for c in group_cols})
+    same = reduce(lambda a, b: a & b, [left[c].eqNullSafe(renamed[f"_r_{c}"]) for c in group_cols])
+    return left.join(renamed, same, how).drop(*[f"_r_{c}" for c in group_cols])
 
 
 def value_counts(df: DataFrame, group_cols: list[str], value_col: str) -> DataFrame:
-    """Rows per (group, value), nulls included, combined map-side."""
+    """Rows per (group, value) as ``n``, nulls included, combined before they are exchanged."""
     return df.groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("n"))
 
 
-def grouped_medians(df: DataFrame, group_cols: list[str], value_col: str, median_name: str = "median") -> DataFrame:
+def grouped_medians(df: DataFrame, group_cols: list[str], value_col: str, median_name: str = "median",
+                    counted: dict[str, Column] | None = None) -> DataFrame:
+    """``medians_of_counts`` of a table that is not counted yet; it is read once or twice."""
+    return medians_of_counts(value_counts(df, group_cols, value_col), group_cols, value_col, median_name, counted)
+
+
+def medians_of_counts(counts: DataFrame, group_cols: list[str], value_col: str, median_name: str = "median",
+                      counted: dict[str, Column] | None = None) -> DataFrame:
     """Per group: ``rows``, ``values`` (non-null count) and the exact median of ``value_col``.
 
-    The input is read once, into the per-value count table.
+    ``counts`` has one row per group and value with its number of rows ``n``.
+    The median of a group without values is null. ``counted`` may name further
+    counts: each is the number of the group's rows whose value meets a condition.
     """
-    counts = value_counts(df, group_cols, value_col)
-    out = median_pass(counts, group_cols, value_col, F.col(value_col).isNotNull(),
-                      {"rows": F.sum("n")})
-    return out.select(*group_cols, F.col("rows").cast("long").alias("rows"), "values",
-                      F.col("median").alias(median_name))
+    counted = counted or {}
+    counts = counts.select(*group_cols, value_col, "n", value_range(F.col(value_col)).alias("_range"))
+    ranges = counts.groupBy(*group_cols, "_range").agg(
+        F.sum("n").alias("_n"), *[F.sum(F.when(test, F.col("n")).otherwise(0)).alias(name) for name, test in counted.items()]
+    )
+    known = F.when(F.col("_range").isNotNull(), F.col("_n")).otherwise(0)
+    group = Window.partitionBy(*group_cols)
+    earlier = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    # The two middle positions, which are one if the number of values is odd.
+    placed = ranges.select(
+        "*", F.coalesce(F.sum(known).over(earlier), F.lit(0)).alias("_below"), F.sum(known).over(group).alias("_values")
+    ).withColumns({"_lower": F.floor((F.col("_values") - 1) / 2), "_upper": F.floor(F.col("_values") / 2)})
+    summary = placed.groupBy(*group_cols).agg(
+        F.sum("_n").alias("rows"), F.max("_values").alias("values"), *[F.sum(name).alias(name) for name in counted]
+    )
+    middle = placed.where(
+        F.col("_range").isNotNull() & (F.col("_below") <= F.col("_upper")) & (F.col("_lower") < F.col("_below") + F.col("_n"))
+    ).select(*group_cols, "_range", "_below", "_lower", "_upper")
+
+    inside = Window.partitionBy(*group_cols, "_range").orderBy(value_col).rowsBetween(Window.unboundedPreceding, -1)
+    refined = join_groups(counts, middle, [*group_cols, "_range"]).withColumn(
+        "_start", F.col("_below") + F.coalesce(F.sum("n").over(inside), F.lit(0))
+    )
+
+    def at(position: str) -> Column:
+        holds = (F.col("_start") <= F.col(position)) & (F.col(position) < F.col("_start") + F.col("n"))
+        return F.max(F.when(holds, F.col(value_col)))
+
+    medians = refined.groupBy(*group_cols).agg(((at("_lower") + at("_upper")) / 2).cast("double").alias(median_name))
+    return join_groups(summary, medians, group_cols, "left").select(*group_cols, "rows", "values", median_name, *counted)

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from lcalens.functions import calendar as cal
 from lcalens.functions.wages import annualize_wage
+from lcalens.operators.ordering import number_rows
 from lcalens.operators.rank import fill_buckets, top_k, top_k_per_group
-from lcalens.operators.stats import grouped_medians, median_pass, value_counts
+from lcalens.operators.stats import grouped_medians, join_groups
 from lcalens.plans.ingest import enriched_filings
 
 TOP_K = 25
@@ -47,33 +48,17 @@ def with_year_modes(e: DataFrame) -> DataFrame:
 def kpis_by(rows: DataFrame, group_cols: list[str]) -> DataFrame:
     """Filings, distinct normalized employers and exact median wage per group.
 
-    One aggregate over grouping sets reads the rows once and yields both the
-    per-(group, employer) counts and the per-(group, wage) counts, each
-    combined map-side. Filings and distinct employers come from the first,
-    the median from the second (a sorted running count over distinct wages),
-    so no group is ever held whole in one buffer.
+    Names are first reduced to one row per group and name, which spreads a
+    group by its names, and these rows are then counted.
     """
-    emp, wage = "employer_name_norm", "wage_annual_from"
-    counts = (
-        rows.select(*group_cols, emp, wage)
-        .groupingSets([[*group_cols, emp], [*group_cols, wage]], *group_cols, emp, wage)
-        .agg(F.count(F.lit(1)).alias("n"), F.grouping(wage).alias("_by_employer"))
-    )
-    by_employer = F.col("_by_employer") == 1
-    out = median_pass(
-        counts, group_cols, wage, (F.col("_by_employer") == 0) & F.col(wage).isNotNull(),
-        {"filings": F.sum(F.when(by_employer, F.col("n"))), "employers": F.count(F.when(by_employer, F.lit(1)))},
-    )
-    return out.select(
-        *group_cols, F.col("filings").cast("long").alias("filings"), F.col("employers").cast("long").alias("employers"),
-        F.col("median").alias("median_wage"), F.col("median").cast("long").alias("median_wage_whole"),
+    names = rows.select(*group_cols, "employer_name_norm").distinct().groupBy(*group_cols).agg(F.count(F.lit(1)).alias("employers"))
+    wages = grouped_medians(rows, group_cols, "wage_annual_from", "median_wage")
+    return join_groups(wages, names, group_cols).select(
+        *group_cols, F.col("rows").alias("filings"), "employers", "median_wage",
+        F.col("median_wage").cast("long").alias("median_wage_whole"),
     )
 
 
-def _whole(c: str):
-    return F.col(c).cast("long").alias(f"{c}_whole")
-
-
 def year_kpis_of(e: DataFrame) -> DataFrame:
     """Filings, distinct normalized employers and exact median wage per (mode, year)."""
     return kpis_by(with_year_modes(e.select("received_year", "fiscal_year", "employer_name_norm", "wage_annual_from")),
@@ -101,20 +86,15 @@ def available_years_of(e: DataFrame) -> DataFrame:
 def available_states_of(e: DataFrame) -> DataFrame:
     """Distinct non-null worksite states as stored, numbered in code-point order."""
     states = e.where(F.col("worksite_state").isNotNull()).select("worksite_state").distinct()
-    return states.select(
-        "worksite_state", F.row_number().over(Window.orderBy("worksite_state")).cast("int").alias("ordinal")
-    )
+    return number_rows(states, [F.col("worksite_state")], "ordinal").select("worksite_state", F.col("ordinal").cast("int"))
 
 
 def default_report_kpis_of(e: DataFrame) -> DataFrame:
     """Headline figures of the latest calendar year with data, no other filter."""
-    cal_rows = e.where(F.col("received_year").isNotNull()).select(
-        F.col("received_year").alias("year"), "employer_name_norm", "wage_annual_from")
-    per_year = kpis_by(cal_rows, ["year"])
-    latest = per_year.withColumn("_max", F.max("year").over(Window.partitionBy())).where(F.col("year") == F.col("_max"))
-    return latest.select(
-        F.col("year").cast("int"), "filings", "employers", "median_wage", "median_wage_whole"
-    )
+    latest = e.agg(F.max("received_year")).scalar()
+    rows = e.where(F.col("received_year") == latest).select(
+        F.col("received_year").cast("int").alias("year"), "employer_name_norm", "wage_annual_from")
+    return kpis_by(rows, ["year"])
 
 
 def monthly_filing_trend_of(e: DataFrame) -> DataFrame:
@@ -225,36 +205,18 @@ def employer_name_variants_of(e: DataFrame) -> DataFrame:
 
 
 def employer_concentration_of(e: DataFrame, k: int = TOP_K) -> DataFrame:
-    """Share of each fiscal year's filings held by the largest and the top-k raw employer names.
-
-    Counts per (year, name) are read once by one window pass per year that
-    yields the year's total, its named-employer count and the ranks.
-    """
-    per_name = (
-        e.where(F.col("fiscal_year").isNotNull())
-        .groupBy("fiscal_year", "employer_name").agg(F.count(F.lit(1)).alias("n"))
-    )
-    year = Window.partitionBy("fiscal_year")
-    order = Window.partitionBy("fiscal_year").orderBy(
-        F.col("employer_name").isNull().asc(), F.col("n").desc(), F.col("employer_name").asc())
-    named = F.col("employer_name").isNotNull()
-    ranked = per_name.select(
-        "fiscal_year", "n", named.alias("_named"),
-        F.sum("n").over(year).alias("_filings"),
-        F.count("employer_name").over(year).alias("_named_employers"),
-        F.row_number().over(order).alias("_rank"),
+    """Share of each fiscal year's filings held by the largest and the top-k raw employer names."""
+    dated = e.where(F.col("fiscal_year").isNotNull())
+    per_name = dated.groupBy("fiscal_year", "employer_name").agg(F.count(F.lit(1)).alias("n"))
+    per_year = per_name.groupBy("fiscal_year").agg(
+        F.sum("n").alias("filings"), F.count("employer_name").alias("named_employers"),
     )
-    per_year = ranked.groupBy("fiscal_year").agg(
-        F.max("_filings").cast("long").alias("filings"),
-        F.coalesce(F.sum(F.when(F.col("_named") & (F.col("_rank") == 1), F.col("n"))), F.lit(0)).alias("_top1"),
-        F.coalesce(F.sum(F.when(F.col("_named") & (F.col("_rank") <= k), F.col("n"))), F.lit(0)).alias("_topk"),
-        F.max("_named_employers").cast("long").alias("named_employers"),
+    leaders = employer_year_rankings_of(e, k).groupBy("fiscal_year").agg(
+        F.sum(F.when(F.col("rank") == 1, F.col("filings"))).alias("top1"), F.sum("filings").alias("topk"),
     )
-    return per_year.select(
-        "fiscal_year", "filings",
-        (F.col("_top1") / F.col("filings")).alias("top1_share"),
-        (F.col("_topk") / F.col("filings")).alias("top25_share"),
-        "named_employers",
+    share = lambda part: F.coalesce(F.col(part), F.lit(0)) / F.col("filings")
+    return per_year.join(leaders, "fiscal_year", "left").select(
+        "fiscal_year", "filings", share("top1").alias("top1_share"), share("topk").alias("top25_share"), "named_employers",
     )
 
 
@@ -307,39 +269,22 @@ def fiscal_year_bounds_of(e: DataFrame) -> DataFrame:
 
 
 def wage_histogram_of(e: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
-    """Annual wages per fiscal year in equal-width bins between the year's min and max.
-
-    Wages are counted per (year, distinct value) once; a window per year
-    gives the bounds, each distinct value is binned, and the bins of a year
-    are gathered into a map (at most ``bins`` entries) so every bin appears,
-    with 0 when empty.
-    """
+    """Annual wages per fiscal year in equal-width bins between the year's min and max; empty bins count 0."""
     wages = e.where(F.col("fiscal_year").isNotNull() & F.col("wage_annual_from").isNotNull()).select(
         "fiscal_year", F.col("wage_annual_from").alias("v")
     )
-    per_value = wages.groupBy("fiscal_year", "v").agg(F.count(F.lit(1)).alias("n"))
-    year = Window.partitionBy("fiscal_year")
-    with_bounds = per_value.select(
-        "fiscal_year", "v", "n", F.min("v").over(year).alias("lo0"), F.max("v").over(year).alias("hi0")
-    ).withColumn("w", (F.col("hi0") - F.col("lo0")) / F.lit(float(bins)))
-    raw_bin = F.floor((F.col("v") - F.col("lo0")) / F.col("w")).cast("int") + 1
-    binned = with_bounds.select(
-        "fiscal_year", "lo0", "w", "n",
-        F.when(F.col("w") == 0, F.lit(1)).otherwise(F.least(raw_bin, F.lit(bins))).alias("bin"),
-    )
-    per_bin = binned.groupBy("fiscal_year", "bin").agg(
-        F.sum("n").cast("long").alias("filings"), F.max("lo0").alias("lo0"), F.max("w").alias("w")
-    )
-    per_year = per_bin.groupBy("fiscal_year").agg(
-        F.max("lo0").alias("lo0"), F.max("w").alias("w"),
-        F.map_from_entries(F.collect_list(F.struct("bin", "filings"))).alias("_m"),
-    )
-    grid = per_year.select("fiscal_year", "lo0", "w", "_m", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
-    return grid.select(
+    per_year = wages.groupBy("fiscal_year").agg(F.min("v").alias("lo0"), F.max("v").alias("hi0"))
+    years = per_year.select("fiscal_year", "lo0", ((F.col("hi0") - F.col("lo0")) / F.lit(float(bins))).alias("w"))
+    # The highest wage would start a bin of its own.
+    regular = F.least(F.floor((F.col("v") - F.col("lo0")) / F.col("w")).cast("int") + 1, F.lit(bins))
+    binned = wages.join(years, "fiscal_year").select("fiscal_year", F.when(F.col("w") == 0, F.lit(1)).otherwise(regular).alias("bin"))
+    counts = binned.groupBy("fiscal_year", "bin").agg(F.count(F.lit(1)).alias("filings"))
+    filled = fill_buckets(counts, ["fiscal_year"], "bin", "filings", F.sequence(F.lit(1), F.lit(bins)))
+    return filled.join(years, "fiscal_year").select(
         "fiscal_year", "bin",
         (F.col("lo0") + (F.col("bin") - 1) * F.col("w")).alias("lo"),
         (F.col("lo0") + F.col("bin") * F.col("w")).alias("hi"),
-        F.coalesce(F.element_at(F.col("_m"), F.col("bin")), F.lit(0)).cast("long").alias("filings"),
+        "filings",
     )
 
 
@@ -385,9 +330,9 @@ def approx_top_employers_of(e: DataFrame, share: float = HEAVY_HITTER_SHARE) ->
     """
     rows = e.where(F.col("fiscal_year").isNotNull())
     per_name = rows.groupBy("fiscal_year", "employer_name").agg(F.count(F.lit(1)).alias("est_filings"))
-    total = F.sum("est_filings").over(Window.partitionBy("fiscal_year"))
+    per_year = per_name.groupBy("fiscal_year").agg(F.sum("est_filings").alias("_n"))
     return (
-        per_name.withColumn("_n", total)
+        per_name.join(per_year, "fiscal_year")
         .where(F.col("employer_name").isNotNull() & (F.col("est_filings") >= F.col("_n") * share))
         .select("fiscal_year", "employer_name", "est_filings")
     )
@@ -418,10 +363,8 @@ def prevailing_wage_ratio_of(e: DataFrame) -> DataFrame:
         .select("fiscal_year", "pw_wage_level", (F.col("offered") / F.col("prevailing")).alias("ratio"))
     )
     g = ["fiscal_year", "pw_wage_level"]
-    counts = value_counts(rows, g, "ratio")
-    out = median_pass(counts, g, "ratio", F.lit(True),
-                      {"above": F.sum(F.when(F.col("ratio") >= 1, F.col("n")).otherwise(F.lit(0)))})
-    return out.select(*g, F.col("values").alias("filings"), F.col("median").alias("median_ratio"),
+    out = grouped_medians(rows, g, "ratio", "median_ratio", {"above": F.col("ratio") >= 1})
+    return out.select(*g, F.col("values").alias("filings"), "median_ratio",
                       (F.col("above") / F.col("values")).alias("at_or_above_share"))
 
 

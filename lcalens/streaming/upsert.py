@@ -34,7 +34,7 @@ from lcalens.functions.wages import annualize_wage
 from lcalens.operators.conform import conform_rows, load_order_table
 from lcalens.operators.dedup import latest_versions
 from lcalens.operators.enrich import to_clean
-from lcalens.operators.stats import median_from_counts
+from lcalens.operators.stats import medians_of_counts
 from lcalens.plans.audit import file_counts_of, quarantine_of
 from lcalens.schema import PRIMARY_DATE_ORDER, TARGET_FIELDS
 
@@ -109,7 +109,7 @@ class CaseStore:
         """Filings, distinct employers and exact median wage per (mode, year), from the count tables."""
         filings = self._counts("year_filings")
         employers = self._counts("year_employers").groupBy("mode", "year").agg(F.count(F.lit(1)).alias("employers"))
-        medians = median_from_counts(self._counts("year_wages"), ["mode", "year"], "wage")
+        medians = medians_of_counts(self._counts("year_wages"), ["mode", "year"], "wage")
         return (
             filings.join(employers, ["mode", "year"], "left").join(medians, ["mode", "year"], "left")
             .select("mode", F.col("year").cast("int"), F.col("n").cast("long").alias("filings"),
