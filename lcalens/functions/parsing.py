@@ -13,16 +13,14 @@ from pyspark.sql import functions as F
 
 from lcalens.schema import NULL_TOKENS
 
-# ASCII whitespace that parsing ignores at either end of a cell.
-EDGE_SPACE_CHARS = " \t\r\n\f\x0b"
-
+# Shapes end in \z, as $ would allow a line break.
 # Accepted date shapes: yyyy-MM-dd, yyyy-MM-dd HH:mm:ss (hours 00-23, minutes and seconds 00-59), M/d/yyyy.
-_ISO_DATE_SHAPE = r"^\d{4}-\d{2}-\d{2}$"
-_ISO_TIME_SHAPE = r"^\d{4}-\d{2}-\d{2} ([01]\d|2[0-3]):[0-5]\d:[0-5]\d$"
-_US_SHAPE = r"^\d{1,2}/\d{1,2}/\d{4}$"
+_ISO_DATE_SHAPE = r"^\d{4}-\d{2}-\d{2}\z"
+_ISO_TIME_SHAPE = r"^\d{4}-\d{2}-\d{2} ([01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
+_US_SHAPE = r"^\d{1,2}/\d{1,2}/\d{4}\z"
 
 # A plain decimal number: sign, digits with optional point or point and digits, exponent.
-_PLAIN_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+_PLAIN_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
 
 def _col(c) -> Column:
@@ -36,8 +34,8 @@ def null_tokens_to_null(c) -> Column:
 
 
 def stripped_cell(c) -> Column:
-    """Cell text without null tokens and without ASCII whitespace at either end."""
-    return F.btrim(null_tokens_to_null(c), F.lit(EDGE_SPACE_CHARS))
+    """Cell text without null tokens and without spaces at either end."""
+    return F.trim(null_tokens_to_null(c))
 
 
 def date_from_stripped(s: Column) -> Column:
@@ -67,8 +65,8 @@ def parse_date(c) -> Column:
     """Parse one date cell into ``timestamp_ntz``.
 
     Accepts exactly the shapes ``yyyy-MM-dd``, ``yyyy-MM-dd HH:mm:ss`` and
-    ``M/d/yyyy`` naming a real calendar date and time, ignoring ASCII
-    whitespace at either end; the value is that local date-time, midnight
+    ``M/d/yyyy`` naming a real calendar date and time, ignoring
+    spaces at either end; the value is that local date-time, midnight
     when no time is given. Bare numbers, day-first dates with a day above 12,
     impossible dates and words all become null.
     """

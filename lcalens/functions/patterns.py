@@ -34,10 +34,11 @@ def search_text(query) -> Column:
 def _possessive_quantifier(p: Column) -> Column:
     # Escaped characters and character classes are masked first; a quantifier
     # directly followed by '+' is then the possessive form ('C++'), which the
-    # classic pattern syntax rejects as a repeated quantifier.
+    # classic pattern syntax rejects as a repeated quantifier. A brace that
+    # closes no count is a plain character.
     masked = F.regexp_replace(p, r"\\.", "E")
     masked = F.regexp_replace(masked, r"\[\^?\]?[^\]]*\]", "C")
-    return masked.rlike(r"[*+?}]\+")
+    return masked.rlike(r"([*+?]|\{\d+(,\d*)?\})\+")
 
 
 def pattern_is_valid(pattern) -> Column:

@@ -17,19 +17,21 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lcalens.functions import calendar as cal
-from lcalens.functions.text import location_label, norm_text
+from lcalens.functions.text import location_label
 from lcalens.functions.wages import annualize_wage
 from lcalens.operators.conform import (
     conform_for_ranking, conform_rest, conform_rows, parsed_dates, parsed_numbers, type_ranking_fields,
 )
 from lcalens.operators.dedup import latest_versions, recency, revision_history, superseded, version_summary
-from lcalens.operators.enrich import enrich, to_clean
+from lcalens.operators.enrich import enrich, ensure_derived, to_clean
 from lcalens.operators.ordering import number_rows
-from lcalens.runtime import scratch_dir, table_path
-from lcalens.schema import TARGET_FIELDS
+from lcalens.plans.audit import quarantine_of
+from lcalens.runtime import checkpoint_root, scratch_dir, table_path
+from lcalens.schema import ENRICHED_SCHEMA, TARGET_FIELDS
 from lcalens.sources.clean_store import (
     load_filings, read_clean_parquet, write_clean_csv, write_clean_parquet,
 )
+from lcalens.sources.files import exists, move, state_of
 from lcalens.sources.tables import read_disclosures, read_sources
 from lcalens.sources.workbooks import decode_workbooks
 
@@ -65,9 +67,34 @@ def clean_workbook_filings(workbooks: DataFrame) -> DataFrame:
     return to_clean(conform_rest(latest_versions(type_ranking_fields(rows))))
 
 
+def report_table(spark: SparkSession, tables_dir: str) -> str:
+    """Location of the stored table that reports read: cleaned on the first call, then reused.
+
+    It holds the clean filings with normalized names and annual wage, in one
+    folder per fiscal year, and lies in the session's shared checkpoint folder
+    under a name that stands for the state of the input files. So changed
+    inputs are cleaned anew, and a run that ends early leaves nothing in its place.
+    """
+    state = state_of(spark, [table_path(tables_dir, "lca_disclosures"), table_path(tables_dir, "disclosure_sources")])
+    path = f"{checkpoint_root(spark).rstrip('/')}/filings-{state}"
+    if not exists(spark, path):
+        finished = scratch_dir(spark, "filings")
+        write_clean_parquet(enrich(clean_filings_frame(spark, tables_dir)), finished)
+        move(spark, finished, path)
+    return path
+
+
 def enriched_filings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The clean table with normalized names and annual wage, the input of every report."""
-    return enrich(clean_filings_frame(spark, tables_dir))
+    """The stored clean table with normalized names and annual wage, the input of every report."""
+    return read_clean_parquet(spark, report_table(spark, tables_dir), ENRICHED_SCHEMA)
+
+
+def open_filings(spark: SparkSession, path: str) -> DataFrame:
+    """A stored clean table of any age, ready for reports: whatever helper columns it lacks are derived.
+
+    Columns whose source is absent too stay absent; the request jobs do without them.
+    """
+    return ensure_derived(spark.read.parquet(path))
 
 
 @dataclass(frozen=True)
@@ -78,8 +105,14 @@ class EtlResult:
 
 
 def run_etl(spark: SparkSession, tables_dir: str, out_dir: str) -> EtlResult:
-    """Run the whole ingest over the files of the load list and store the result twice."""
-    return store_clean(clean_filings_frame(spark, tables_dir), out_dir)
+    """Run the whole ingest over the files of the load list and store the result twice.
+
+    Cells that hold a value but can't be parsed are null in the clean table
+    and stand, as written, in the table ``bad_value_quarantine`` beside it.
+    """
+    result = store_clean(clean_filings_frame(spark, tables_dir), out_dir)
+    quarantine_of(read_disclosures(spark, tables_dir)).write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/bad_value_quarantine")
+    return result
 
 
 def store_clean(clean: DataFrame, out_dir: str) -> EtlResult:
@@ -156,7 +189,7 @@ def workbook_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 def filing_calendar_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Primary date, calendar and fiscal years, month key, fiscal quarter and labels."""
-    c = clean_filings_frame(spark, tables_dir)
+    c = enriched_filings(spark, tables_dir)
     return c.select(
         "case_number", "primary_date", "received_year", "received_month", "fiscal_year",
         cal.fiscal_quarter("primary_date").alias("fiscal_quarter"),
@@ -167,7 +200,7 @@ def filing_calendar_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def location_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Worksite and employer location labels, 'city, state'."""
-    c = clean_filings_frame(spark, tables_dir)
+    c = enriched_filings(spark, tables_dir)
     return c.select(
         "case_number",
         location_label("worksite_city", "worksite_state").alias("worksite_location"),
@@ -177,21 +210,17 @@ def location_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def normalized_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Normalized employer name, job title and occupation title."""
-    c = clean_filings_frame(spark, tables_dir)
+    c = enriched_filings(spark, tables_dir)
     return c.select(
-        "case_number",
-        norm_text("employer_name").alias("employer_name_norm"),
-        norm_text("job_title").alias("job_title_norm"),
-        norm_text("soc_title").alias("soc_title_norm"),
+        "case_number", "employer_name_norm", "job_title_norm", "soc_title_norm",
     )
 
 
 def annual_wage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Annual wage from the pay unit, by the standard rules and with the bi-weekly correction."""
-    c = clean_filings_frame(spark, tables_dir)
+    c = enriched_filings(spark, tables_dir)
     return c.select(
-        "case_number",
-        annualize_wage("wage_rate_of_pay_from", "wage_unit_of_pay").alias("wage_annual_from"),
+        "case_number", "wage_annual_from",
         annualize_wage("wage_rate_of_pay_from", "wage_unit_of_pay", fix_biweekly=True).alias("wage_annual_fixed"),
     )
 
@@ -210,7 +239,7 @@ def stored_order(clean: DataFrame) -> DataFrame:
 
 def stored_row_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Position of every clean filing in the order that previews and exports inherit."""
-    return stored_order(clean_filings_frame(spark, tables_dir))
+    return stored_order(enriched_filings(spark, tables_dir))
 
 
 def clean_filings_reload(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

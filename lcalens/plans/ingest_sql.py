@@ -12,7 +12,6 @@ from __future__ import annotations
 from lcalens.schema import DATE_FIELDS, NULL_TOKENS, NUMBER_FIELDS, TARGET_FIELDS
 
 _TOKENS = ", ".join("'" + t + "'" for t in NULL_TOKENS)
-_EDGE = r"'^[ \t\r\n\f\x{0b}]+|[ \t\r\n\f\x{0b}]+$'"
 # Unicode whitespace as Python's str.isspace() sees it, spelled out for RE2.
 _WS = r"'[\s\x{0b}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]+'"
 
@@ -22,7 +21,7 @@ def _tok(c: str) -> str:
 
 
 def _stripped(c: str) -> str:
-    return f"regexp_replace({_tok(c)}, {_EDGE}, '', 'g')"
+    return f"trim({_tok(c)}, ' ')"
 
 
 def date_sql(c: str) -> str:

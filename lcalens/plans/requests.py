@@ -1,13 +1,12 @@
 """Saved report requests, answered all at once.
 
 A request names a year mode and year plus optional state, employer search,
-job search, job picks, occupation-code prefix and occupation picks. Every
-request is resolved against the enriched filing table in one join: filings
-are emitted once per year mode, Spark broadcasts the small request table,
-and the join matches on (mode, year) with the other filters as the join
-condition, so the filing table is scanned once for all requests and never
-shuffled for the selection. Per-request rankings, breakdowns and previews are
-grouped on ``request_id`` with map-side combine and partial top-k limits.
+job search, job picks, occupation-code prefix and occupation picks. All
+requests are answered from a stored clean table: only the years that some
+request asks for are read, each distinct name is tested once against each
+distinct search, and one join then decides which filings each request selects.
+Filters and output columns that the stored table lacks are left out. Per-request
+rankings, breakdowns and previews combine rows before they are exchanged.
 """
 
 from __future__ import annotations
@@ -19,15 +18,30 @@ from lcalens.functions import calendar as cal
 from lcalens.functions.patterns import literal_found, pattern_found, pattern_is_valid, search_text, strip_text
 from lcalens.operators.dedup import recency
 from lcalens.operators.enrich import selection_labels
+from lcalens.operators.ordering import number_rows
 from lcalens.operators.rank import fill_buckets, top_k_per_group
 from lcalens.plans.ingest import enriched_filings
 from lcalens.plans.reports import TOP_K, kpis_by, with_year_modes
 from lcalens.runtime import scratch_dir, stored
 from lcalens.schema import EXPORT_COLUMNS, PREVIEW_COLUMNS
 from lcalens.sources.clean_store import CSV_OPTIONS
+from lcalens.sources.files import drop_staging, file_listing, move, write_text
 from lcalens.sources.tables import read_requests
 
 PREVIEW_ROWS = 50
+# Rows of one exported file, which spreadsheets still open.
+EXPORT_FILE_ROWS = 1_000_000
+# What the reports of a request read of each selected filing.
+REPORT_COLUMNS = [
+    "case_number", "decision_date", "received_date", "employer_name_norm", "job_title_norm", "soc_title_norm",
+    "primary_date", "fiscal_year", "received_year", "worksite_state", "employer_name", "job_title", "soc_code", "soc_title",
+    "wage_annual_from", "wage_unit_of_pay",
+]
+
+
+def select_present(df: DataFrame, columns: list[str]) -> list[str]:
+    """Those of ``columns`` that ``df`` has, in the order given."""
+    return [c for c in columns if c in df.columns]
 
 
 def _has_items(c: str) -> Column:
@@ -42,24 +56,29 @@ def resolve_requests(requests: DataFrame, e: DataFrame) -> DataFrame:
     latest year of that mode in ``e``), ``state`` (null when absent or
     'All'), ``emp_q`` and ``job_q`` (trimmed, upper-cased search patterns,
     null when blank), ``job_picks`` and ``soc_picks`` (null when empty),
-    ``prefix`` (trimmed, null when blank) and ``valid``.
+    ``prefix`` (trimmed, null when blank) and ``valid``. A filter on a column
+    that ``e`` lacks is null, too: it excludes nothing and can't be invalid.
     """
     latest = (
         with_year_modes(e.select("received_year", "fiscal_year"))
         .groupBy("mode").agg(F.max("year").alias("_latest"))
     )
-    emp_q, job_q = search_text("employer_query"), search_text("job_query")
+
+    def on(column: str, value: Column, name: str) -> Column:
+        # A condition that is never true keeps the type.
+        return F.when(F.lit(column in e.columns), value).alias(name)
+
     prefix = strip_text("soc_prefix")
     resolved = requests.select(
         "request_id",
         F.when(F.col("year_mode").startswith("Calendar"), F.lit("calendar")).otherwise(F.lit("fiscal")).alias("mode"),
         F.col("year").cast("int").alias("_year"),
-        F.when(~F.col("worksite_state").eqNullSafe("All"), F.col("worksite_state")).alias("state"),
-        emp_q.alias("emp_q"),
-        job_q.alias("job_q"),
-        F.when(_has_items("job_picks"), F.col("job_picks")).alias("job_picks"),
-        F.when(F.length(prefix) > 0, prefix).alias("prefix"),
-        F.when(_has_items("soc_picks"), F.col("soc_picks")).alias("soc_picks"),
+        on("worksite_state", F.when(~F.col("worksite_state").eqNullSafe("All"), F.col("worksite_state")), "state"),
+        on("employer_name_norm", search_text("employer_query"), "emp_q"),
+        on("job_title_norm", search_text("job_query"), "job_q"),
+        on("job_title_norm", F.when(_has_items("job_picks"), F.col("job_picks")), "job_picks"),
+        on("soc_code", F.when(F.length(prefix) > 0, prefix), "prefix"),
+        on("soc_title_norm", F.when(_has_items("soc_picks"), F.col("soc_picks")), "soc_picks"),
     )
     valid = (F.col("emp_q").isNull() | pattern_is_valid("emp_q")) & (
         F.col("job_q").isNull() | pattern_is_valid("job_q")
@@ -72,39 +91,72 @@ def resolve_requests(requests: DataFrame, e: DataFrame) -> DataFrame:
     )
 
 
-def _filters(r: DataFrame, rows: DataFrame) -> Column:
-    def opt(param: str, test: Column) -> Column:
-        return r[param].isNull() | F.coalesce(test, F.lit(False))
+def requested_years(resolved: DataFrame, e: DataFrame) -> DataFrame:
+    """``e`` without the fiscal years that no valid request can select from, so that their files aren't read.
 
-    return (
-        (rows["mode"] == r["mode"])
-        & (rows["year"] == r["year"])
-        & opt("state", rows["worksite_state"] == r["state"])
-        & opt("emp_q", pattern_found(rows["employer_name_norm"], r["emp_q"]))
-        & opt("job_q", pattern_found(rows["job_title_norm"], r["job_q"]))
-        & opt("job_picks", F.array_contains(r["job_picks"], rows["job_title_norm"]))
-        & opt("prefix", rows["soc_code"].startswith(r["prefix"]))
-        & opt("soc_picks", F.array_contains(r["soc_picks"], rows["soc_title_norm"]))
-    )
+    A calendar year lies in two fiscal years. One number per year is held on the driver.
+    """
+    years = F.when(F.col("mode") == "fiscal", F.array("year")).otherwise(F.array("year", F.col("year") + 1))
+    asked = resolved.where(F.col("valid")).select(F.explode(years).alias("year")).distinct().dropna()
+    return e.where(F.col("fiscal_year").isin(sorted(r["year"] for r in asked.collect())))
+
+
+def matching_names(names: DataFrame, name: str, searches: DataFrame, literal: bool = False) -> DataFrame:
+    """(``name``, ``q``) for each distinct name that a distinct search ``q`` finds.
+
+    Every name is tested once against every search, which no join key can avoid.
+    """
+    test = literal_found(F.col(name), F.col("q")) if literal else pattern_found(F.col(name), F.col("q"))
+    return names.select(name).distinct().join(searches.select("q").distinct(), test)
+
+
+def _with_searches(rows: DataFrame, name: str, searches: DataFrame, found: str) -> DataFrame:
+    """``rows`` with the array ``found``: the searches that find the row's ``name``, null if none does."""
+    if name not in rows.columns:
+        return rows.withColumn(found, F.lit(None).cast("array<string>"))
+    hits = matching_names(rows, name, searches.where(F.col("q").isNotNull()), literal=False)
+    # Written, so that filings are only moved for this join if there are very many matching names.
+    per_name = stored(hits.groupBy(name).agg(F.collect_list("q").alias(found)), "matching-names")
+    return rows.join(per_name, name, "left")
+
+
+def _filters(r: DataFrame, rows: DataFrame) -> Column:
+    tests = {
+        "state": ("worksite_state", lambda c: c == r["state"]),
+        "emp_q": ("_employer_searches", lambda c: F.array_contains(c, r["emp_q"])),
+        "job_q": ("_job_searches", lambda c: F.array_contains(c, r["job_q"])),
+        "job_picks": ("job_title_norm", lambda c: F.array_contains(r["job_picks"], c)),
+        "prefix": ("soc_code", lambda c: c.startswith(r["prefix"])),
+        "soc_picks": ("soc_title_norm", lambda c: F.array_contains(r["soc_picks"], c)),
+    }
+    both = (rows["mode"] == r["mode"]) & (rows["year"] == r["year"])
+    for param, (column, test) in tests.items():
+        if column in rows.columns:
+            both &= r[param].isNull() | F.coalesce(test(rows[column]), F.lit(False))
+    return both
 
 
 def select_filings(resolved: DataFrame, e: DataFrame) -> DataFrame:
-    """The enriched rows each valid request selects, with ``request_id`` and ``mode`` in front."""
+    """The filings each valid request selects, with ``request_id``, ``mode`` and ``year`` in front.
+
+    Of ``e``, only ``REPORT_COLUMNS`` and the years asked for are read.
+    """
     reqs = resolved.where(F.col("valid")).select(
         "request_id", "mode", "year", "state", "emp_q", "job_q", "job_picks", "prefix", "soc_picks"
     ).alias("r")
-    rows = with_year_modes(e).alias("f")
+    columns = select_present(e, REPORT_COLUMNS)
+    rows = requested_years(resolved, e).select(*columns)
+    rows = _with_searches(rows, "employer_name_norm", reqs.select(F.col("emp_q").alias("q")), "_employer_searches")
+    rows = _with_searches(rows, "job_title_norm", reqs.select(F.col("job_q").alias("q")), "_job_searches")
+    rows = with_year_modes(rows).alias("f")
     joined = rows.join(reqs, _filters(reqs, rows))
     return joined.select(F.col("r.request_id").alias("request_id"), F.col("r.mode").alias("mode"),
-                         F.col("r.year").alias("year"), *[F.col(f"f.{c}") for c in e.columns])
+                         F.col("r.year").alias("year"), *[F.col(f"f.{c}") for c in columns])
 
 
-def rejected_of(requests: DataFrame) -> DataFrame:
-    """Requests whose employer or job search is not a valid pattern once upper-cased."""
-    fields = F.array(
-        F.struct(F.lit("employer_query").alias("field"), F.col("employer_query").alias("query")),
-        F.struct(F.lit("job_query").alias("field"), F.col("job_query").alias("query")),
-    )
+def rejected_of(requests: DataFrame, searches: tuple[str, ...] = ("employer_query", "job_query")) -> DataFrame:
+    """Requests of which one of the ``searches`` is not a valid pattern once upper-cased."""
+    fields = F.array(*[F.struct(F.lit(c).alias("field"), F.col(c).alias("query")) for c in searches])
     checks = requests.select("request_id", F.explode(fields).alias("_f")).select(
         "request_id", F.col("_f.field").alias("field"), F.col("_f.query").alias("query")
     )
@@ -164,13 +216,13 @@ def _stored_order() -> list[Column]:
 
 
 def preview_rows_of(selection: DataFrame, n: int = PREVIEW_ROWS) -> DataFrame:
-    """First ``n`` selected filings of each request in stored order, with readable labels."""
+    """First ``n`` selected filings of each request in stored order: readable labels and the preview columns that exist."""
     w = Window.partitionBy("request_id").orderBy(*_stored_order())
     labelled = selection.select("*", *selection_labels())
     return (
         labelled.withColumn("row_no", F.row_number().over(w))
         .where(F.col("row_no") <= n)
-        .select("request_id", F.col("row_no").cast("int"), *PREVIEW_COLUMNS)
+        .select("request_id", F.col("row_no").cast("int"), *select_present(labelled, PREVIEW_COLUMNS))
     )
 
 
@@ -184,44 +236,59 @@ def export_rows_of(selection: DataFrame) -> DataFrame:
     """Every selected filing with the export columns and its request's file name."""
     return selection.select(
         "request_id", export_file_name(F.col("mode"), F.col("year")).alias("file_name"), "case_number",
-        *EXPORT_COLUMNS,
+        *select_present(selection, EXPORT_COLUMNS),
     )
 
 
-def write_exports(selection: DataFrame, out_path: str) -> None:
-    """Write each request's selection as UTF-8 CSV with header under its file name.
+def write_exports(selection: DataFrame, resolved: DataFrame, out_path: str, file_rows: int = EXPORT_FILE_ROWS) -> None:
+    """Write what each valid request selects as UTF-8 CSV with header: ``request_id=<id>/<file name>`` in ``out_path``.
 
-    Rows are range-partitioned on (request, stored order), so a large request
-    is written by many tasks in order; each request's folder holds part files
-    whose concatenation in name order is the stored order. Only the export
-    columns are written.
+    Rows stand in stored order. A selection of more than ``file_rows`` rows
+    becomes a folder of that name with numbered files, each with a header, so
+    that no task writes more than one file's rows; an empty selection becomes a
+    file with the header alone. The files are written aside, by many tasks at
+    once, and get their names when all are finished. One row per request is
+    held on the driver.
     """
-    ordered = [F.col("request_id"), F.col("file_name"), *_stored_order()]
-    rows = selection.select(
-        "request_id", export_file_name(F.col("mode"), F.col("year")).alias("file_name"),
-        "case_number", "decision_date", "received_date", *EXPORT_COLUMNS,
-    )
-    (rows.repartitionByRange(*ordered).sortWithinPartitions(*ordered)
-         .select("request_id", "file_name", *EXPORT_COLUMNS)
-         .write.mode("overwrite").options(**CSV_OPTIONS)
-         .partitionBy("request_id", "file_name").csv(out_path))
+    spark = selection.sparkSession
+    columns = select_present(selection, EXPORT_COLUMNS)
+    rows = selection.select("request_id", *dict.fromkeys(["case_number", "decision_date", "received_date", *columns]))
+    placed = number_rows(rows, [F.col("request_id"), *_stored_order()], "_place")
+    firsts = placed.groupBy("request_id").agg(F.min("_place").alias("_first"))
+    files = placed.join(firsts, "request_id").withColumn("file_no", F.floor((F.col("_place") - F.col("_first")) / file_rows))
+    staging = scratch_dir(spark, "exports")
+    (files.repartition("request_id", "file_no").sortWithinPartitions("request_id", "file_no", "_place")
+          .select("request_id", "file_no", *columns)
+          .write.options(**CSV_OPTIONS).partitionBy("request_id", "file_no").csv(staging))
+
+    name = export_file_name(F.col("mode"), F.col("year")).alias("name")
+    found = F.regexp_extract("path", r"/request_id=(\d+)/file_no=(\d+)/", 1).cast("long")
+    number = F.regexp_extract("path", r"/request_id=(\d+)/file_no=(\d+)/", 2).cast("int")
+    per_request: dict[int, list] = {}
+    for r in file_listing(spark, staging).select(found.alias("request_id"), number.alias("number"), "path").collect():
+        per_request.setdefault(r["request_id"], []).append((r["number"], r["path"]))
+    for r in resolved.where(F.col("valid")).select("request_id", name).collect():
+        target = f"{out_path.rstrip('/')}/request_id={r['request_id']}/{r['name']}"
+        parts = sorted(per_request.get(r["request_id"], []))
+        if not parts:
+            write_text(spark, target, ",".join(columns) + "\n")
+        for number, path in parts:
+            move(spark, path, target if len(parts) == 1 else f"{target}/part-{number:05d}.csv")
+    drop_staging(spark, staging)
 
 
 def pattern_matches_of(requests: DataFrame, e: DataFrame, query_col: str, name_col: str,
                        literal: bool = False) -> DataFrame:
     """Distinct values of ``name_col`` that each request's search finds, with their filings.
 
-    Values are counted first (one row per distinct value), then tested
-    against every distinct search, however many requests repeat it. Each
-    (value, search) pair is one test, which no join key can avoid.
+    Values are counted first (one row per distinct value), then tested against
+    every distinct search, however many requests repeat it.
     """
-    q = search_text(query_col)
-    searches = requests.select("request_id", q.alias("q")).where(F.col("q").isNotNull())
+    searches = requests.select("request_id", search_text(query_col).alias("q")).where(F.col("q").isNotNull())
     if not literal:
         searches = searches.where(pattern_is_valid("q"))
     names = e.groupBy(name_col).agg(F.count(F.lit(1)).alias("filings"))
-    test = literal_found(F.col(name_col), F.col("q")) if literal else pattern_found(F.col(name_col), F.col("q"))
-    found = names.join(searches.select("q").distinct(), test)
+    found = matching_names(names, name_col, searches, literal).join(names, name_col)
     return found.join(searches, "q").select("request_id", name_col, "filings")
 
 
@@ -250,17 +317,9 @@ def soc_prefix_matches_of(requests: DataFrame, e: DataFrame) -> DataFrame:
 
 # ---- Jobs over a folder of input tables ---------------------------------------
 
-def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    # The default year of a request depends on the whole table and the
-    # selection reads it again, so the enriched table is written once and each
-    # report reads the columns it needs.
-    e = stored(enriched_filings(spark, tables_dir), "filings")
-    requests = read_requests(spark, tables_dir)
-    return requests, e, stored(resolve_requests(requests, e), "requests")
-
-
 def _selection(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    requests, e, resolved = _inputs(spark, tables_dir)
+    e = enriched_filings(spark, tables_dir)
+    resolved = stored(resolve_requests(read_requests(spark, tables_dir), e), "requests")
     return select_filings(resolved, e), resolved
 
 
@@ -319,39 +378,45 @@ def request_preview_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def request_export_rows(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """All selected filings with the export columns; also writes the per-request CSV files."""
-    sel, _ = _selection(spark, tables_dir)
-    write_exports(sel, out_dir or scratch_dir(spark, "exports"))
+    sel, resolved = _selection(spark, tables_dir)
+    write_exports(sel, resolved, out_dir or scratch_dir(spark, "export-files"))
     return export_rows_of(sel)
 
 
-def request_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Answer every request: write each report table and the exports, return the headline figures.
+def answer_requests(requests: DataFrame, e: DataFrame, out_dir: str) -> DataFrame:
+    """Answer every request from the stored table ``e``; write all reports to ``out_dir`` and return the headline figures.
 
-    The selection is written once as a table in ``out_dir`` and every report
-    reads it back, so the filing table is derived once and later stages do
-    not depend on its lineage.
+    The selection is written once and every report reads it back. ``e`` may
+    lack columns, as older copies do (see ``open_filings``): filters on them
+    exclude nothing, their rankings are left out, and previews and exports hold
+    the columns that exist.
     """
-    out = (out_dir or scratch_dir(spark, "reports")).rstrip("/")
-    requests, e, resolved = _inputs(spark, tables_dir)
-    resolved.write.mode("overwrite").parquet(f"{out}/resolved_requests")
-    resolved = spark.read.parquet(f"{out}/resolved_requests")
-    select_filings(resolved, e).write.mode("overwrite").parquet(f"{out}/selection")
-    sel = spark.read.parquet(f"{out}/selection")
-    tables = {
-        "request_top_employers": top_employers_of(sel),
-        "request_top_job_titles": top_job_titles_of(sel),
-        "request_top_occupations": top_occupations_of(sel),
-        "request_filings_by_state": filings_by_state_of(sel),
-        "request_fiscal_quarters": fiscal_quarters_of(sel, resolved),
-        "request_preview_rows": preview_rows_of(sel),
-        "rejected_requests": rejected_of(requests),
-    }
-    for name, df in tables.items():
+    spark, out = e.sparkSession, out_dir.rstrip("/")
+
+    def kept(df: DataFrame, name: str) -> DataFrame:
         df.write.mode("overwrite").parquet(f"{out}/{name}")
-    write_exports(sel, f"{out}/exports")
-    kpis = kpis_of(sel, resolved)
-    kpis.write.mode("overwrite").parquet(f"{out}/request_kpis")
-    return spark.read.parquet(f"{out}/request_kpis")
+        return spark.read.schema(df.schema).parquet(f"{out}/{name}")
+
+    resolved = kept(resolve_requests(requests, e), "resolved_requests")
+    sel = kept(select_filings(resolved, e), "selection")
+    has_jobs = "job_title_norm" in e.columns
+    kept(top_employers_of(sel), "request_top_employers")
+    if has_jobs:
+        kept(top_job_titles_of(sel), "request_top_job_titles")
+    if {"soc_code", "soc_title_norm"} <= set(e.columns):
+        kept(top_occupations_of(sel), "request_top_occupations")
+    kept(filings_by_state_of(sel), "request_filings_by_state")
+    kept(fiscal_quarters_of(sel, resolved), "request_fiscal_quarters")
+    kept(preview_rows_of(sel), "request_preview_rows")
+    kept(rejected_of(requests, ("employer_query", "job_query") if has_jobs else ("employer_query",)), "rejected_requests")
+    write_exports(sel, resolved, f"{out}/exports")
+    return kept(kpis_of(sel, resolved), "request_kpis")
+
+
+def request_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Answer every request: write each report table and the exports, return the headline figures."""
+    e = enriched_filings(spark, tables_dir)
+    return answer_requests(read_requests(spark, tables_dir), e, out_dir or scratch_dir(spark, "reports"))
 
 
 def employer_pattern_matches(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -51,7 +51,8 @@ def conform_to_schema(df: DataFrame, schema: T.StructType = CLEAN_SCHEMA) -> Dat
 
 def read_clean_parquet(spark: SparkSession, path: str, schema: T.StructType = CLEAN_SCHEMA) -> DataFrame:
     """Read the Parquet copy; the partition column moves back to its declared place."""
-    return conform_to_schema(spark.read.parquet(path), schema)
+    # A table without rows has no files that could tell the schema.
+    return conform_to_schema(spark.read.schema(schema).parquet(path), schema)
 
 
 def read_clean_csv(spark: SparkSession, path: str, schema: T.StructType = CLEAN_SCHEMA) -> DataFrame:

@@ -47,3 +47,19 @@ def state_of(spark: SparkSession, paths: list[str]) -> str:
         whole = whole.union(part)
     rows = whole.agg(F.sha2(F.to_json(F.sort_array(F.collect_list(F.struct("files", "sum")))), 256)).first()
     return rows[0][:16]
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """A small UTF-8 file, replacing one of that name."""
+    where, system = _at(spark, path)
+    out = system.create(where, True)
+    try:
+        out.write(bytearray(text.encode()))
+    finally:
+        out.close()
+
+
+def drop_staging(spark: SparkSession, path: str) -> None:
+    """Remove a staging folder. Only for folders that the caller made itself in the same run."""
+    where, system = _at(spark, path)
+    system.delete(where, True)

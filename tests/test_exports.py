@@ -1,40 +1,52 @@
 """Files written for saved report requests."""
 
+import csv
 import glob
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from lcalens.plans import requests as rq
-from lcalens.plans.ingest import enriched_filings
-from lcalens.schema import EXPORT_COLUMNS
+from lcalens.plans.ingest import clean_filings_frame, enriched_filings, open_filings
+from lcalens.schema import EXPORT_COLUMNS, PREVIEW_COLUMNS
+from lcalens.sources.clean_store import write_clean_parquet
 from lcalens.sources.tables import read_requests
 
 
-def test_exports_hold_export_columns_in_stored_order(spark, sf0001, scratch):
+def read_export(path: str) -> list[list[str]]:
+    """Header and rows of an exported file, or of a folder of numbered files that each repeat the header."""
+    files = sorted(glob.glob(os.path.join(path, "part-*.csv"))) if os.path.isdir(path) else [path]
+    header, rows = None, []
+    for file in files:
+        with open(file, encoding="utf-8", newline="") as lines:
+            first, *rest = csv.reader(lines)
+        assert header in (None, first)
+        header = first
+        rows += rest
+    return [header, *rows]
+
+
+@pytest.mark.parametrize("file_rows", [rq.EXPORT_FILE_ROWS, 7])
+def test_each_request_is_exported_under_its_file_name_in_stored_order(spark, sf0001, scratch, file_rows):
     e = enriched_filings(spark, sf0001)
-    resolved = rq.resolve_requests(read_requests(spark, sf0001), e)
+    resolved = rq.resolve_requests(read_requests(spark, sf0001), e).cache()
     sel = rq.select_filings(resolved, e).cache()
-    out = os.path.join(scratch, "exports")
-    rq.write_exports(sel, out)
-    expected = {}
-    ordered = sel.select("request_id", "mode", "year", "case_number", "decision_date", "received_date",
-                         "employer_name").orderBy(
+    rq.write_exports(sel, resolved, scratch, file_rows)
+    ordered = sel.select("request_id", "employer_name", "decision_date", "received_date", "case_number").orderBy(
         "request_id", F.coalesce("decision_date", "received_date").asc_nulls_last(), F.col("case_number").asc_nulls_last())
+    names = {r.request_id: [] for r in resolved.where("valid").collect()}
     for r in ordered.collect():
-        expected.setdefault(r.request_id, (r.mode, r.year, []))[2].append(r.employer_name)
-    assert expected
-    for request_id, (mode, year, names) in expected.items():
-        suffix = "FY" if mode == "fiscal" else "CY"
-        folder = os.path.join(out, f"request_id={request_id}", f"file_name=lca_selection_{year}_{suffix}.csv")
-        parts = sorted(glob.glob(os.path.join(folder, "part-*.csv")))
-        assert parts, folder
-        got = []
-        for part in parts:
-            df = spark.read.option("header", "true").option("multiLine", "true").option("escape", '"').csv(part)
-            assert df.columns == EXPORT_COLUMNS
-            got.extend(r.employer_name for r in df.collect())
-        assert got == names
+        names[r.request_id].append(r.employer_name or "")
+    assert any(names.values()) and len(os.listdir(scratch)) == len(names)
+    for r in resolved.where("valid").collect():
+        folder = os.path.join(scratch, f"request_id={r.request_id}")
+        name = f"lca_selection_{r.year}_{'FY' if r.mode == 'fiscal' else 'CY'}.csv"
+        assert [f for f in os.listdir(folder) if not f.startswith(".")] == [name]
+        header, *rows = read_export(os.path.join(folder, name))
+        assert header == EXPORT_COLUMNS
+        assert [row[EXPORT_COLUMNS.index("employer_name")] for row in rows] == names[r.request_id]
+        assert os.path.isdir(os.path.join(folder, name)) == (len(rows) > file_rows)
 
 
 def test_request_reports_writes_every_table(spark, sf0001, scratch):
@@ -44,3 +56,28 @@ def test_request_reports_writes_every_table(spark, sf0001, scratch):
                  "request_filings_by_state", "request_fiscal_quarters", "request_preview_rows",
                  "rejected_requests", "exports", "request_kpis"]:
         assert os.path.isdir(os.path.join(scratch, name)), name
+
+
+def test_older_tables_without_job_columns_are_reported_on(spark, sf0001, scratch):
+    absent = ["job_title", "soc_code", "soc_title"]
+    old = os.path.join(scratch, "old")
+    write_clean_parquet(clean_filings_frame(spark, sf0001).drop(*absent), old)
+    requests = read_requests(spark, sf0001)
+    got = {r.request_id: r for r in rq.answer_requests(requests, open_filings(spark, old), f"{scratch}/out").collect()}
+
+    # Filters on the absent columns exclude nothing, and a job search can't be invalid.
+    none = F.lit(None)
+    without = requests.withColumns({"job_query": none.cast("string"), "soc_prefix": none.cast("string"),
+                                    "job_picks": none.cast("array<string>"), "soc_picks": none.cast("array<string>")})
+    e = enriched_filings(spark, sf0001)
+    resolved = rq.resolve_requests(without, e)
+    wanted = {r.request_id: r for r in rq.kpis_of(rq.select_filings(resolved, e), resolved).collect()}
+    assert got == wanted and len(got) > 0
+
+    written = set(os.listdir(f"{scratch}/out"))
+    assert {"request_top_employers", "request_filings_by_state", "request_fiscal_quarters", "exports"} <= written
+    assert not {"request_top_job_titles", "request_top_occupations"} & written
+    preview = spark.read.parquet(f"{scratch}/out/request_preview_rows")
+    assert preview.columns == ["request_id", "row_no", *[c for c in PREVIEW_COLUMNS if c not in absent]]
+    export = glob.glob(f"{scratch}/out/exports/*/*.csv")[0]
+    assert read_export(export)[0] == [c for c in EXPORT_COLUMNS if c not in absent]

@@ -50,19 +50,20 @@ def test_fiscal_year_rule_on_every_day(spark):
 
 def test_parse_date_shapes(spark):
     values = ["2023-10-02", "2023-02-30", "soon", "3/7/2021", "12/31/2019", " 2024-01-05 ", "2024-01-05 13:45:10",
-              "2024-01-05 24:00:00", "31/12/2021", "45200", "N/A", "", None, "2024-1-5", "TBD", "2023-10-01 00:00:00"]
+              "2024-01-05 24:00:00", "31/12/2021", "45200", "N/A", "", None, "2024-1-5", "TBD", "2023-10-01 00:00:00",
+              "\t2024-01-05", "2024-01-05\n", "\u00a02024-01-05"]
     got = one_col(spark, values, parse_date("x"))
     assert got == [dt.datetime(2023, 10, 2), None, None, dt.datetime(2021, 3, 7), dt.datetime(2019, 12, 31),
                    dt.datetime(2024, 1, 5), dt.datetime(2024, 1, 5, 13, 45, 10), None, None, None, None, None, None,
-                   None, None, dt.datetime(2023, 10, 1)]
+                   None, None, dt.datetime(2023, 10, 1), None, None, None]
 
 
 def test_parse_number_shapes(spark):
     values = ["1e3", "$1,200", "12f", "85000.00", "8.5000e+04", " 42 ", "-3.5", ".5", "5.", "inf", "NaN", "nan",
-              "7/1/2023 - 6/30/2024", "1e400", "N/A", None, "+7"]
+              "7/1/2023 - 6/30/2024", "1e400", "N/A", None, "+7", "\t42", "42\r"]
     got = one_col(spark, values, parse_number("x"))
     assert got == [1000.0, None, None, 85000.0, 85000.0, 42.0, -3.5, 0.5, 5.0, None, None, None, None, None,
-                   None, None, 7.0]
+                   None, None, 7.0, None, None]
 
 
 def test_norm_text(spark):
@@ -79,12 +80,13 @@ def test_location_label(spark):
 
 
 def test_pattern_validity_and_search(spark):
-    queries = ["C++", "(TECH", "[A-", "INC.", "Ven.*LP", r"\d", "a\\++", "[+]+", "  ", None]
+    queries = ["C++", "(TECH", "[A-", "INC.", "Ven.*LP", r"\d", "a\\++", "[+]+", "  ", None, "a}+", "a{2}+", "a{2,}+", "a{2,3}"]
     df = spark.createDataFrame([(q,) for q in queries], "q string")
     s = search_text("q")
     got = [tuple(r) for r in df.select(s, pattern_is_valid(s)).collect()]
     assert got == [("C++", False), ("(TECH", False), ("[A-", False), ("INC.", True), ("VEN.*LP", True),
-                   ("\\D", True), ("A\\++", True), ("[+]+", True), (None, False), (None, False)]
+                   ("\\D", True), ("A\\++", True), ("[+]+", True), (None, False), (None, False),
+                   ("A}+", True), ("A{2}+", False), ("A{2,}+", False), ("A{2,3}", True)]
 
 
 @pytest.mark.parametrize("pattern,text,expected", [("A.B", "AXB CORP", True), ("ACME  INC", "ACME INC.", False),

@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+from lcalens.plans.audit import bad_value_quarantine
 from lcalens.plans.ingest import clean_filings_frame, run_etl
 from lcalens.schema import CLEAN_SCHEMA
 from lcalens.sources.clean_store import load_filings, read_clean_csv, read_clean_parquet, write_clean_csv
@@ -22,6 +23,8 @@ def test_etl_writes_both_copies_that_read_back_equal(spark, sf0001, scratch):
     want = _sorted(rows_of_spark(expected))
     assert _sorted(rows_of_spark(from_parquet)) == want
     assert _sorted(rows_of_spark(read_clean_csv(spark, result.csv_path))) == want
+    quarantined = spark.read.parquet(os.path.join(scratch, "bad_value_quarantine"))
+    assert rows_of_spark(quarantined.groupBy("field").count()) and quarantined.count() == bad_value_quarantine(spark, sf0001).count()
     partitions = os.listdir(result.parquet_path)
     assert any(p.startswith("fiscal_year=") for p in partitions)
 
