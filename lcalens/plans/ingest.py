@@ -75,7 +75,7 @@ def report_table(spark: SparkSession, tables_dir: str) -> str:
     under a name that stands for the state of the input files. So changed
     inputs are cleaned anew, and a run that ends early leaves nothing in its place.
     """
-    state = state_of(spark, [table_path(tables_dir, "lca_disclosures"), table_path(tables_dir, "disclosure_sources")])
+    state = state_of(spark, table_path(tables_dir, "lca_disclosures"), table_path(tables_dir, "disclosure_sources"))
     path = f"{checkpoint_root(spark).rstrip('/')}/filings-{state}"
     if not exists(spark, path):
         finished = scratch_dir(spark, "filings")

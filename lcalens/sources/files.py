@@ -6,6 +6,8 @@ URIs of any Hadoop file system.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,23 +32,17 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     files.rename(system.makeQualified(start), system.makeQualified(end), replace)
 
 
-def file_listing(spark: SparkSession, path: str) -> DataFrame:
-    """``path``, ``length`` and ``modificationTime`` of every file of a table; no content is read."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+def file_listing(spark: SparkSession, *tables: str) -> DataFrame:
+    """``path``, ``length`` and ``modificationTime`` of every file of some tables; no content is read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(tables))
     return files.select("path", "length", "modificationTime")
 
 
-def state_of(spark: SparkSession, paths: list[str]) -> str:
+def state_of(spark: SparkSession, *tables: str) -> str:
     """A short name for the present state of some tables, which changes with any of their files."""
-    parts = []
-    for path in paths:
-        files = file_listing(spark, path).select(F.xxhash64("path", "length", "modificationTime").cast("decimal(20,0)").alias("h"))
-        parts.append(files.agg(F.count("*").alias("files"), F.sum("h").alias("sum")))
-    whole = parts[0]
-    for part in parts[1:]:
-        whole = whole.union(part)
-    rows = whole.agg(F.sha2(F.to_json(F.sort_array(F.collect_list(F.struct("files", "sum")))), 256)).first()
-    return rows[0][:16]
+    file = F.xxhash64("path", "length", "modificationTime").cast("decimal(20,0)")
+    count, total = file_listing(spark, *tables).agg(F.count("*"), F.sum(file)).first()
+    return hashlib.sha256(f"{count} {total}".encode()).hexdigest()[:16]
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
