@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 # Places, from a seed's first word, that a mask compares. Whichever quarter of the words of a passage
 # of ``LEAST_WORDS`` to 20 words is replaced, one of these masks fits between the replaced ones.
 MASKS = ((0, 1, 2, 3, 4), (0, 1, 2, 4, 5), (0, 2, 3, 4, 5), (0, 1, 2, 6, 7), (0, 1, 3, 7, 8))
-# Shorter items can't be told from chance.
+# Shorter items match only as a whole: one mask then takes all of their words.
 LEAST_WORDS = 9
 # Longs in the bit table: 1 MB.
 TABLE_LONGS = 1 << 17
@@ -29,15 +29,19 @@ def text_words(text: Column) -> Column:
     return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
-def _seeds(words: DataFrame) -> DataFrame:
+def _mask_name(mask: tuple[int, ...]) -> int:
+    return sum(1 << place for place in mask)
+
+
+def _seeds(words: DataFrame, masks: tuple[tuple[int, ...], ...] = MASKS) -> DataFrame:
     """``words`` rows with every position (``pos``) and seed hash (``seed``), one row per mask that fits there."""
-    span = min(max(m) for m in MASKS) + 1
+    span = min(max(m) for m in masks) + 1
     starts = F.when(F.size("words") >= span, F.sequence(F.lit(0), F.size("words") - span))
     # The outer form keeps the optimizer from testing the list of starts before, which would split every text twice.
     placed = words.withColumn("pos", F.explode_outer(starts)).filter("pos is not null")
     seeds = [
-        F.when(F.col("pos") + max(mask) < F.size("words"), F.xxhash64(F.lit(i), *[F.get("words", F.col("pos") + o) for o in mask]))
-        for i, mask in enumerate(MASKS)
+        F.when(F.col("pos") + max(mask) < F.size("words"), F.xxhash64(F.lit(_mask_name(mask)), *[F.get("words", F.col("pos") + o) for o in mask]))
+        for mask in masks
     ]
     seeded = placed.select(*[c for c in placed.columns if c != "words"], F.explode(F.array(*seeds)).alias("seed"))
     return seeded.filter("seed is not null")
@@ -61,27 +65,37 @@ def _bit(seed: str) -> Column:
 
 def contaminated_documents(
     docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-    item_col: str = "item_id", item_text_col: str = "text", window: int = 20, least: float = 0.75,
+    item_col: str = "item_id", item_text_col: str = "text", window: int = 20, least: float = 0.75, shortest: int = 1,
 ) -> DataFrame:
     """``id_col``, ``item_col`` and ``matching`` for each document that holds a passage of an item.
 
     A passage is a run of ``window`` words of the item, or the whole item if
     it is shorter, of which at least the share ``least`` stands in the document
     in the same places; ``matching`` is the highest such share. Case and
-    punctuation are ignored. Items of fewer than nine words are too short to
-    tell from chance and match nothing, as do null and empty texts. With the
-    default ``window`` and ``least``, no such passage is missed.
+    punctuation are ignored. Of items of fewer than nine words, all words must
+    stand in the document in a row. Items of fewer than ``shortest`` words match
+    nothing, as do null and empty texts. With the default ``window`` and
+    ``least``, no such passage is missed.
     """
     texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).withColumn("key", F.xxhash64("doc", "text"))
     items = benchmark.select(F.col(item_col).alias("item"), text_words(F.col(item_text_col)).alias("item_words"))
-    long_enough = items.filter(F.size("item_words") >= LEAST_WORDS)
-    item_seeds = _seeds(long_enough.select("item", F.size("item_words").alias("length"), F.col("item_words").alias("words")))
-
-    positions = _seeds(texts.select("key", text_words(F.col("text")).alias("words")))
+    items = items.filter(F.size("item_words") >= shortest)
+    sized = items.select("item", F.size("item_words").alias("length"), F.col("item_words").alias("words"))
+    # At most eight lengths; documents are only searched for those that occur.
+    short = [r["length"] for r in sized.filter(F.col("length").between(1, LEAST_WORDS - 1)).select("length").distinct().collect()]
+    item_seeds = _seeds(sized.filter(F.col("length") >= LEAST_WORDS))
+    for length in short:
+        item_seeds = item_seeds.union(_seeds(sized.filter(F.col("length") == length), (tuple(range(length)),)))
+
+    masks = tuple(dict.fromkeys([*MASKS, *[tuple(range(length)) for length in short]]))
+    positions = _seeds(texts.select("key", text_words(F.col("text")).alias("words")), masks)
     hits = positions.filter(F.get(_bit_table(item_seeds).scalar(), _slot("seed").cast("int")).bitwiseAND(_bit("seed")) != 0)
     overlaps = (
         hits.join(item_seeds.withColumnRenamed("pos", "item_pos"), "seed")
-        .groupBy("key").agg(F.collect_set(F.struct("item", "length", (F.col("pos") - F.col("item_pos")).alias("start"))).alias("overlaps"))
+        .select("key", "item", "length", (F.col("pos") - F.col("item_pos")).alias("start"))
+        # A short item may stand in a document very often; its first place is enough.
+        .groupBy("key", "item", "length", F.when(F.col("length") >= LEAST_WORDS, F.col("start")).alias("each")).agg(F.min("start").alias("start"))
+        .groupBy("key").agg(F.collect_list(F.struct("item", "length", "start")).alias("overlaps"))
     )
     # The part of the document under the item; places before its first word stay empty.
     start, length = F.col("overlap.start"), F.col("overlap.length")
