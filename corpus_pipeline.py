@@ -40,10 +40,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no passage of a benchmark item."""
+    """Documents that hold no passage of a benchmark item. Answers of fewer than four words, such as "yes", are no evidence."""
     # A struct is never null itself, so documents without an id are matched too.
     keyed = docs.select(*COLUMNS, F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key"))
-    found = contaminated_documents(keyed, spark.read.parquet(table_path(sf_dir, "benchmark")), id_col="key")
+    found = contaminated_documents(keyed, spark.read.parquet(table_path(sf_dir, "benchmark")), id_col="key", shortest=4)
     return keyed.join(found.select("key").distinct(), "key", "left_anti").select(*COLUMNS)
 
 
