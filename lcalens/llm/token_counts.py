@@ -105,13 +105,14 @@ def _stored_counts(cache: DataFrame, version: str) -> DataFrame:
 def count_tokens(
     docs: DataFrame, vocabulary: Vocabulary, cache_dir: str, text_col: str = "text", normalise: Callable[[Column], Column] | None = None
 ) -> DataFrame:
-    """``docs`` with the long ``n_tokens``, replacing a column of that name; a null text counts as empty.
-
-    Texts are encoded whole, without tokens added at their ends. What the
-    tokenizer does with the names of special tokens inside a text is left to
-    its library. ``cache_dir`` is a folder that all executors share; it is made
-    if missing, and jobs may use it at the same time. ``normalise`` may map
-    texts that have equal tokens to one content, so that they share a count.
+    """The columns of ``docs`` but for the text, and the long ``n_tokens``, replacing a column of that name.
+
+    A null text counts as empty. Texts are encoded whole, without tokens added
+    at their ends. What the tokenizer does with the names of special tokens
+    inside a text is left to its library. ``cache_dir`` is a folder that all
+    executors share; it is made if missing, and jobs may use it at the same
+    time. ``normalise`` may map texts that have equal tokens to one content, so
+    that they share a count.
     """
     spark, version = docs.sparkSession, vocabulary.version
     spark.createDataFrame([], CACHE_SCHEMA).write.mode("ignore").parquet(cache_dir)
@@ -120,14 +121,13 @@ def count_tokens(
     text = F.coalesce(F.col(text_col), F.lit(""))
     content = normalise(text) if normalise else text
     digest = F.unhex(F.sha2(content, 256))
-    # Digests alone are joined to the cache. What it lacks is written, so that few new contents are looked up without moving texts.
-    missing = written(
-        docs.select(digest.alias("content")).distinct().join(_stored_counts(cache, version), "content", "left_anti"), "new-contents"
-    )
+    # From here on, only new contents are read again. Tables are written where their size should decide how they are joined.
+    keyed = written(docs.withColumn("_content", digest).drop(text_col, "n_tokens"), "content-digests")
+    contents = keyed.select(F.col("_content").alias("content")).distinct()
+    missing = written(contents.join(_stored_counts(cache, version), "content", "left_anti"), "new-contents")
     new = docs.select(digest.alias("content"), content.alias("text")).dropDuplicates(["content"]).join(missing, "content", "left_semi")
     _encode(new, vocabulary).select("content", F.lit(version).alias("tokenizer"), "n_tokens").write.mode("append").parquet(cache_dir)
 
-    # Only the counts of these documents, written: a content with very many copies can then be split over tasks.
-    keyed = docs.drop("n_tokens").withColumn("_content", digest)
-    now = _stored_counts(spark.read.schema(CACHE_SCHEMA).parquet(cache_dir), version).withColumnRenamed("content", "_content")
-    return keyed.join(now, "_content").drop("_content")
+    # With plain tables on both sides, a content that has very many copies is split over tasks.
+    counts = _stored_counts(spark.read.schema(CACHE_SCHEMA).parquet(cache_dir), version).join(contents, "content", "left_semi")
+    return keyed.join(written(counts.withColumnRenamed("content", "_content"), "content-counts"), "_content").drop("_content")

@@ -41,7 +41,7 @@ def plain_counts(name: str) -> dict:
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"])
 def test_counts_are_those_of_the_library(docs, scratch, name):
     found = count_tokens(docs, read_vocabulary(vocabulary_path(name)), f"{scratch}/cache", normalise=one_space if "word" in name else None)
-    assert found.columns == [*docs.columns, "n_tokens"]
+    assert found.columns == ["doc_id", "content", "tokenizer", "n_tokens"]
     assert {r["doc_id"]: r["n_tokens"] for r in found.collect()} == plain_counts(name)
 
 
