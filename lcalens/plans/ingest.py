@@ -27,7 +27,7 @@ from lcalens.operators.enrich import enrich, ensure_derived, to_clean
 from lcalens.operators.ordering import number_rows
 from lcalens.plans.audit import quarantine_of
 from lcalens.runtime import checkpoint_root, scratch_dir, table_path
-from lcalens.schema import ENRICHED_SCHEMA, TARGET_FIELDS
+from lcalens.schema import ENRICHED_SCHEMA, EXTRA_RAW_FIELDS, TARGET_FIELDS
 from lcalens.sources.clean_store import (
     load_filings, read_clean_parquet, write_clean_csv, write_clean_parquet,
 )
@@ -187,6 +187,12 @@ def workbook_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return read_clean_parquet(spark, result.parquet_path)
 
 
+def workbook_sheet_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first sheet of every published workbook as text rows: file name, sheet row and the filing fields."""
+    files = spark.read.parquet(table_path(tables_dir, "workbook_files")).select("file_name", "content")
+    return decode_workbooks(files.repartition("file_name"), [*TARGET_FIELDS, *EXTRA_RAW_FIELDS])
+
+
 def filing_calendar_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Primary date, calendar and fiscal years, month key, fiscal quarter and labels."""
     c = enriched_filings(spark, tables_dir)

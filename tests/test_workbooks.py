@@ -4,7 +4,9 @@ import datetime as dt
 import io
 import zipfile
 
-from lcalens.plans.ingest import clean_workbook_filings
+from pyspark.sql import functions as F
+
+from lcalens.plans.ingest import clean_workbook_filings, workbook_sheet_decode
 from lcalens.sources.workbooks import MOST_SHEET_ROWS, decode_workbooks, tag_workbook_rows
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -75,3 +77,12 @@ def test_rows_of_all_files_have_ids_of_their_own(spark):
     rows = tag_workbook_rows(decoded, sources).orderBy("row_id").collect()
     assert len({r.row_id for r in rows}) == 5
     assert [r.source_tag for r in rows] == ["new.xlsx", "new.xlsx", "A", "B", "B"]
+
+
+def test_published_workbooks_decode_to_rows_below_their_headers(spark, sf0001):
+    rows = workbook_sheet_decode(spark, sf0001)
+    files = spark.read.parquet(f"{sf0001}/workbook_files.parquet")
+    found = {r.file_name: r for r in rows.groupBy("file_name").agg(
+        F.min("sheet_row").alias("first"), F.max("sheet_row").alias("last"), F.count("*").alias("n"), F.count("case_number").alias("cases")).collect()}
+    assert set(found) <= {r.file_name for r in files.select("file_name").collect()} and len(found) > 0
+    assert all(r.first == 2 and r.last == r.n + 1 and r.cases > 0.8 * r.n for r in found.values())
