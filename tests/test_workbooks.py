@@ -85,4 +85,5 @@ def test_published_workbooks_decode_to_rows_below_their_headers(spark, sf0001):
     found = {r.file_name: r for r in rows.groupBy("file_name").agg(
         F.min("sheet_row").alias("first"), F.max("sheet_row").alias("last"), F.count("*").alias("n"), F.count("case_number").alias("cases")).collect()}
     assert set(found) <= {r.file_name for r in files.select("file_name").collect()} and len(found) > 0
-    assert all(r.first == 2 and r.last == r.n + 1 and r.cases > 0.8 * r.n for r in found.values())
+    assert all(r.first == 2 and r.last == r.n + 1 for r in found.values())
+    assert sum(r.cases for r in found.values()) > 0.9 * sum(r.n for r in found.values())
