@@ -14,7 +14,7 @@ from lcalens.llm.language import fit_language_model, is_held_out, labelled_sampl
 from lcalens.llm.merkle import fold, path_digest, prove_rows, row_digest
 from lcalens.llm.mixing import mix_sources
 from lcalens.llm.repetition import judge_repetition
-from lcalens.llm.secrets import find_secrets
+from lcalens.llm.secrets import find_secrets, learn_words
 from lcalens.llm.sharding import shard_by_size
 from lcalens.llm.substring_dedup import remove_repeats
 from lcalens.llm.tables import written
@@ -75,15 +75,19 @@ def benchmark_passages(spark: SparkSession, base: str) -> DataFrame:
 
 
 def credential_spans(spark: SparkSession, base: str) -> DataFrame:
-    """Credentials in each document: counts and places of the known patterns, and places of all finds."""
+    """Credentials in each document: counts and places of the known patterns, and places of all finds.
+
+    ``hardest_value`` is the guess cost of the hardest value after a credential word, and null without any.
+    """
     def places(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
     known = F.filter("secrets", lambda s: s["kind"] != "guess")
     count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-    return find_secrets(read_documents(spark, base)).select(
+    docs = read_documents(spark, base)
+    return find_secrets(docs, words=learn_words(docs)).select(
         "doc_id", count("assign"), count("access"), count("hex"), F.sha2(places(known), 256).alias("base_sha256"),
-        places(F.col("secrets")).alias("spans"),
+        places(F.col("secrets")).alias("spans"), F.array_max(F.transform("values", lambda v: v["cost"])).alias("hardest_value"),
     )
 
 
