@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lcalens.llm.tables import written
+
 VALUE = r"[A-Za-z0-9+/_.=-]"
 ASSIGNMENT = re.compile(
     rf"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?({VALUE}+)""", re.ASCII
@@ -58,11 +60,21 @@ def learn_words(docs: DataFrame, text_col: str = "text", most: int = 20_000) ->
     """Cost of each word: the logarithm of its place when common passwords, then the corpus's ``most`` frequent words are tried.
 
     Words are runs of 3 to 20 letters a-z in any document. Those that occur
-    once are no words that anyone would try.
+    once are no words that anyone would try. Of words that are equally
+    frequent, all are taken or none, so there may be fewer than ``most``.
     """
     words = docs.select(F.explode(F.split(F.lower(text_col), "[^a-z]+")).alias("word"))
     counts = words.where(F.length("word").between(3, LONGEST_WORD)).groupBy("word").count().where("count > 1")
-    ranked = dict.fromkeys([*COMMON_WORDS, *[r["word"] for r in counts.orderBy(F.desc("count"), "word").limit(most).collect()]])
+    counts = written(counts, "word-counts")
+    # How many words have each count tells where to stop, so that no more than the words wanted reach the driver.
+    least, taken = None, 0
+    for count, equal in sorted(map(tuple, counts.groupBy("count").agg(F.count("*").alias("equal")).collect()), reverse=True):
+        taken += equal
+        if taken > most:
+            break
+        least = count
+    frequent = counts.where(F.col("count") >= least).collect() if least else []
+    ranked = dict.fromkeys([*COMMON_WORDS, *[r["word"] for r in sorted(frequent, key=lambda r: (-r["count"], r["word"]))]])
     return {w: log10(i + 2) for i, w in enumerate(ranked)}
 
 
