@@ -61,6 +61,11 @@ def latest_versions(rows: DataFrame, strict: bool = False) -> DataFrame:
     )
 
 
+def with_rank(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` with a value that orders the versions of a case; the one with the greatest represents it."""
+    return _prepare(rows, strict=False).withColumn(name, _rank_key(strict=False)).drop("_recency")
+
+
 def version_summary(rows: DataFrame, strict: bool = False) -> DataFrame:
     """One row per case: ``case_number``, winner ``row_id`` and ``source_tag``, ``versions``."""
     key = _rank_key(strict)

@@ -1,58 +1,66 @@
 """Incremental ingest of quarterly files as they are released.
 
-Raw rows arrive as a Structured Streaming source (one quarterly file per
-micro-batch). Each batch is merged into a versioned case store:
-
-* the file's audit row and its unparseable cells are written first;
-* its rows are conformed and merged with the previous winners by the same
-  ranking as the batch ingest, and the new winners are written as a new
-  version of the store;
-* the change set (cases inserted, and cases whose winning row changed) is
-  turned into count deltas that update the monthly trend and the yearly
-  figures, so those tables are revised without rescanning the store;
+Releases arrive as a Structured Streaming source: one small row per quarterly
+file, which names the folder of its raw rows. Each micro-batch merges one file
+into a case store:
+
+* the file's unparseable cells and its audit row are written first;
+* its rows are ranked with the stored versions of the same cases by the rule
+  of the batch ingest, and only cases that the file adds or changes are
+  written, each with the key figures of the version that it replaces;
+* these changes are turned into count changes for the monthly trend and the
+  yearly figures;
 * a one-row commit record is written last.
 
+The current table is the last full copy and the changes since. When those
+changes reach half of the stored cases, they are folded into a new full copy,
+so the work of writing stays in proportion to the rows that arrive.
+
 Every write of batch ``b`` goes to a folder keyed by ``b`` and is
 overwritten when Spark re-runs that batch after a failure, and each batch
-reads the state of the last committed batch before it, so a restart
-resumes after the last finished file without losing or doubling rows.
-Replaying a file changes nothing: its rows either already won or lose
-again. The winner rule is a total order, so the final store does not depend
-on the order files arrive in and equals the batch ingest.
+reads what the last committed batch before it names, so a restart resumes
+after the last finished file without losing or doubling rows. A file that
+arrives again changes nothing: its rows either already won or lose again. The
+winner rule is a total order, so the result does not depend on the order in
+which files arrive and equals the batch ingest.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from lcalens.functions import calendar as cal
+from lcalens.functions.parsing import null_tokens_to_null
 from lcalens.functions.text import norm_text
 from lcalens.functions.wages import annualize_wage
 from lcalens.operators.conform import conform_rows, load_order_table
-from lcalens.operators.dedup import latest_versions
+from lcalens.operators.dedup import latest_versions, with_rank
 from lcalens.operators.enrich import to_clean
 from lcalens.operators.stats import medians_of_counts
 from lcalens.plans.audit import file_counts_of, quarantine_of
-from lcalens.schema import PRIMARY_DATE_ORDER, TARGET_FIELDS
-
-
+from lcalens.schema import EXTRA_RAW_FIELDS, PRIMARY_DATE_ORDER, RAW_SCHEMA, TARGET_FIELDS
 
-_COMMIT_SCHEMA = "batch_id long, sources array<string>, incoming long, inserted long, replaced long, cases long"
+RELEASE_SCHEMA = "path string"
+_ROWS_SCHEMA = T.StructType([T.StructField(f.name, f.dataType) for f in RAW_SCHEMA.fields])
+# ``full`` is the batch of the last full copy, ``since`` the batches whose changes apply to it, ``pending`` their rows.
+_COMMIT_SCHEMA = (
+    "batch_id long, sources array<string>, incoming long, inserted long, replaced long, cases long, "
+    "full long, since array<long>, pending long"
+)
 
 
 class CaseStore:
-    """A folder holding the versioned case store and the tables kept current beside it."""
+    """A folder holding the case store and the tables kept current beside it."""
 
     def __init__(self, spark: SparkSession, root: str, sources: DataFrame):
         self.spark = spark
         self.root = root.rstrip("/")
         self.sources = sources
-        self._order = None
-        # Last batch committed by this process; after a restart it is read back from storage.
-        self._committed: int | None = None
+        self._order = load_order_table(sources)
 
     # ---- layout ----------------------------------------------------------------
 
@@ -60,42 +68,55 @@ class CaseStore:
         base = f"{self.root}/{table}"
         return base if batch_id is None else f"{base}/batch={batch_id:08d}"
 
-    def _read(self, table: str, batch_id: int) -> DataFrame:
-        return self.spark.read.parquet(self._path(table, batch_id))
-
     def commits(self) -> DataFrame:
-        """One row per committed batch: tags, incoming rows, inserted and replaced cases, store rows."""
+        """One row per committed batch: tags, incoming rows, inserted and replaced cases, stored cases."""
         try:
-            return self.spark.read.parquet(self._path("commits"))
+            return self.spark.read.schema(_COMMIT_SCHEMA).parquet(self._path("commits"))
         except AnalysisException as err:
             # No batch has committed yet.
-            if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            if "PATH_NOT_FOUND" in str(err):
                 return self.spark.createDataFrame([], _COMMIT_SCHEMA)
             raise
 
-    def last_batch(self, before: int | None = None) -> int | None:
-        """Id of the last committed batch (optionally strictly before ``before``)."""
-        c = self.commits()
-        if before is not None:
-            c = c.where(F.col("batch_id") < before)
-        row = c.agg(F.max("batch_id")).first()
-        return None if row is None or row[0] is None else int(row[0])
+    def last_commit(self, before: int | None = None) -> Row | None:
+        """The record of the last committed batch (optionally strictly before ``before``)."""
+        found = self.commits() if before is None else self.commits().where(F.col("batch_id") < before)
+        return found.orderBy(F.col("batch_id").desc()).first()
+
+    def _current(self) -> Row:
+        commit = self.last_commit()
+        if commit is None:
+            raise RuntimeError(f"no committed batch in {self.root}")
+        return commit
+
+    def _parts(self, full_table: str, change_table: str, commit: Row) -> DataFrame:
+        """Rows of the full copy and of all changes since."""
+        paths = [self._path(change_table, b) for b in commit.since]
+        changes = self.spark.read.parquet(*paths) if paths else None
+        if commit.full is None:
+            return changes
+        full = self.spark.read.parquet(self._path(full_table, commit.full))
+        return full if changes is None else full.unionByName(changes.select(*full.columns))
 
     # ---- reading the current tables ------------------------------------------
 
+    def _state(self, commit: Row) -> DataFrame:
+        return latest_versions(self._parts("cases", "changes", commit)).drop("replaced")
+
+    def _totals(self, commit: Row) -> DataFrame:
+        parts = self._parts("totals", "count_changes", commit)
+        return parts.groupBy(*[c for c in parts.columns if c != "n"]).agg(F.sum("n").alias("n")).where("n != 0")
+
     def state(self) -> DataFrame:
         """Current winning raw rows (conformed), one per case."""
-        b = self.last_batch()
-        if b is None:
-            raise RuntimeError(f"no committed batch in {self.root}")
-        return self._read("state", b)
+        return self._state(self._current())
 
     def clean(self) -> DataFrame:
         """The current clean table, with the columns of the batch ingest."""
         return to_clean(self.state())
 
     def _counts(self, kind: str) -> DataFrame:
-        return self._read("counts", self.last_batch()).where((F.col("kind") == kind) & (F.col("n") > 0))
+        return self._totals(self._current()).where(F.col("kind") == kind)
 
     def monthly_trend(self) -> DataFrame:
         return (
@@ -137,119 +158,108 @@ class CaseStore:
 
     # ---- merging one batch -----------------------------------------------------
 
-    def apply(self, raw_batch: DataFrame, batch_id: int) -> None:
-        """Merge one micro-batch of raw rows into the store (idempotent per ``batch_id``)."""
-        spark = self.spark
-        if self._order is None:
-            self._order = load_order_table(self.sources)
-        raw = raw_batch.select("row_id", "source_tag", *TARGET_FIELDS, "secondary_entity", "agent_firm_name")
-        arrived = Observation(f"arrived_{batch_id}")
-        raw.observe(arrived, F.count(F.lit(1)).alias("incoming"),
-                    F.array_sort(F.collect_set("source_tag")).alias("sources")
-                    ).write.mode("overwrite").parquet(self._path("incoming", batch_id))
-        raw = spark.read.parquet(self._path("incoming", batch_id))
-
-        # 1. audit and quarantine of the file, before it is merged
+    def apply_release(self, releases: DataFrame, batch_id: int) -> None:
+        """Merge the files that a micro-batch of releases names."""
+        paths = [r.path for r in releases.select("path").distinct().collect()]
+        self.apply(self.spark.read.schema(_ROWS_SCHEMA).parquet(*paths), batch_id)
+
+    def apply(self, raw: DataFrame, batch_id: int) -> None:
+        """Merge raw rows into the store; ``raw`` is read several times. Running a batch again gives the same store."""
+        raw = raw.select("row_id", "source_tag", *TARGET_FIELDS, *EXTRA_RAW_FIELDS)
+
+        # 1. quarantine and audit of the file, before it is merged
+        quarantine_of(raw).write.mode("overwrite").parquet(self._path("quarantine", batch_id))
         file_counts_of(raw).withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
             self._path("audit", batch_id))
-        quarantine_of(raw).write.mode("overwrite").parquet(self._path("quarantine", batch_id))
 
-        # 2. merge with the previous winners
-        if self._committed is not None and self._committed < batch_id:
-            prev_id = self._committed
-        else:
-            prev_id = self.last_batch(before=batch_id)
-        incoming = conform_rows(raw.select("row_id", "source_tag", *TARGET_FIELDS), self.sources, self._order)
-        prev = self._read("state", prev_id) if prev_id is not None else spark.createDataFrame([], incoming.schema)
-        merged_obs = Observation(f"merged_{batch_id}")
-        merged = latest_versions(prev.unionByName(incoming)).observe(merged_obs, F.count(F.lit(1)).alias("cases"))
-        merged.write.mode("overwrite").parquet(self._path("state", batch_id))
-        new = self._read("state", batch_id)
-
-        # 3. change set, turned into count deltas in the same job
-        old_e, new_e = _enriched_keys(prev, "o_"), _enriched_keys(new, "n_")
-        joined = old_e.join(new_e, old_e["o_case_number"].eqNullSafe(new_e["n_case_number"]), "full_outer")
-        changed_obs = Observation(f"changed_{batch_id}")
-        changed = joined.where(~F.col("o_row_id").eqNullSafe(F.col("n_row_id"))).observe(
-            changed_obs,
-            F.count(F.when(F.col("o_row_id").isNull(), F.lit(1))).alias("inserted"),
-            F.count(F.when(F.col("o_row_id").isNotNull() & F.col("n_row_id").isNotNull(), F.lit(1))).alias("replaced"),
+        # 2. cases that the file adds or changes
+        before = self.last_commit(before=batch_id)
+        self._changes(raw, before).write.mode("overwrite").parquet(self._path("changes", batch_id))
+        changes = self.spark.read.parquet(self._path("changes", batch_id))
+        _count_changes(changes).write.mode("overwrite").parquet(self._path("count_changes", batch_id))
+
+        # 3. a new full copy, once the changes since the last one are half of the store
+        arrived = self.spark.read.parquet(self._path("audit", batch_id)).select("source_tag", "rows").collect()
+        inserted, replaced = changes.agg(F.count_if(F.col("replaced").isNull()), F.count("replaced")).first()
+        commit = Row(
+            batch_id=batch_id, sources=sorted(a.source_tag for a in arrived if a.source_tag is not None),
+            incoming=sum(a.rows for a in arrived), inserted=inserted, replaced=replaced,
+            cases=inserted + (before.cases if before else 0), full=before.full if before else None,
+            since=[*(before.since if before else []), batch_id], pending=inserted + replaced + (before.pending if before else 0),
         )
-        delta = _deltas(changed)
-        if prev_id is not None:
-            delta = self._read("counts", prev_id).unionByName(delta)
-        keys = [c for c in delta.columns if c != "n"]
-        updated = delta.groupBy(*keys).agg(F.sum("n").alias("n")).where(F.col("n") != 0)
-        updated.write.mode("overwrite").parquet(self._path("counts", batch_id))
+        if before is not None and 2 * commit.pending >= commit.cases:
+            self._state(commit).write.mode("overwrite").parquet(self._path("cases", batch_id))
+            self._totals(commit).write.mode("overwrite").parquet(self._path("totals", batch_id))
+            commit = Row(**{**commit.asDict(), "full": batch_id, "since": [], "pending": 0})
 
         # 4. commit record, written last
-        a, m, c = arrived.get, merged_obs.get, changed_obs.get
-        record = (int(batch_id), list(a["sources"] or []), int(a["incoming"]), int(c["inserted"]),
-                  int(c["replaced"]), int(m["cases"]))
-        spark.createDataFrame([record], _COMMIT_SCHEMA).write.mode("overwrite").parquet(self._path("commits", batch_id))
-        self._committed = batch_id
-
-
-def _enriched_keys(state: DataFrame, prefix: str) -> DataFrame:
-    """Case number, winning row id and the derived keys the count tables need, names prefixed."""
-    pd = cal.primary_date(*PRIMARY_DATE_ORDER)
-    cols = {
-        "case_number": F.col("case_number"),
-        "row_id": F.col("row_id"),
-        "received_month": cal.month_key(pd),
-        "received_year": cal.calendar_year(pd),
-        "fiscal_year": cal.fiscal_year(pd),
-        "employer_name_norm": norm_text("employer_name"),
-        "wage_annual_from": annualize_wage("wage_rate_of_pay_from", "wage_unit_of_pay"),
-    }
-    return state.select(*[c.alias(prefix + name) for name, c in cols.items()])
-
-
-def _year_pairs(side: str) -> F.Column:
-    return F.array(
-        F.struct(F.lit("calendar").alias("mode"), F.col(f"{side}_received_year").alias("year")),
-        F.struct(F.lit("fiscal").alias("mode"), F.col(f"{side}_fiscal_year").alias("year")),
+        self.spark.createDataFrame([commit], _COMMIT_SCHEMA).coalesce(1).write.mode("overwrite").parquet(self._path("commits", batch_id))
+
+    def _changes(self, raw: DataFrame, before: Row | None) -> DataFrame:
+        """The file's winning rows that beat the stored version of their case, with the key figures of that version."""
+        winners = with_rank(latest_versions(conform_rows(raw.drop(*EXTRA_RAW_FIELDS), self.sources, self._order)), "_rank")
+        if before is None:
+            return winners.drop("_rank").withColumn("replaced", F.when(F.lit(False), _key_figures()))
+        stored = self._parts("cases", "changes", before)
+        arriving = raw.select(null_tokens_to_null("case_number").alias("_case")).distinct()
+        stored = stored.join(arriving, stored["case_number"].eqNullSafe(arriving["_case"]), "left_semi")
+        stored = with_rank(latest_versions(stored), "_stored_rank").select(
+            F.col("case_number").alias("_case"), "_stored_rank", _key_figures().alias("replaced"))
+        return (
+            winners.join(stored, winners["case_number"].eqNullSafe(stored["_case"]), "left")
+            .where(F.col("_stored_rank").isNull() | (F.col("_rank") > F.col("_stored_rank")))
+            .drop("_case", "_rank", "_stored_rank")
+        )
+
+
+def _key_figures() -> Column:
+    """What the monthly trend and the yearly figures count of a filing."""
+    date = cal.primary_date(*PRIMARY_DATE_ORDER)
+    return F.struct(
+        cal.month_key(date).alias("month"),
+        cal.calendar_year(date).cast("int").alias("calendar"),
+        cal.fiscal_year(date).cast("int").alias("fiscal"),
+        norm_text("employer_name").alias("employer"),
+        annualize_wage("wage_rate_of_pay_from", "wage_unit_of_pay").alias("wage"),
     )
 
 
-def _deltas(changed: DataFrame) -> DataFrame:
-    """Count deltas of every kind: -1 for a replaced winner's keys, +1 for the new winner's.
+def _count_changes(changes: DataFrame) -> DataFrame:
+    """Count changes of every kind: +1 for the figures of each new version, -1 for those of the one it replaces.
 
-    Rows of all kinds share one schema (kind, received_month, mode, year,
-    employer_name_norm, wage, n) so the counts live in one table.
+    All kinds share the columns kind, received_month, mode, year,
+    employer_name_norm, wage and n, so that one table holds them.
+    """
+    def entry(kind: str, month=None, mode=None, year=None, employer=None, wage=None) -> Column:
+        typed = {
+            "kind": (F.lit(kind), "string"), "received_month": (month, "string"), "mode": (F.lit(mode), "string"),
+            "year": (year, "int"), "employer_name_norm": (employer, "string"), "wage": (wage, "double"),
+        }
+        return F.struct(*[(F.lit(None) if c is None else c).cast(t).alias(name) for name, (c, t) in typed.items()])
+
+    signed = changes.select(F.explode(F.array(
+        F.struct(F.lit(1).cast("long").alias("n"), _key_figures().alias("of")),
+        F.struct(F.lit(-1).cast("long").alias("n"), F.col("replaced").alias("of")),
+    )).alias("side")).select("side.n", "side.of").where("of is not null")
+    entries = [entry("trend", month=F.col("of.month"))]
+    for mode in ("calendar", "fiscal"):
+        year = F.col(f"of.{mode}")
+        entries += [
+            entry("year_filings", mode=mode, year=year),
+            entry("year_employers", mode=mode, year=year, employer=F.col("of.employer")),
+            entry("year_wages", mode=mode, year=year, wage=F.col("of.wage")),
+        ]
+    counted = signed.select("n", F.explode(F.array(*entries)).alias("entry")).select("entry.*", "n").where(
+        "if(kind = 'trend', received_month is not null, year is not null) and (kind != 'year_wages' or wage is not null)")
+    return counted.groupBy(*[c for c in counted.columns if c != "n"]).agg(F.sum("n").alias("n")).where("n != 0")
+
+
+def start_release_stream(releases: DataFrame, store: CaseStore, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Start the stream that merges every released file into ``store``.
+
+    ``releases`` has one row per file, with the ``path`` of the folder that
+    holds its raw rows; read it one row per trigger to merge file by file.
     """
-    parts = []
-    for side, sign in (("o", -1), ("n", 1)):
-        present = changed.where(F.col(f"{side}_row_id").isNotNull())
-        month = F.col(f"{side}_received_month")
-        parts.append(present.where(month.isNotNull()).select(
-            F.lit("trend").alias("kind"), month.alias("received_month"), F.lit(None).cast("string").alias("mode"),
-            F.lit(None).cast("int").alias("year"), F.lit(None).cast("string").alias("employer_name_norm"),
-            F.lit(None).cast("double").alias("wage"), F.lit(sign).cast("long").alias("n")))
-        years = present.select(
-            F.explode(_year_pairs(side)).alias("_y"),
-            F.col(f"{side}_employer_name_norm").alias("employer_name_norm"),
-            F.col(f"{side}_wage_annual_from").alias("wage"),
-        ).select(F.col("_y.mode").alias("mode"), F.col("_y.year").cast("int").alias("year"), "employer_name_norm", "wage")
-        years = years.where(F.col("year").isNotNull())
-        none_s, none_d = F.lit(None).cast("string"), F.lit(None).cast("double")
-        for kind, emp, wage, cond in (
-            ("year_filings", none_s, none_d, F.lit(True)),
-            ("year_employers", F.col("employer_name_norm"), none_d, F.lit(True)),
-            ("year_wages", none_s, F.col("wage"), F.col("wage").isNotNull()),
-        ):
-            parts.append(years.where(cond).select(
-                F.lit(kind).alias("kind"), none_s.alias("received_month"), "mode", "year",
-                emp.alias("employer_name_norm"), wage.alias("wage"), F.lit(sign).cast("long").alias("n")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def start_file_stream(raw_stream: DataFrame, store: CaseStore, checkpoint: str,
-                      available_now: bool = True) -> StreamingQuery:
-    """Start the stream that merges every micro-batch of raw rows into ``store``."""
-    writer = raw_stream.writeStream.foreachBatch(store.apply).option("checkpointLocation", checkpoint)
+    writer = releases.writeStream.foreachBatch(store.apply_release).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
