@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from lcalens.llm.running_totals import total_before
 
 WORD = r"[^\x20\x09-\x0D]+"
-# Key ranges into which each source is cut for its running total.
-RANGES = 4096
+# Ranges per unit of the logarithm of a key. Whatever the weights, no range holds more than 0.04% of the documents of one weight.
+RANGES_PER_E = 1024
+# Bytes of source names up to which every task gets the targets of all sources.
+MOST_NAME_BYTES = 16 << 20
 
 
 def source_targets(
@@ -43,6 +45,11 @@ def source_targets(
     return targets
 
 
+def word_count(text: str) -> Column:
+    """Words of a text; null has none."""
+    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+
+
 def text_quality(text: Column) -> Column:
     """Weight of a document between 0.05 and 1: the share of its characters that are no markup or filler symbols, to the fourth power."""
     plain = F.length(F.regexp_replace(text, r"[#*$%&|<>!]+", "")) / F.greatest(F.length(text), F.lit(1))
@@ -52,32 +59,37 @@ def text_quality(text: Column) -> Column:
 def mix_sources(
     docs: DataFrame, source_col: str = "source", id_col: str = "doc_id", text_col: str = "text",
     weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, most: float = 2.0, seed: int = 17,
+    size: Column | None = None, quality: Column | None = None,
 ) -> DataFrame:
     """``docs`` with ``size``, ``source_size``, ``target`` and ``copies``, replacing columns of those names.
 
-    ``size`` counts the words of a text (null: 0), ``source_size`` and
+    ``size`` counts the words of a text (null: 0) unless it is given, ``source_size`` and
     ``target`` are those of the document's source (see ``source_targets``).
     ``copies`` says how often the mix takes the document: the whole epochs
     that its source needs, and one more if the sampling picks it. The words
-    taken differ from the target by at most half of one document. The draw
+    taken differ from the target by at most half of one document. Documents of
+    higher ``quality`` are more likely to be picked; by default that is
+    ``text_quality``, and values that are null or below 0.05 count as 0.05. The draw
     depends on ``seed``, id and text only, so reruns agree; repeated rows draw
     alike. One row per source is held on the driver.
     """
-    rows = docs.drop("size", "source_size", "target", "copies")
-    rows = rows.withColumn("size", F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long"))
+    quality = text_quality(F.col(text_col)) if quality is None else F.greatest(quality, F.lit(0.05))
+    rows = docs.withColumns({"size": word_count(text_col) if size is None else size, "_quality": quality})
+    rows = rows.drop("source_size", "target", "copies")
     sizes = {r[0]: r[1] for r in rows.groupBy(source_col).agg(F.sum("size")).collect()}
     targets = source_targets(sizes, weights, share, most)
     names = sorted(sizes, key=lambda s: (s is None, s or ""))
-    # One row per source, all of which the driver holds: small enough for every task.
     plan = docs.sparkSession.createDataFrame(
         [(i, s, sizes[s], float(targets[s])) for i, s in enumerate(names)],
         "_source_no int, _source string, source_size long, target double",
     )
+    if sum(len((s or "").encode()) for s in names) <= MOST_NAME_BYTES:
+        plan = F.broadcast(plan)
     draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), id_col, text_col), 11) + 0.5) / float(1 << 53)
     rows = (
-        rows.join(F.broadcast(plan), F.col(source_col).eqNullSafe(F.col("_source"))).drop("_source")
-        .withColumn("_key", -F.log(draw) / text_quality(F.col(text_col)))
-        .withColumn("_range", F.floor((1 - F.exp(-F.col("_key"))) * RANGES).cast("int"))
+        rows.join(plan, F.col(source_col).eqNullSafe(F.col("_source"))).drop("_source")
+        .withColumn("_key", -F.log(draw) / F.col("_quality"))
+        .withColumn("_range", F.floor(F.log(F.greatest("_key", F.lit(1e-20))) * RANGES_PER_E).cast("int"))
     )
     epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     budget = F.col("target") - epochs * F.col("source_size")
@@ -85,5 +97,5 @@ def mix_sources(
     return (
         total_before(rows, "_source_no", ["_key", id_col], "_range", F.col("size"), "_before")
         .withColumn("copies", (epochs + picked.cast("int")).cast("int"))
-        .drop("_source_no", "_key", "_range", "_before")
+        .drop("_source_no", "_key", "_range", "_before", "_quality")
     )

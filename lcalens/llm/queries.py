@@ -12,14 +12,14 @@ from lcalens.llm.html_templates import extract_main_text
 from lcalens.llm.jaccard_join import similar_documents
 from lcalens.llm.language import fit_language_model, is_held_out, labelled_sample, predict_languages
 from lcalens.llm.merkle import fold, path_digest, prove_rows, row_digest
-from lcalens.llm.mixing import mix_sources
+from lcalens.llm.mixing import mix_sources, word_count
 from lcalens.llm.repetition import judge_repetition
 from lcalens.llm.secrets import find_secrets, learn_words
 from lcalens.llm.sharding import shard_by_size
 from lcalens.llm.substring_dedup import remove_repeats
 from lcalens.llm.tables import written
 from lcalens.llm.token_counts import count_tokens, one_space, read_vocabulary
-from lcalens.llm.toxicity import fit_toxicity_chain, labelled_word_sets, predict_toxicity
+from lcalens.llm.toxicity import ToxicityChain, fit_toxicity_chain, labelled_word_sets, predict_toxicity
 from lcalens.llm.whitening import comparable_vectors, finite_vectors, fit_whitening, whiten, whitening_error
 from lcalens.runtime import scratch_dir, table_path
 
@@ -50,9 +50,15 @@ def balanced_shards(spark: SparkSession, base: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, base: str) -> DataFrame:
-    """How many words of each document a mix of all sources takes."""
-    docs = read_documents(spark, base).select("doc_id", "text", "source")
-    return mix_sources(docs).select(
+    """How many words of each document a mix of all sources takes; documents of good quality are more likely to be taken.
+
+    Quality is the probability that a model gives which learns from the labelled documents.
+    """
+    docs = predict_toxicity(read_documents(spark, base).select("doc_id", "text", "source"), quality_chain(spark, base))
+    # The mix reads its rows several times, and of a text needs only its length and what tells it from others.
+    docs = written(docs.select(
+        "doc_id", "source", word_count("text").alias("n_words"), F.xxhash64("text").alias("text"), "quality_probability"), "mix-weights")
+    return mix_sources(docs, size=F.col("n_words"), quality=F.col("quality_probability")).select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies"
     )
 
@@ -106,12 +112,16 @@ def document_languages(spark: SparkSession, base: str) -> DataFrame:
     return predict_languages(rows, model).select("doc_id", "held_out", "lang_pred", "score")
 
 
+def quality_chain(spark: SparkSession, base: str) -> ToxicityChain:
+    """Models of quality and toxicity that learn from at most 8,000 labelled documents."""
+    categories = ["quality", "toxic"]
+    labels = spark.read.parquet(table_path(base, "labels"))
+    return fit_toxicity_chain(labelled_word_sets(read_documents(spark, base), labels, categories, "doc_id", "text", most_rows=8000), categories)
+
+
 def toxic_documents(spark: SparkSession, base: str) -> DataFrame:
     """How likely each document is of good quality, and toxic, by models that learn from the labelled documents."""
-    docs, categories = read_documents(spark, base), ["quality", "toxic"]
-    labels = spark.read.parquet(table_path(base, "labels"))
-    chain = fit_toxicity_chain(labelled_word_sets(docs, labels, categories, "doc_id", "text", most_rows=8000), categories)
-    return predict_toxicity(docs.select("doc_id", "text"), chain).select(
+    return predict_toxicity(read_documents(spark, base).select("doc_id", "text"), quality_chain(spark, base)).select(
         "doc_id", F.col("is_toxic").alias("toxic"), "toxic_probability", "quality_probability"
     )
 
