@@ -34,8 +34,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     keyed = docs.select(*COLUMNS, F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text")).alias("key"))
     groups = similar_documents(keyed, id_col="key").filter("key is not null").select("key", "component_id").distinct()
     members = groups.join(keyed.select("key", "doc_id").distinct(), "key")
-    first = members.groupBy("component_id").agg(F.min(F.struct("doc_id", "key"))["key"].alias("first"))
-    dropped = members.join(first, "component_id").filter("key != first").select("key")
+    # Joined by key, so that the members of a large group are spread over all tasks.
+    first = members.groupBy("component_id").agg(F.min(F.struct("doc_id", "key"))["key"].alias("key"))
+    dropped = members.join(first.select("key"), "key", "left_anti").select("key")
     return keyed.join(dropped, "key", "left_anti").select(*COLUMNS).dropDuplicates(["doc_id", "text"])
 
 
