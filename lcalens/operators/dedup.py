@@ -138,3 +138,28 @@ def revision_history(rows: DataFrame) -> DataFrame:
             "statuses",
         )
     )
+
+
+def release_changes(rows: DataFrame, fields: list[str]) -> DataFrame:
+    """Cases that each file adds or revises when files are loaded one by one, with the fields that change.
+
+    Each file's best version of a case is found first, so a case has at most
+    one row per file when its versions are put in order. A file that only
+    repeats what is known gives no row.
+    """
+    best = F.max(F.struct("_rank", *fields)).alias("_best")
+    per_file = with_rank(rows, "_rank").groupBy("case_number", "source", "load_order").agg(best)
+    files = Window.partitionBy("case_number").orderBy("load_order", "source")
+    shown = per_file.select(
+        "case_number", "source", "load_order",
+        F.max("_best").over(files.rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
+        F.max("_best").over(files.rowsBetween(Window.unboundedPreceding, 0)).alias("_after"),
+    )
+    added = F.col("_before").isNull()
+    changed = F.array_compact(F.array(*[
+        F.when(~added & ~F.col(f"_before.{f}").eqNullSafe(F.col(f"_after.{f}")), F.lit(f)) for f in sorted(fields)
+    ]))
+    return shown.select(
+        F.col("source").alias("source_tag"), "load_order", "case_number",
+        F.when(added, "added").otherwise("revised").alias("change"), changed.alias("changed_fields"),
+    ).where((F.col("change") == "added") | (F.size("changed_fields") > 0))

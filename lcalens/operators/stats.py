@@ -79,3 +79,19 @@ def medians_of_counts(counts: DataFrame, group_cols: list[str], value_col: str,
 
     medians = refined.groupBy(*group_cols).agg(((at("_lower") + at("_upper")) / 2).cast("double").alias(median_name))
     return join_groups(summary, medians, group_cols, "left").select(*group_cols, "rows", "values", median_name, *counted)
+
+
+def counts_below(counts: DataFrame, group_cols: list[str], value_col: str, name: str = "below") -> DataFrame:
+    """``counts`` of ``value_counts`` with the number of the group's rows that have a smaller value.
+
+    Ranges of values are summed first, so that a task puts only the values of
+    one range in order. Values must not be null.
+    """
+    keys = [*group_cols, "_range"]
+    counts = counts.withColumn("_range", value_range(F.col(value_col)))
+    earlier = Window.partitionBy(*group_cols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy(*keys).orderBy(value_col).rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.groupBy(*keys).agg(F.sum("n").alias("_n")).select(*keys, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start"))
+    return join_groups(counts, starts, keys).withColumn(
+        name, F.col("_start") + F.coalesce(F.sum("n").over(inside), F.lit(0))
+    ).drop("_range", "_start")

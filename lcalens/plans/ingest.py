@@ -22,7 +22,7 @@ from lcalens.functions.wages import annualize_wage
 from lcalens.operators.conform import (
     conform_for_ranking, conform_rest, conform_rows, parsed_dates, parsed_numbers, type_ranking_fields,
 )
-from lcalens.operators.dedup import latest_versions, recency, revision_history, superseded, version_summary
+from lcalens.operators.dedup import latest_versions, recency, release_changes, revision_history, superseded, version_summary
 from lcalens.operators.enrich import enrich, ensure_derived, to_clean
 from lcalens.operators.ordering import number_rows
 from lcalens.plans.audit import quarantine_of
@@ -171,6 +171,13 @@ def case_revision_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revision_history(typed_rows(spark, tables_dir))
 
 
+def release_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each quarterly file of the load list changed in the clean table: cases added or revised, and in which fields."""
+    sources = read_sources(spark, tables_dir)
+    listed = read_disclosures(spark, tables_dir).join(sources, "source_tag", "left_semi")
+    return release_changes(conform_rows(listed, sources), [f for f in TARGET_FIELDS if f != "case_number"])
+
+
 def lca_clean_filings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the batch ingest, store both copies, and return the stored clean table.
 

@@ -138,6 +138,24 @@ SELECT r.case_number, count(*) AS versions, count(DISTINCT r.source) AS files,
 FROM ranked r JOIN winners w ON r.case_number IS NOT DISTINCT FROM w.case_number
 GROUP BY r.case_number HAVING count(*) >= 2"""
 
+_CHANGED = ", ".join(f"CASE WHEN a.{f} IS DISTINCT FROM b.{f} THEN '{f}' END" for f in sorted(TARGET_FIELDS) if f != "case_number")
+
+# The whole table after every file, compared with that after the file before.
+RELEASE_CHANGE_LOG_SQL = f"""WITH {TYPED_ROWS_CTE},
+numbered AS (SELECT *, dense_rank() OVER (ORDER BY load_order, source) AS file_no FROM typed),
+files AS (SELECT DISTINCT file_no, source AS tag, load_order AS place FROM numbered),
+state AS (
+  SELECT f.file_no AS upto, f.tag, f.place, n.* FROM files f JOIN numbered n ON n.file_no <= f.file_no
+  QUALIFY row_number() OVER (PARTITION BY f.file_no, case_number ORDER BY (coalesce(decision_date, received_date) IS NULL) DESC,
+    coalesce(decision_date, received_date) DESC, load_order DESC, row_id DESC) = 1
+),
+compared AS (
+  SELECT a.tag AS source_tag, a.place AS load_order, a.case_number, CASE WHEN b.upto IS NULL THEN 'added' ELSE 'revised' END AS change,
+    CASE WHEN b.upto IS NULL THEN [] ELSE list_filter([{_CHANGED}], lambda x: x IS NOT NULL) END AS changed_fields
+  FROM state a LEFT JOIN state b ON b.upto = a.upto - 1 AND a.case_number IS NOT DISTINCT FROM b.case_number
+)
+SELECT * FROM compared WHERE change = 'added' OR len(changed_fields) > 0"""
+
 CLEAN_FILINGS_SQL = FILINGS_CTES + "SELECT * FROM clean"
 
 FILING_CALENDAR_FIELDS_SQL = FILINGS_CTES + """

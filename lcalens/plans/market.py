@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from lcalens.functions.text import state_code
 from lcalens.operators.components import component_roots
 from lcalens.operators.conform import typed_fields
-from lcalens.operators.stats import grouped_medians
+from lcalens.operators.stats import counts_below, grouped_medians, medians_of_counts, value_counts
 from lcalens.plans.ingest import enriched_filings
+from lcalens.runtime import stored
 from lcalens.sources.tables import read_disclosures
 
 # Industry sectors that span several two-digit codes.
@@ -24,6 +25,10 @@ def _workers():
     return F.sum(F.coalesce(F.col("total_worker_positions"), F.lit(0.0))).alias("workers")
 
 
+def _certified():
+    return F.lower(F.trim("case_status")) == "certified"
+
+
 def employer_entities_of(e: DataFrame) -> DataFrame:
     """One row per normalized employer name, with the employer that it belongs to.
 
@@ -80,7 +85,7 @@ def workers_in_place_by_month_of(e: DataFrame) -> DataFrame:
     """
     begin, end = F.to_date("begin_date"), F.to_date("end_date")
     month = F.trunc(begin, "month")
-    rows = e.where(F.lower(F.trim("case_status")) == "certified").select(
+    rows = e.where(_certified()).select(
         state_code("worksite_state").alias("state"), F.coalesce("total_worker_positions", F.lit(0.0)).alias("workers"),
         F.when(month == begin, month).otherwise(F.add_months(month, 1)).alias("first"), F.add_months(F.trunc(end, "month"), 1).alias("after"),
     ).where(F.col("state").isNotNull() & (F.col("first") < F.col("after")))
@@ -121,6 +126,56 @@ def decision_times_of(raw: DataFrame) -> DataFrame:
         "month", F.col("rows").alias("cases"), F.col("values").alias("decided"), "median_days", "p90_days")
 
 
+def wage_against_peers_of(e: DataFrame) -> DataFrame:
+    """Where each filing's annual wage stands among filings for the same occupation, worksite state and fiscal year.
+
+    An occupation is the first six digits of its code, however it is written.
+    ``share_below`` is the share of these peers, the filing included, that
+    offer less. Filings that lack one of the four values are left out.
+    """
+    digits = F.regexp_replace("soc_code", "[^0-9]", "")
+    group = ["fiscal_year", "occupation", "state"]
+    offers = e.select(
+        "case_number", "fiscal_year", F.when(F.length(digits) >= 6, F.left(digits, F.lit(6))).alias("occupation"),
+        state_code("worksite_state").alias("state"), "wage_annual_from",
+    ).dropna(subset=[*group, "wage_annual_from"])
+    counts = value_counts(offers, group, "wage_annual_from")
+    medians = medians_of_counts(counts, group, "wage_annual_from", "peer_median").select(*group, F.col("rows").alias("peers"), "peer_median")
+    # One row per group and wage, so equal offers are placed once.
+    places = counts_below(counts, group, "wage_annual_from").drop("n").join(medians, group)
+    return offers.join(places, [*group, "wage_annual_from"]).select(
+        "case_number", *group, "wage_annual_from", "peers", "peer_median", (F.col("below") / F.col("peers")).alias("share_below"))
+
+
+def sponsor_profiles_of(e: DataFrame) -> DataFrame:
+    """One row per employer, all spellings of its name together: size, active years, main state and occupation, and pay.
+
+    The main state and occupation are those of most filings, the first in
+    code point order if several have as many.
+    """
+    names = stored(employer_entities_of(e).select("employer_name_norm", "employer"), "employer-names")
+    filings = e.select(
+        "employer_name_norm", "fiscal_year", state_code("worksite_state").alias("state"), F.nullif("soc_title_norm", F.lit("")).alias("occupation"),
+        "wage_annual_from", F.coalesce(_certified(), F.lit(False)).cast("int").alias("certified"),
+    ).join(names, "employer_name_norm").drop("employer_name_norm")
+
+    def most_frequent(c: str, name: str) -> DataFrame:
+        counts = filings.dropna(subset=[c]).groupBy("employer", c).agg(F.count(F.lit(1)).alias("n"))
+        return counts.groupBy("employer").agg(F.min(F.struct(-F.col("n"), c))[c].alias(name), F.count(F.lit(1)).alias(f"{c}s"))
+
+    sizes = filings.groupBy("employer").agg(
+        F.count(F.lit(1)).alias("filings"), F.min("fiscal_year").alias("first_year"), F.max("fiscal_year").alias("last_year"),
+        (F.sum("certified") / F.count(F.lit(1))).alias("certified_share"),
+    )
+    medians = grouped_medians(filings, ["employer"], "wage_annual_from", "median_wage").select("employer", "median_wage")
+    return (
+        sizes.join(medians, "employer").join(most_frequent("state", "top_state"), "employer", "left")
+        .join(most_frequent("occupation", "top_occupation"), "employer", "left")
+        .select("employer", "filings", "first_year", "last_year", F.coalesce("states", F.lit(0)).cast("long").alias("states"),
+                "top_state", "top_occupation", "median_wage", "certified_share")
+    )
+
+
 # ---- Jobs over a folder of input tables ---------------------------------------
 
 def employer_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -146,3 +201,13 @@ def workers_in_place_by_month(spark: SparkSession, tables_dir: str) -> DataFrame
 def decision_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How long applications wait for their first decision, by month of receipt."""
     return decision_times_of(read_disclosures(spark, tables_dir))
+
+
+def wage_against_peers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every offered wage compares with its market."""
+    return wage_against_peers_of(enriched_filings(spark, tables_dir))
+
+
+def sponsor_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One profile per sponsoring employer."""
+    return sponsor_profiles_of(enriched_filings(spark, tables_dir))

@@ -58,3 +58,22 @@ decided AS (SELECT a.c, min(x.d) AS d FROM received a JOIN (SELECT c, d FROM v U
 SELECT strftime(r, '%Y-%m') AS month, count(*) AS cases, count(d) AS decided, median(d - r) AS median_days,
   CAST(quantile_disc(d - r, 0.9) AS INTEGER) AS p90_days
 FROM received LEFT JOIN decided USING (c) GROUP BY 1"""
+
+WAGE_AGAINST_PEERS_SQL = _BASE.rstrip() + f""",
+p AS (SELECT case_number, fiscal_year, regexp_extract(regexp_replace(soc_code, '[^0-9]', '', 'g'), '^[0-9]{{6}}') AS occupation,
+        {_state('worksite_state')} AS state, wage_annual_from FROM e),
+q AS (SELECT * FROM p WHERE fiscal_year IS NOT NULL AND occupation <> '' AND state IS NOT NULL AND wage_annual_from IS NOT NULL)
+SELECT *, count(*) OVER g AS peers, median(wage_annual_from) OVER g AS peer_median,
+  (rank() OVER (PARTITION BY fiscal_year, occupation, state ORDER BY wage_annual_from) - 1) / count(*) OVER g AS share_below
+FROM q WINDOW g AS (PARTITION BY fiscal_year, occupation, state)"""
+
+SPONSOR_PROFILES_SQL = EMPLOYER_ENTITIES_SQL.replace("SELECT name AS employer_name_norm, first_value", """, entities AS (
+SELECT name AS employer_name_norm, first_value""") + f"""),
+f AS (SELECT employer, fiscal_year, {_state('worksite_state')} AS state, nullif(soc_title_norm, '') AS occupation, wage_annual_from AS wage,
+        coalesce(lower(trim(case_status)) = 'certified', false) AS certified FROM e JOIN entities USING (employer_name_norm))
+SELECT employer, count(*) AS filings, min(fiscal_year) AS first_year, max(fiscal_year) AS last_year, count(DISTINCT state) AS states,
+  (SELECT state FROM f b WHERE b.employer = a.employer AND state IS NOT NULL GROUP BY state ORDER BY count(*) DESC, state LIMIT 1) AS top_state,
+  (SELECT occupation FROM f b WHERE b.employer = a.employer AND occupation IS NOT NULL GROUP BY occupation ORDER BY count(*) DESC, occupation LIMIT 1)
+    AS top_occupation,
+  median(wage) AS median_wage, avg(CAST(certified AS INTEGER)) AS certified_share
+FROM f a GROUP BY employer"""

@@ -19,9 +19,12 @@ from lcalens.operators.ordering import number_rows
 from lcalens.operators.rank import fill_buckets, top_k, top_k_per_group
 from lcalens.operators.stats import grouped_medians, join_groups
 from lcalens.plans.ingest import enriched_filings
+from lcalens.runtime import scratch_dir
 
 TOP_K = 25
 PICKER_SIZE = 200
+# Stands for any value of a filter.
+ALL = "All"
 HISTOGRAM_BINS = 20
 # Rank accuracy of approximate percentiles: relative rank error about 1 / accuracy.
 PERCENTILE_ACCURACY = 10_000
@@ -391,6 +394,24 @@ def worksite_county_breakdown_of(e: DataFrame) -> DataFrame:
     )
 
 
+def dashboard_summary_of(e: DataFrame) -> DataFrame:
+    """Headline figures for every combination of (mode, year), worksite state and occupation group that has filings.
+
+    'All' stands for any state or group. A group is the two digits that an
+    occupation code starts with.
+    """
+    rows = with_year_modes(e.select("received_year", "fiscal_year", "worksite_state", "soc_code", "employer_name_norm", "wage_annual_from"))
+
+    def or_all(choice, name: str):
+        return F.explode(F.array_compact(F.array(F.lit(ALL), F.nullif(choice, F.lit(ALL))))).alias(name)
+
+    group = F.nullif(F.regexp_extract("soc_code", "^[0-9]{2}", 0), F.lit(""))
+    figures = ["employer_name_norm", "wage_annual_from"]
+    by_state = rows.select("mode", "year", or_all(F.col("worksite_state"), "worksite_state"), group.alias("group"), *figures)
+    choices = by_state.select("mode", "year", "worksite_state", or_all(F.col("group"), "soc_prefix"), *figures)
+    return kpis_by(choices, ["mode", "year", "worksite_state", "soc_prefix"]).drop("median_wage_whole")
+
+
 # ---- Jobs over a folder of input tables ---------------------------------------
 
 def year_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -546,3 +567,13 @@ def employer_year_over_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 def worksite_county_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Filings and median wage per worksite county and fiscal year."""
     return worksite_county_breakdown_of(enriched_filings(spark, tables_dir))
+
+
+def dashboard_summary(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the headline figures of all common filters as the table ``dashboard_summary``, so that they need no scan of the filings.
+
+    ``out_dir`` defaults to a new folder under the shared checkpoint folder.
+    """
+    path = f"{(out_dir or scratch_dir(spark, 'dashboard')).rstrip('/')}/dashboard_summary"
+    dashboard_summary_of(enriched_filings(spark, tables_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -178,3 +178,12 @@ r AS (
 SELECT fiscal_year, pw_wage_level, count(*) AS filings, median(ratio) AS median_ratio,
   avg(CASE WHEN ratio >= 1 THEN 1.0 ELSE 0.0 END) AS at_or_above_share
 FROM r GROUP BY fiscal_year, pw_wage_level"""
+
+DASHBOARD_SUMMARY_SQL = _BASE.rstrip() + """,
+c AS (SELECT mode, year, nullif(worksite_state, 'All') AS state, nullif(regexp_extract(soc_code, '^[0-9][0-9]'), '') AS prefix,
+        employer_name_norm, wage_annual_from FROM ym),
+s AS (SELECT * FROM c WHERE state IS NOT NULL UNION ALL SELECT * REPLACE ('All' AS state) FROM c),
+p AS (SELECT * FROM s WHERE prefix IS NOT NULL UNION ALL SELECT * REPLACE ('All' AS prefix) FROM s)
+SELECT mode, year, state AS worksite_state, prefix AS soc_prefix, count(*) AS filings, count(DISTINCT employer_name_norm) AS employers,
+  median(wage_annual_from) AS median_wage
+FROM p GROUP BY ALL"""

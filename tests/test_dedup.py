@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lcalens.operators.conform import conform_rows
-from lcalens.operators.dedup import latest_versions, superseded, version_summary
+from lcalens.operators.dedup import latest_versions, release_changes, superseded, version_summary
 from lcalens.sources.tables import read_disclosures, read_sources
 
 SCHEMA = "row_id long, source string, load_order int, case_number string, decision_date timestamp_ntz, received_date timestamp_ntz"
@@ -84,3 +84,20 @@ def test_rows_of_unlisted_files_stay(spark, sf0001):
     listed = sources.filter("source_tag <> 'FY2024_Q1'")
     assert raw.filter("source_tag = 'FY2024_Q1'").count() > 0
     assert conform_rows(raw, listed).count() == raw.count()
+
+
+def test_release_changes_name_only_what_a_file_alters(spark):
+    rows = [
+        (1, "q1", 1, "A", d("2024-01-01"), None, "filed", 1.0), (2, "q1", 1, None, d("2024-01-01"), None, "x", None),
+        # A repeat of the winner, an older version, and a revision together with one that loses to it.
+        (3, "q2", 2, "A", d("2024-01-01"), None, "filed", 1.0), (4, "q3", 3, "A", d("2023-01-01"), None, "old", 9.0),
+        (5, "q4", 4, "A", d("2024-05-01"), None, "certified", None), (6, "q4", 4, "A", d("2024-02-01"), None, "lost", 3.0),
+        (7, "q4", 4, None, d("2024-01-01"), None, "x", 2.0), (8, "q4", 4, "B", None, None, None, None),
+    ]
+    table = spark.createDataFrame(rows, f"{SCHEMA}, status string, pay double")
+    got = {(r.source_tag, r.case_number): (r.change, r.changed_fields) for r in release_changes(table, ["status", "pay"]).collect()}
+    assert got == {
+        ("q1", "A"): ("added", []), ("q1", None): ("added", []), ("q4", "A"): ("revised", ["pay", "status"]),
+        ("q4", None): ("revised", ["pay"]), ("q4", "B"): ("added", []),
+    }
+    assert release_changes(table.limit(0), ["status", "pay"]).collect() == []

@@ -13,6 +13,7 @@ PAIRS = [
     (ingest.latest_version_strict, ingest_sql.LATEST_VERSION_STRICT_SQL),
     (ingest.superseded_versions, ingest_sql.SUPERSEDED_VERSIONS_SQL),
     (ingest.case_revision_history, ingest_sql.CASE_REVISION_HISTORY_SQL),
+    (ingest.release_change_log, ingest_sql.RELEASE_CHANGE_LOG_SQL),
     (ingest.clean_filings_frame, ingest_sql.CLEAN_FILINGS_SQL),
     (ingest.filing_calendar_fields, ingest_sql.FILING_CALENDAR_FIELDS_SQL),
     (ingest.location_labels, ingest_sql.LOCATION_LABELS_SQL),

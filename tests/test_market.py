@@ -8,7 +8,8 @@ from lcalens.operators.components import component_roots
 from lcalens.plans import market, market_sql
 from tests.compare import assert_same_rows, duckdb_for
 
-VIEWS = ["employer_entities", "employer_to_worksite_flows", "industry_demand_by_state", "workers_in_place_by_month", "decision_times"]
+VIEWS = ["employer_entities", "employer_to_worksite_flows", "industry_demand_by_state", "workers_in_place_by_month", "decision_times",
+         "wage_against_peers", "sponsor_profiles"]
 
 
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
@@ -45,3 +46,11 @@ def test_positions_run_on_first_days_of_months_only(spark):
     e = spark.createDataFrame(rows, "case_status string, worksite_state string, total_worker_positions double, begin_date timestamp_ntz, end_date timestamp_ntz")
     got = sorted(tuple(r) for r in market.workers_in_place_by_month_of(e).collect())
     assert got == [("2024-01", "CA", 1, 2.0), ("2024-02", "CA", 2, 2.0), ("2024-03", "CA", 1, 2.0), ("2024-07", "CA", 1, 1.0)]
+
+
+def test_equal_offers_share_a_place_among_their_peers(spark):
+    rows = [("a", 2024, "15-1252.00", "CA", 10.0), ("b", 2024, " 15-1252", "california", 10.0), ("c", 2024, "151252", "CA", 30.0),
+            ("d", 2024, "15-1252", "CA", 31.0), ("e", 2025, "15-1252", "CA", 1.0), ("f", 2024, "15-125", "CA", 1.0), ("g", 2024, "15-1252", " ", 1.0)]
+    e = spark.createDataFrame(rows, "case_number string, fiscal_year int, soc_code string, worksite_state string, wage_annual_from double")
+    got = {r.case_number: (r.peers, r.peer_median, r.share_below) for r in market.wage_against_peers_of(e).collect()}
+    assert got == {"a": (4, 20.0, 0.0), "b": (4, 20.0, 0.0), "c": (4, 20.0, 0.5), "d": (4, 20.0, 0.75), "e": (1, 1.0, 0.0)}

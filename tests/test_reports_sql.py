@@ -11,7 +11,7 @@ NAMES = [
     "occupation_year_rankings", "employer_median_wage", "occupation_median_wage", "state_median_wage",
     "fiscal_quarter_counts_by_year", "employers_by_state", "employer_name_variants", "employer_concentration",
     "null_group_loss", "popular_job_titles", "popular_soc_titles", "year_coverage", "fiscal_year_bounds",
-    "wage_histogram", "case_status_by_year", "prevailing_wage_ratio",
+    "wage_histogram", "case_status_by_year", "prevailing_wage_ratio", "dashboard_summary",
 ]
 ORDERED = {"monthly_filing_trend"}
 
