@@ -5,7 +5,7 @@ import statistics
 
 from pyspark.sql import functions as F
 
-from lcalens.operators.stats import grouped_medians, value_range
+from lcalens.operators.stats import counts_below, grouped_medians, value_counts, value_range
 
 
 def test_medians_equal_plain_medians(spark):
@@ -44,3 +44,11 @@ def test_no_window_covers_all_values_of_a_group(spark):
     windows = [line for line in plan.splitlines() if "Window [" in line]
     # Windows over a whole group see one row per range; the one over values sees a single range.
     assert windows and all("v#" not in w or "_range#" in w.split("windowspecdefinition")[1] for w in windows), windows
+
+
+def test_smaller_values_are_counted_across_and_inside_ranges(spark):
+    draw = random.Random(5)
+    groups = {"close": [50_000 + draw.randrange(200) / 4 for _ in range(500)], "far": [draw.choice([-1e6, -2.0, 0.0, 3.5, 1e9]) for _ in range(60)], None: [1.0]}
+    df = spark.createDataFrame([(g, v) for g, values in groups.items() for v in values], "g string, v double")
+    got = {(r.g, r.v): (r.n, r.below) for r in counts_below(value_counts(df, ["g"], "v"), ["g"], "v").collect()}
+    assert got == {(g, v): (values.count(v), sum(x < v for x in values)) for g, values in groups.items() for v in values}
