@@ -30,6 +30,15 @@ def join_groups(left: DataFrame, right: DataFrame, group_cols: list[str], how: s
     return left.join(renamed, same, how).drop(*[f"_r_{c}" for c in group_cols])
 
 
+def join_counts(counts: DataFrame, ranges: DataFrame, keys: list[str]) -> DataFrame:
+    """``join_groups`` of value counts with facts about their ranges, in which only the ranges are held in memory.
+
+    Counts may have many more rows than the files they come from suggest, so
+    Spark must not choose to send them to every task.
+    """
+    return join_groups(counts, ranges.hint("shuffle_hash"), keys)
+
+
 def value_counts(df: DataFrame, group_cols: list[str], value_col: str) -> DataFrame:
     """Rows per (group, value) as ``n``, nulls included, combined before they are exchanged."""
     return df.groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("n"))
@@ -69,7 +78,7 @@ def medians_of_counts(counts: DataFrame, group_cols: list[str], value_col: str,
     ).select(*group_cols, "_range", "_below", "_lower", "_upper")
 
     inside = Window.partitionBy(*group_cols, "_range").orderBy(value_col).rowsBetween(Window.unboundedPreceding, -1)
-    refined = join_groups(counts, middle, [*group_cols, "_range"]).withColumn(
+    refined = join_counts(counts, middle, [*group_cols, "_range"]).withColumn(
         "_start", F.col("_below") + F.coalesce(F.sum("n").over(inside), F.lit(0))
     )
 
@@ -92,6 +101,6 @@ def counts_below(counts: DataFrame, group_cols: list[str], value_col: str, name:
     earlier = Window.partitionBy(*group_cols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     inside = Window.partitionBy(*keys).orderBy(value_col).rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.groupBy(*keys).agg(F.sum("n").alias("_n")).select(*keys, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start"))
-    return join_groups(counts, starts, keys).withColumn(
+    return join_counts(counts, starts, keys).withColumn(
         name, F.col("_start") + F.coalesce(F.sum("n").over(inside), F.lit(0))
     ).drop("_range", "_start")

@@ -5,7 +5,7 @@ import statistics
 
 from pyspark.sql import functions as F
 
-from lcalens.operators.stats import counts_below, grouped_medians, value_counts, value_range
+from lcalens.operators.stats import counts_below, grouped_medians, medians_of_counts, value_counts, value_range
 
 
 def test_medians_equal_plain_medians(spark):
@@ -52,3 +52,10 @@ def test_smaller_values_are_counted_across_and_inside_ranges(spark):
     df = spark.createDataFrame([(g, v) for g, values in groups.items() for v in values], "g string, v double")
     got = {(r.g, r.v): (r.n, r.below) for r in counts_below(value_counts(df, ["g"], "v"), ["g"], "v").collect()}
     assert got == {(g, v): (values.count(v), sum(x < v for x in values)) for g, values in groups.items() for v in values}
+
+
+def test_counts_of_values_are_not_sent_to_every_task(spark, capsys):
+    counts = value_counts(spark.range(10).select((F.col("id") % 2).alias("g"), F.col("id").cast("double").alias("v")), ["g"], "v")
+    for found in (counts_below(counts, ["g"], "v"), medians_of_counts(counts, ["g"], "v")):
+        found.explain()
+        assert "ShuffledHashJoin" in capsys.readouterr().out
