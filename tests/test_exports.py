@@ -81,3 +81,18 @@ def test_older_tables_without_job_columns_are_reported_on(spark, sf0001, scratch
     assert preview.columns == ["request_id", "row_no", *[c for c in PREVIEW_COLUMNS if c not in absent]]
     export = glob.glob(f"{scratch}/out/exports/*/*.csv")[0]
     assert read_export(export)[0] == [c for c in EXPORT_COLUMNS if c not in absent]
+
+
+def test_previews_put_only_the_first_days_in_order(spark):
+    # Request 1 has ten filings a day, request 2 three dated ones and four without a date.
+    rows = [(1, f"2024-{m:02d}-{d:02d}", f"C{m}-{d}-{i}") for m in range(1, 4) for d in range(1, 21) for i in range(10)]
+    rows += [(2, day, f"C{i}") for i, day in enumerate(["2024-05-01", "2024-05-02", "2024-05-02", None, None, None, None])]
+    selection = spark.createDataFrame(rows, "request_id long, day string, case_number string").select(
+        "request_id", "case_number", F.to_timestamp_ntz("day", F.lit("yyyy-MM-dd")).alias("decision_date"), F.lit(None).cast("timestamp_ntz").alias("received_date"))
+
+    def kept(n: int) -> dict[int, int]:
+        return {r["request_id"]: r["count"] for r in rq.first_days(selection, n).groupBy("request_id").count().collect()}
+
+    assert kept(2) == {1: 10, 2: 3}
+    assert kept(3) == {1: 10, 2: 3}
+    assert kept(11) == {1: 20, 2: 7}
