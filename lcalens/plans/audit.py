@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lcalens.functions.parsing import date_from_stripped, null_tokens_to_null, number_from_stripped, stripped_cell
-from lcalens.operators.conform import conform_rows
+from lcalens.functions.parsing import is_unparseable, null_tokens_to_null
+from lcalens.operators.conform import conform_rows, typed_field
 from lcalens.operators.dedup import version_summary
 from lcalens.runtime import scratch_dir, stored
 from lcalens.schema import DATE_FIELDS, EXTRA_RAW_FIELDS, NUMBER_FIELDS, TARGET_FIELDS
@@ -23,21 +23,11 @@ from lcalens.sources.tables import read_disclosures, read_sheet_headers, read_so
 def _with_bad_flags(raw: DataFrame, keep: list[str]) -> DataFrame:
     """``keep`` plus, per date and numeric field, the raw text and a flag for an unparseable value.
 
-    Cells are stripped in one projection and parsed in the next, so each
-    cell is trimmed once. A cell is unparseable when it holds text that is
-    not a null token and still parses to null.
+    A cell is unparseable when it holds text that is not a null token and
+    still parses to null.
     """
     fields = DATE_FIELDS + NUMBER_FIELDS
-    stripped = raw.select(*keep, *fields, *[stripped_cell(f).alias(f"_s_{f}") for f in fields])
-
-    def parsed(f: str) -> Column:
-        s = F.col(f"_s_{f}")
-        return date_from_stripped(s) if f in DATE_FIELDS else number_from_stripped(s)
-
-    return stripped.select(
-        *keep, *fields,
-        *[(F.col(f"_s_{f}").isNotNull() & parsed(f).isNull()).alias(f"_bad_{f}") for f in fields],
-    )
+    return raw.select(*keep, *fields, *[is_unparseable(f, typed_field(f)).alias(f"_bad_{f}") for f in fields])
 
 
 def quarantine_of(raw: DataFrame) -> DataFrame:
