@@ -64,6 +64,14 @@ def test_names_are_tested_before_filings_are_joined(spark, sf001):
     assert not [line for line in plan.splitlines() if "RLIKE" in line and "employer_name_norm#" in line]
 
 
+def test_counts_of_requests_are_not_exchanged(spark, sf001):
+    for job, name in [(requests.request_top_employers, "employer_name"), (requests.request_top_occupations, "soc_code")]:
+        plan = plan_of(job(spark, sf001))
+        exchanges = [line.split("Exchange hashpartitioning(")[1] for line in plan.splitlines() if "Exchange hashpartitioning(" in line]
+        assert any(x.startswith(f"{name}#") for x in exchanges)
+        assert not [x for x in exchanges if x.startswith("request_id#") and f"{name}#" in x]
+
+
 def raw_scans(df) -> int:
     import contextlib
     import io
