@@ -7,11 +7,14 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lcalens.operators.conform import conform_rows
-from lcalens.operators.dedup import latest_versions, release_changes, superseded, version_summary
+from lcalens.operators.dedup import latest_stored_versions, latest_versions, release_changes, superseded, version_summary
+from lcalens.plans.ingest import clean_filings_frame
 from lcalens.sources.tables import read_disclosures, read_sources
 
 SCHEMA = "row_id long, source string, load_order int, case_number string, decision_date timestamp_ntz, received_date timestamp_ntz"
 
+SCHEMA_COLUMNS = [c.split()[0] for c in SCHEMA.split(", ")]
+
 
 def d(s):
     return dt.datetime.fromisoformat(s) if s else None
@@ -34,6 +37,8 @@ def frame(spark, cases):
 def test_winners_follow_the_rules(spark):
     got = {r.case_number: r.row_id for r in latest_versions(frame(spark, CASES)).collect()}
     assert got == {"A": 2, "B": 4, "C": 6, None: 8, "D": 10}
+    stored = latest_stored_versions(frame(spark, CASES))
+    assert stored.columns == SCHEMA_COLUMNS and {r.case_number: r.row_id for r in stored.collect()} == got and stored.count() == 5
     summary = {r.case_number: (r.row_id, r.versions) for r in version_summary(frame(spark, CASES)).collect()}
     assert summary == {"A": (2, 2), "B": (4, 2), "C": (6, 2), None: (8, 2), "D": (10, 2)}
 
@@ -101,3 +106,8 @@ def test_release_changes_name_only_what_a_file_alters(spark):
         ("q4", None): ("revised", ["pay"]), ("q4", "B"): ("added", []),
     }
     assert release_changes(table.limit(0), ["status", "pay"]).collect() == []
+
+
+def test_the_clean_table_is_made_without_sorting_whole_rows(spark, sf0001):
+    plan = clean_filings_frame(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "WindowGroupLimit" not in plan and "SortMergeJoin" not in plan
