@@ -20,6 +20,28 @@ from lcalens.sources.headers import header_mapping, schema_drift
 from lcalens.sources.tables import read_disclosures, read_sheet_headers, read_sources
 
 
+def checked_rows(raw: DataFrame) -> DataFrame:
+    """Raw rows with their fields typed, and in ``bad_cells`` every date or numeric cell that doesn't parse, as written.
+
+    A cell is unparseable when it holds text that is not a null token and
+    still parses to null. ``written_case`` is the case number as written.
+    """
+    fields = DATE_FIELDS + NUMBER_FIELDS
+    typed = raw.select("row_id", "source_tag", F.col("case_number").alias("written_case"),
+                       *[F.col(f).alias(f"_raw_{f}") for f in fields], *[typed_field(f) for f in TARGET_FIELDS])
+    cells = F.array(*[
+        F.when(is_unparseable(f"_raw_{f}", f), F.struct(F.lit(f).alias("field"), F.col(f"_raw_{f}").alias("raw_value")))
+        for f in fields
+    ])
+    return typed.select("row_id", "source_tag", "written_case", *TARGET_FIELDS, F.array_compact(cells).alias("bad_cells"))
+
+
+def quarantined_cells(checked: DataFrame) -> DataFrame:
+    """One row per unparseable cell of ``checked_rows``."""
+    return checked.select("row_id", "source_tag", F.col("written_case").alias("case_number"), F.explode("bad_cells").alias("_c")).select(
+        "row_id", "source_tag", "case_number", "_c.field", "_c.raw_value")
+
+
 def _with_bad_flags(raw: DataFrame, keep: list[str]) -> DataFrame:
     """``keep`` plus, per date and numeric field, the raw text and a flag for an unparseable value.
 
@@ -65,21 +87,28 @@ def repeated_rows_of(raw: DataFrame) -> DataFrame:
     )
 
 
-def file_counts_of(raw: DataFrame) -> DataFrame:
+def file_counts_of(raw: DataFrame, checked: DataFrame | None = None) -> DataFrame:
     """Per file present in ``raw``: rows, null and distinct keys, repeated rows, unparseable values.
 
     ``repeated_rows`` counts rows equal to an earlier row of the same file in
-    every field (nulls equal).
+    every field (nulls equal). Cells are not parsed again if ``checked`` holds
+    the stored ``checked_rows`` of ``raw``.
     """
     key = null_tokens_to_null("case_number")
-    flagged = _with_bad_flags(raw, ["source_tag", "case_number"])
-    any_bad_date = F.greatest(*[F.col(f"_bad_{f}").cast("int") for f in DATE_FIELDS]) == 1
+    if checked is None:
+        flagged = _with_bad_flags(raw, ["source_tag", "case_number"])
+        any_bad_date = F.greatest(*[F.col(f"_bad_{f}").cast("int") for f in DATE_FIELDS]) == 1
+        bad_wage = F.col("_bad_wage_rate_of_pay_from")
+    else:
+        flagged, bad = checked, F.col("bad_cells.field")
+        any_bad_date = F.arrays_overlap(bad, F.array(*map(F.lit, DATE_FIELDS)))
+        bad_wage = F.array_contains(bad, "wage_rate_of_pay_from")
     per_file = flagged.groupBy("source_tag").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(key.isNull(), F.lit(1))).alias("null_keys"),
         F.count_distinct(key).alias("distinct_keys"),
         F.count(F.when(any_bad_date, F.lit(1))).alias("bad_dates"),
-        F.count(F.when(F.col("_bad_wage_rate_of_pay_from"), F.lit(1))).alias("bad_wages"),
+        F.count(F.when(bad_wage, F.lit(1))).alias("bad_wages"),
     )
     repeats = repeated_rows_of(raw)
     return per_file.join(repeats, "source_tag", "left")

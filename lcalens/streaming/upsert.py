@@ -4,6 +4,7 @@ Releases arrive as a Structured Streaming source: one small row per quarterly
 file, which names the folder of its raw rows. Each micro-batch merges one file
 into a case store:
 
+* its cells are parsed once, by all tasks, however few parts the file has;
 * the file's unparseable cells and its audit row are written first;
 * its rows are ranked with the stored versions of the same cases by the rule
   of the batch ingest, and only cases that the file adds or changes are
@@ -37,12 +38,14 @@ from lcalens.functions import calendar as cal
 from lcalens.functions.parsing import null_tokens_to_null
 from lcalens.functions.text import norm_text
 from lcalens.functions.wages import annualize_wage
-from lcalens.operators.conform import conform_rows, load_order_table
-from lcalens.operators.dedup import latest_versions, with_rank
+from lcalens.operators.conform import load_order_table, with_load_order
+from lcalens.operators.dedup import best_ranks, latest_stored_versions, pick_versions, with_rank
 from lcalens.operators.enrich import to_clean
 from lcalens.operators.stats import medians_of_counts
-from lcalens.plans.audit import file_counts_of, quarantine_of
+from lcalens.plans.audit import checked_rows, file_counts_of, quarantined_cells
+from lcalens.runtime import scratch_dir
 from lcalens.schema import EXTRA_RAW_FIELDS, PRIMARY_DATE_ORDER, RAW_SCHEMA, TARGET_FIELDS
+from lcalens.sources.files import drop_staging
 
 RELEASE_SCHEMA = "path string"
 _ROWS_SCHEMA = T.StructType([T.StructField(f.name, f.dataType) for f in RAW_SCHEMA.fields])
@@ -101,7 +104,7 @@ class CaseStore:
     # ---- reading the current tables ------------------------------------------
 
     def _state(self, commit: Row) -> DataFrame:
-        return latest_versions(self._parts("cases", "changes", commit)).drop("replaced")
+        return latest_stored_versions(self._parts("cases", "changes", commit)).drop("replaced")
 
     def _totals(self, commit: Row) -> DataFrame:
         parts = self._parts("totals", "count_changes", commit)
@@ -166,15 +169,19 @@ class CaseStore:
     def apply(self, raw: DataFrame, batch_id: int) -> None:
         """Merge raw rows into the store; ``raw`` is read several times. Running a batch again gives the same store."""
         raw = raw.select("row_id", "source_tag", *TARGET_FIELDS, *EXTRA_RAW_FIELDS)
+        staging = scratch_dir(self.spark, "arrived")
+        raw = in_enough_parts(raw, f"{staging}/raw")
+        checked_rows(raw).write.parquet(f"{staging}/checked")
+        checked = self.spark.read.parquet(f"{staging}/checked")
 
         # 1. quarantine and audit of the file, before it is merged
-        quarantine_of(raw).write.mode("overwrite").parquet(self._path("quarantine", batch_id))
-        file_counts_of(raw).withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
+        quarantined_cells(checked).write.mode("overwrite").parquet(self._path("quarantine", batch_id))
+        file_counts_of(raw, checked).withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
             self._path("audit", batch_id))
 
         # 2. cases that the file adds or changes
         before = self.last_commit(before=batch_id)
-        self._changes(raw, before).write.mode("overwrite").parquet(self._path("changes", batch_id))
+        self._changes(checked, before).write.mode("overwrite").parquet(self._path("changes", batch_id))
         changes = self.spark.read.parquet(self._path("changes", batch_id))
         _count_changes(changes).write.mode("overwrite").parquet(self._path("count_changes", batch_id))
 
@@ -194,22 +201,32 @@ class CaseStore:
 
         # 4. commit record, written last
         self.spark.createDataFrame([commit], _COMMIT_SCHEMA).coalesce(1).write.mode("overwrite").parquet(self._path("commits", batch_id))
+        drop_staging(self.spark, staging)
 
-    def _changes(self, raw: DataFrame, before: Row | None) -> DataFrame:
+    def _changes(self, checked: DataFrame, before: Row | None) -> DataFrame:
         """The file's winning rows that beat the stored version of their case, with the key figures of that version."""
-        winners = with_rank(latest_versions(conform_rows(raw.drop(*EXTRA_RAW_FIELDS), self.sources, self._order)), "_rank")
+        arrived = with_load_order(checked, self.sources, self._order).select(
+            "row_id", F.col("source_tag").alias("source"), "load_order", *TARGET_FIELDS)
+        best = best_ranks(with_rank(arrived, "_rank"))
         if before is None:
-            return winners.drop("_rank").withColumn("replaced", F.when(F.lit(False), _key_figures()))
-        stored = self._parts("cases", "changes", before)
-        arriving = raw.select(null_tokens_to_null("case_number").alias("_case")).distinct()
-        stored = stored.join(arriving, stored["case_number"].eqNullSafe(arriving["_case"]), "left_semi")
-        stored = with_rank(latest_versions(stored), "_stored_rank").select(
-            F.col("case_number").alias("_case"), "_stored_rank", _key_figures().alias("replaced"))
-        return (
-            winners.join(stored, winners["case_number"].eqNullSafe(stored["_case"]), "left")
-            .where(F.col("_stored_rank").isNull() | (F.col("_rank") > F.col("_stored_rank")))
-            .drop("_case", "_rank", "_stored_rank")
-        )
+            return pick_versions(arrived, best).withColumn("replaced", F.when(F.lit(False), _key_figures()))
+        # Only keys and key figures of the stored versions are moved to the arriving cases.
+        stored = with_rank(self._parts("cases", "changes", before), "_rank").select(
+            F.col("case_number").alias("_case"), F.struct("_rank", _key_figures().alias("figures")).alias("_stored"))
+        met = best.hint("shuffle_hash").join(stored, best["case_number"].eqNullSafe(stored["_case"]), "left").groupBy("case_number", "_rank").agg(
+            F.max("_stored").alias("_stored"))
+        newer = met.where(F.col("_stored").isNull() | (F.col("_rank") > F.col("_stored._rank")))
+        return pick_versions(arrived, newer.select("case_number", "_rank", F.col("_stored.figures").alias("replaced")))
+
+
+def in_enough_parts(rows: DataFrame, path: str) -> DataFrame:
+    """``rows`` in a part for every core at least; those in fewer parts, which would leave cores idle, are stored anew in ``path``."""
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() >= cores:
+        return rows
+    rows.repartition(cores, "row_id").write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def _key_figures() -> Column:

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 from lcalens.operators.conform import conform_rows
 from lcalens.operators.dedup import latest_versions
 from lcalens.operators.enrich import to_clean
+from lcalens.plans.audit import quarantine_of
 from lcalens.sources.tables import read_disclosures, read_sources
-from lcalens.streaming.upsert import CaseStore
+from lcalens.streaming.upsert import CaseStore, in_enough_parts
 from tests.compare import rows_of_spark
 
 
@@ -32,3 +33,17 @@ def test_store_equals_cleaning_everything_at_once(spark, sf0001, scratch):
     store.apply(raw.where(part == 3), 3)
     again = CaseStore(spark, scratch, sources)
     assert again.last_commit() == commit and rows(again.clean()) == expected
+
+
+def test_a_file_in_one_part_is_dealt_over_all_cores(spark, sf0001, scratch):
+    raw = read_disclosures(spark, sf0001, extra=True).coalesce(1)
+    dealt = in_enough_parts(raw, f"{scratch}/raw")
+    assert dealt.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+    assert rows(dealt) == rows(raw)
+
+
+def test_cells_that_do_not_parse_are_kept_as_written(spark, sf0001, scratch):
+    raw = read_disclosures(spark, sf0001, extra=True)
+    store = CaseStore(spark, scratch, read_sources(spark, sf0001))
+    store.apply(raw, 0)
+    assert rows(store.quarantine()) == rows(quarantine_of(raw)) != []
