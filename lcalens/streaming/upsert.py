@@ -35,7 +35,6 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from lcalens.functions import calendar as cal
-from lcalens.functions.parsing import null_tokens_to_null
 from lcalens.functions.text import norm_text
 from lcalens.functions.wages import annualize_wage
 from lcalens.operators.conform import load_order_table, with_load_order
