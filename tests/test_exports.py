@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lcalens.plans import requests as rq
 from lcalens.plans.ingest import clean_filings_frame, enriched_filings, open_filings
+from lcalens.runtime import checkpoint_root
 from lcalens.schema import EXPORT_COLUMNS, PREVIEW_COLUMNS
 from lcalens.sources.clean_store import write_clean_parquet
 from lcalens.sources.tables import read_requests
@@ -49,6 +50,28 @@ def test_each_request_is_exported_under_its_file_name_in_stored_order(spark, sf0
         assert os.path.isdir(os.path.join(folder, name)) == (len(rows) > file_rows)
 
 
+def test_exports_store_no_second_copy_of_the_selected_filings(spark, scratch):
+    rows = [(r, "fiscal", 2024, f"C{i:05d}", f"Employer {i * 7919 % 3001}") for i in range(3000) for r in range(1, 9)]
+    selection = spark.createDataFrame(rows, "request_id long, mode string, year int, case_number string, employer_name string").withColumns(
+        {c: F.lit(None).cast("timestamp_ntz") for c in ("decision_date", "received_date")})
+    resolved = selection.select("request_id", "mode", "year", F.lit(True).alias("valid")).distinct()
+
+    def size(folder: str) -> int:
+        return sum(os.path.getsize(f) for f in glob.glob(f"{folder}/**", recursive=True) if os.path.isfile(f))
+
+    kept = checkpoint_root(spark).removeprefix("file:")
+    before = size(kept)
+    rq.write_exports(selection, resolved, scratch)
+    assert size(kept) - before < size(scratch) / 10
+
+
+def test_exports_of_one_year_are_written_together(spark):
+    sizes = [(1, "fiscal", 2024, 3), (2, "fiscal", 2024, 3), (3, "fiscal", 2024, 30), (4, "fiscal", 2024, 30), (5, "fiscal", 2024, 2), (6, "calendar", 2024, 9)]
+    batches = rq.export_batches(spark.createDataFrame(sizes, "request_id long, mode string, year int, rows long"), 10)
+    assert {r.request_id: (r.large, r.batch) for r in batches.collect()} == {
+        1: (False, 0), 2: (False, 0), 5: (False, 1), 6: (False, 0), 3: (True, 0), 4: (True, 0)}
+
+
 def test_request_reports_writes_every_table(spark, sf0001, scratch):
     kpis = rq.request_reports(spark, sf0001, out_dir=scratch)
     assert kpis.count() > 0
