@@ -13,7 +13,7 @@ from lcalens.functions.text import state_code
 from lcalens.operators.components import component_roots
 from lcalens.operators.conform import typed_fields
 from lcalens.operators.stats import counts_below, grouped_medians, medians_of_counts, value_counts
-from lcalens.plans.ingest import enriched_filings
+from lcalens.plans.ingest import enriched_columns_of, enriched_filings
 from lcalens.runtime import stored
 from lcalens.sources.tables import read_disclosures
 
@@ -180,7 +180,7 @@ def sponsor_profiles_of(e: DataFrame) -> DataFrame:
 
 def employer_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which spellings of employer names are one employer, by shared tax numbers."""
-    return employer_entities_of(enriched_filings(spark, tables_dir))
+    return employer_entities_of(enriched_columns_of(spark, tables_dir, ["employer_name_norm", "employer_fein"]))
 
 
 def employer_to_worksite_flows(spark: SparkSession, tables_dir: str) -> DataFrame:

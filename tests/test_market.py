@@ -1,11 +1,14 @@
 """Market views against their DuckDB statements, and on small rows that the test makes up."""
 
 import datetime as dt
+import os
 
 import pytest
 
 from lcalens.operators.components import component_roots
 from lcalens.plans import market, market_sql
+from lcalens.plans.ingest import enriched_filings
+from lcalens.runtime import checkpoint_root, table_path
 from tests.compare import assert_same_rows, duckdb_for
 
 VIEWS = ["employer_entities", "employer_to_worksite_flows", "industry_demand_by_state", "workers_in_place_by_month", "decision_times",
@@ -54,3 +57,19 @@ def test_equal_offers_share_a_place_among_their_peers(spark):
     e = spark.createDataFrame(rows, "case_number string, fiscal_year int, soc_code string, worksite_state string, wage_annual_from double")
     got = {r.case_number: (r.peers, r.peer_median, r.share_below) for r in market.wage_against_peers_of(e).collect()}
     assert got == {"a": (4, 20.0, 0.0), "b": (4, 20.0, 0.0), "c": (4, 20.0, 0.5), "d": (4, 20.0, 0.75), "e": (1, 1.0, 0.0)}
+
+
+def test_employers_are_grouped_without_storing_whole_filings(spark, sf0001, scratch):
+    # A copy under another path, of which no report has stored the filings yet.
+    for name in ("lca_disclosures", "disclosure_sources"):
+        spark.read.parquet(table_path(sf0001, name)).write.parquet(table_path(scratch, name))
+
+    def stored_tables() -> set[str]:
+        return {f for f in os.listdir(checkpoint_root(spark).removeprefix("file:")) if f.startswith("filings-")}
+
+    before = stored_tables()
+    got = sorted(market.employer_entities(spark, scratch).collect())
+    assert stored_tables() == before
+    assert got == sorted(market.employer_entities_of(enriched_filings(spark, scratch)).collect()) != []
+    # The stored table is used once there is one.
+    assert len(stored_tables()) == len(before) + 1 and sorted(market.employer_entities(spark, scratch).collect()) == got
