@@ -8,7 +8,8 @@ into a case store:
 * the file's unparseable cells and its audit row are written first;
 * its rows are ranked with the stored versions of the same cases by the rule
   of the batch ingest, and only cases that the file adds or changes are
-  written, each with the key figures of the version that it replaces;
+  written, each with its key figures and those of the version it replaces, so
+  that stored versions need not be worked out again for every later file;
 * these changes are turned into count changes for the monthly trend and the
   yearly figures;
 * a one-row commit record is written last.
@@ -103,7 +104,7 @@ class CaseStore:
     # ---- reading the current tables ------------------------------------------
 
     def _state(self, commit: Row) -> DataFrame:
-        return latest_stored_versions(self._parts("cases", "changes", commit)).drop("replaced")
+        return latest_stored_versions(self._parts("cases", "changes", commit)).drop("figures", "replaced")
 
     def _totals(self, commit: Row) -> DataFrame:
         parts = self._parts("totals", "count_changes", commit)
@@ -194,7 +195,8 @@ class CaseStore:
             since=[*(before.since if before else []), batch_id], pending=inserted + replaced + (before.pending if before else 0),
         )
         if before is not None and 2 * commit.pending >= commit.cases:
-            self._state(commit).write.mode("overwrite").parquet(self._path("cases", batch_id))
+            latest_stored_versions(self._parts("cases", "changes", commit)).drop("replaced").write.mode("overwrite").parquet(
+                self._path("cases", batch_id))
             self._totals(commit).write.mode("overwrite").parquet(self._path("totals", batch_id))
             commit = Row(**{**commit.asDict(), "full": batch_id, "since": [], "pending": 0})
 
@@ -203,19 +205,20 @@ class CaseStore:
         drop_staging(self.spark, staging)
 
     def _changes(self, checked: DataFrame, before: Row | None) -> DataFrame:
-        """The file's winning rows that beat the stored version of their case, with the key figures of that version."""
+        """The file's winning rows that beat the stored version of their case, with ``figures`` and, of that version, ``replaced``."""
         arrived = with_load_order(checked, self.sources, self._order).select(
             "row_id", F.col("source_tag").alias("source"), "load_order", *TARGET_FIELDS)
         best = best_ranks(with_rank(arrived, "_rank"))
         if before is None:
-            return pick_versions(arrived, best).withColumn("replaced", F.when(F.lit(False), _key_figures()))
+            return pick_versions(arrived, best).withColumn("figures", _key_figures()).withColumn("replaced", F.when(F.lit(False), F.col("figures")))
         # Only keys and key figures of the stored versions are moved to the arriving cases.
         stored = with_rank(self._parts("cases", "changes", before), "_rank").select(
-            F.col("case_number").alias("_case"), F.struct("_rank", _key_figures().alias("figures")).alias("_stored"))
+            F.col("case_number").alias("_case"), F.struct("_rank", "figures").alias("_stored"))
         met = best.hint("shuffle_hash").join(stored, best["case_number"].eqNullSafe(stored["_case"]), "left").groupBy("case_number", "_rank").agg(
             F.max("_stored").alias("_stored"))
         newer = met.where(F.col("_stored").isNull() | (F.col("_rank") > F.col("_stored._rank")))
-        return pick_versions(arrived, newer.select("case_number", "_rank", F.col("_stored.figures").alias("replaced")))
+        return pick_versions(arrived, newer.select("case_number", "_rank", F.col("_stored.figures").alias("replaced"))).withColumn(
+            "figures", _key_figures())
 
 
 def in_enough_parts(rows: DataFrame, path: str) -> DataFrame:
@@ -254,7 +257,7 @@ def _count_changes(changes: DataFrame) -> DataFrame:
         return F.struct(*[(F.lit(None) if c is None else c).cast(t).alias(name) for name, (c, t) in typed.items()])
 
     signed = changes.select(F.explode(F.array(
-        F.struct(F.lit(1).cast("long").alias("n"), _key_figures().alias("of")),
+        F.struct(F.lit(1).cast("long").alias("n"), F.col("figures").alias("of")),
         F.struct(F.lit(-1).cast("long").alias("n"), F.col("replaced").alias("of")),
     )).alias("side")).select("side.n", "side.of").where("of is not null")
     entries = [entry("trend", month=F.col("of.month"))]

@@ -7,7 +7,7 @@ from lcalens.operators.dedup import latest_versions
 from lcalens.operators.enrich import to_clean
 from lcalens.plans.audit import quarantine_of
 from lcalens.sources.tables import read_disclosures, read_sources
-from lcalens.streaming.upsert import CaseStore, in_enough_parts
+from lcalens.streaming.upsert import CaseStore, _key_figures, in_enough_parts
 from tests.compare import rows_of_spark
 
 
@@ -47,3 +47,14 @@ def test_cells_that_do_not_parse_are_kept_as_written(spark, sf0001, scratch):
     store = CaseStore(spark, scratch, read_sources(spark, sf0001))
     store.apply(raw, 0)
     assert rows(store.quarantine()) == rows(quarantine_of(raw)) != []
+
+
+def test_versions_are_stored_with_their_key_figures(spark, sf0001, scratch):
+    raw = read_disclosures(spark, sf0001, extra=True)
+    store = CaseStore(spark, scratch, read_sources(spark, sf0001))
+    for batch in range(2):
+        store.apply(raw.where(F.pmod(F.hash("row_id"), F.lit(2)) == batch), batch)
+    for table in ("changes", "cases"):
+        stored = spark.read.parquet(f"{scratch}/{table}")
+        assert stored.count() > 0 and stored.where(~F.col("figures").eqNullSafe(_key_figures())).count() == 0
+    assert "figures" not in store.state().columns
